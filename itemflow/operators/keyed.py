@@ -11,6 +11,9 @@ from itemflow.session import shuffle_partitions
 # adaptive execution.
 HOT_SHARE = 0.002
 
+# Salts are hashed to tasks, so it takes several for each task to load them evenly.
+SALTS_PER_TASK = 4
+
 
 def last_per_key(rows: DataFrame, key: Sequence[str | Column], order: Sequence[str]) -> DataFrame:
     """The row that sorts last in each key; nulls in ``order`` sort first.
@@ -46,7 +49,7 @@ def lookup(
     """
     if _fits_broadcast(table):
         return probes.join(F.broadcast(table), list(key), how)
-    salts = shuffle_partitions(probes.sparkSession)
+    salts = SALTS_PER_TASK * shuffle_partitions(probes.sparkSession)
     hot = _is_hot(probes, key)
     own_salt = F.when(hot, F.pmod(F.hash(*row_id), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))

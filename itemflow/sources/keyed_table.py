@@ -78,7 +78,8 @@ class KeyedTable(Table):
 
     def compact(self) -> None:
         """Rewrite the table as its current rows, which can then be read without a shuffle."""
-        self.replace(self.read())
+        if len(self.folders()) > 1:
+            self.replace(self.read())
 
     def _current(self, keys: DataFrame | None) -> DataFrame:
         head = self.head()

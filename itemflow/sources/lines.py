@@ -47,8 +47,10 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
+    # The name comes as part of a URI, where, unlike in a form, a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return text.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         as_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
         F.col("value").alias("line_text"),

@@ -28,7 +28,7 @@ class Namespace:
     def create(self) -> None:
         """Create the database if it is absent."""
         location = _quoted(self.location)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {location}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {location}")
 
     def path(self, name: str) -> str:
         """The folder of the table ``name``."""
@@ -67,9 +67,12 @@ class NamedTable(KeyedTable):
         super().__init__(space.spark, space.path(name), schema, key, order)
         self.space = space
         self.name = name
-        self.sql_name = f"`{space.name}`.`{name}`"
-        self._writes = f"`{space.name}`.`{name}_writes`"
-        self._create()
+        self.sql_name = f"{space.name}.{name}"
+        self._writes = f"{self.sql_name}_writes"
+        if self.spark.catalog.tableExists(self.sql_name):
+            self._point_at_current_version()
+        else:
+            self._create()
 
     def companion(self, suffix: str, schema: StructType | None = None) -> Table:
         """A table beside this one, such as its quarantine."""
@@ -100,6 +103,9 @@ class NamedTable(KeyedTable):
         self, staged: str, schema: StructType, batch: Batch | None, properties: dict, replace: bool
     ) -> None:
         super()._commit(staged, schema, batch, properties, replace)
+        self._point_at_current_version()
+
+    def _point_at_current_version(self) -> None:
         self.spark.sql(f"ALTER TABLE {self._writes} SET LOCATION {self._current_location()}")
 
     def _current_location(self) -> str:

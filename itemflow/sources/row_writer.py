@@ -3,6 +3,7 @@
 import json
 import uuid
 from typing import Protocol
+from urllib.parse import quote
 
 import pyarrow.fs
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -68,7 +69,7 @@ class JsonLinesTarget:
         self.schema = schema
 
     def writer(self) -> RowWriter:
-        return JsonLinesWriter(self.folder.replace("s3a://", "s3://", 1))
+        return JsonLinesWriter(quote(self.folder, safe=":/@").replace("s3a://", "s3://", 1))
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).json(self.folder)

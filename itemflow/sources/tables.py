@@ -83,6 +83,11 @@ class Table:
         """The folders that hold the current rows."""
         return self._folders(self.head())
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier versions, which may be removed once no job is still reading them."""
+        current = self._files.qualified(self._version_folder(self.head().version))
+        return [folder for folder in self._files.matches(f"{self.path}/version=*") if folder < current]
+
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
         head = self.head()

@@ -10,6 +10,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_sql_spec(name: str) -> bool:
+    """Whether SQL states the result of the query ``name``; it cannot for estimates and models."""
+    return name in _FILES
+
+
 def sql_spec(name: str) -> str:
     """One statement that gives the result of the query ``name``."""
     statement = _FILES[name].read_text()
