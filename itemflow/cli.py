@@ -19,6 +19,7 @@ from itemflow.plans.stores import Warehouse, run_sql
 from itemflow.queries import ready_made_queries
 from itemflow.session import build_session
 from itemflow.sources import lines
+from itemflow.sources.inputs import file_stream_reader
 from itemflow.sources.namespace import Namespace
 from itemflow.sources.topic import KafkaTopic
 from itemflow.streaming import consumer, dropped_files, producer, text_lines
@@ -44,7 +45,8 @@ def generate(warehouse: Warehouse, args: Arguments) -> None:
 
 def produce(warehouse: Warehouse, args: Arguments) -> None:
     """Store and publish the upsert requests that arrive in a folder."""
-    requests = warehouse.spark.readStream.schema(schemas.UPSERT_REQUEST).parquet(args.requests)
+    reader = file_stream_reader(warehouse.spark, ordered=True)
+    requests = reader.schema(schemas.UPSERT_REQUEST).parquet(args.requests)
     checkpoint = warehouse.catalog.space.checkpoint("producer")
     producer.run_producer(requests, warehouse.catalog, warehouse.topic, checkpoint, _schedule(args))
 
@@ -251,7 +253,7 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def _lines(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.folder:
-        return spark.readStream.text(args.folder).toDF("line_text")
+        return lines.folder_lines(spark, args.folder)
     host, _, port = args.socket.rpartition(":")
     return lines.socket_lines(spark, host, int(port))
 

@@ -5,14 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from itemflow.session import shuffle_partitions
-
-# A key with this share of the rows is spread over all tasks of a join. Lesser skew is left to
-# adaptive execution.
-HOT_SHARE = 0.002
-
-# Salts are hashed to tasks, so it takes several for each task to load them evenly.
-SALTS_PER_TASK = 4
+from itemflow.operators.skew import hot_keys, part_count
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str | Column], order: Sequence[str]) -> DataFrame:
@@ -40,17 +33,20 @@ def lookup(
     key: Sequence[str],
     row_id: Sequence[str],
     how: str = "left",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``probes``, in which a key may be very frequent, to a ``table`` with one row per key.
 
     A table within the session's broadcast threshold is broadcast. Beyond it the hot keys are
     salted: their probes are spread by ``row_id`` and their single table row is copied to each part.
     Adaptive execution alone would not do, as it splits no join whose input is an aggregate.
+
+    The hot keys are sought in ``probes``, or in a cheaper DataFrame ``keys_like`` if there is one.
     """
     if _fits_broadcast(table):
         return probes.join(F.broadcast(table), list(key), how)
-    salts = SALTS_PER_TASK * shuffle_partitions(probes.sparkSession)
-    hot = _is_hot(probes, key)
+    salts = part_count(probes.sparkSession)
+    hot = hot_keys(probes if keys_like is None else keys_like, key)
     own_salt = F.when(hot, F.pmod(F.hash(*row_id), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
     same_types = {name: F.col(name).cast(probes.schema[name].dataType) for name in key}
@@ -66,10 +62,3 @@ def _top_row(rows: DataFrame, key: Sequence[str | Column], order: list[Column])
 def _fits_broadcast(table: DataFrame) -> bool:
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
-def _is_hot(probes: DataFrame, key: Sequence[str]) -> Column:
-    """True for every key above HOT_SHARE, and for at most 1 / HOT_SHARE keys in all."""
-    key_hash = F.xxhash64(*key)
-    frequent = probes.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    return key_hash.isin(frequent)

@@ -1,4 +1,4 @@
-"""Ordered computations that never put all rows of a key into one task.
+"""Ordered computations that never put all rows of a hot key into one task.
 
 A plain window sends a whole key, or without a key the whole table, through a single task. Here the
 order is first cut into slices of about equal size. Windows run inside one key and slice, and only a
@@ -13,27 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from itemflow.frames import materialize
-from itemflow.functions.amounts import band
-from itemflow.functions.times import clock_seconds
-from itemflow.session import shuffle_partitions
+from itemflow.frames import materialize, stack
+from itemflow.operators.skew import hot_keys, slice_by
 
-SLICES_PER_TASK = 4
-MAX_SLICES = 20_000
-
-
-def slice_by(rows: DataFrame, position: Column, slices: int | None = None) -> Column:
-    """A slice number that grows with the numeric ``position`` and divides ``rows`` evenly.
-
-    The cuts are quantiles, so gaps and bursts do not unbalance the slices. They are fixed here, in
-    one pass; the column can be used on any DataFrame that has the columns of ``position``.
-    """
-    count = min(slices or SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-    if count == 1:
-        return F.lit(0)
-    shares = [number / count for number in range(1, count)]
-    positions = rows.select(position.cast("double").alias("position"))
-    return band(position, sorted(set(positions.approxQuantile("position", shares, 0.25 / count))))
+_BEFORE, _AFTER = -1, 1
 
 
 class Running(NamedTuple):
@@ -51,45 +34,53 @@ class Running(NamedTuple):
 nearest = partial(F.last, ignorenulls=True)
 
 
-def running(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    slice_no: Column,
-    before: Mapping[str, Running] | None = None,
-    after: Mapping[str, Running] | None = None,
-) -> DataFrame:
-    """Add aggregates over the rows of the same key that come ``before`` or ``after`` each row.
+class KeyedOrder:
+    """The ``order`` of rows within each ``key``, with the keys that are hot in ``rows`` sliced.
 
-    The row itself is not included, and without such rows the result is null. ``slice_no`` must not
-    fall as ``order`` rises. ``rows`` is read twice, so materialize it if it is costly.
+    The first column of ``order`` must be a number or a time.
     """
-    sides = {side: wanted for side, wanted in ((-1, before), (1, after)) if wanted}
-    aggregates = [(side, *named) for side, wanted in sides.items() for named in wanted.items()]
-
-    def over(partition: Sequence[str], sort: Sequence[str]) -> dict[str, Column]:
-        return {
-            name: spec.function(F.col(name)).over(_one_side(partition, sort, side))
-            for side, name, spec in aggregates
-        }
-
-    inputs = {name: spec.value for _, name, spec in aggregates}
-    sliced = rows.withColumns({**inputs, "_slice": slice_no, "_side": F.lit(0)})
-    summaries = sliced.groupBy(*key, "_slice").agg(
-        *(_summary(name, spec, order, side) for side, name, spec in aggregates)
-    )
-    # What lies beyond a slice enters it as one extra row on that side.
-    carried = (
-        summaries.withColumns(over(key, ["_slice"]))
-        .where(F.coalesce(*(F.when(F.col(name).isNotNull(), True) for name in inputs)))
-        .withColumn("_side", F.explode(F.lit(list(sides))))
-    )
-    return (
-        sliced.unionByName(carried, allowMissingColumns=True)
-        .withColumns(over([*key, "_slice"], ["_side", *order]))
-        .where("_side = 0")
-        .drop("_slice", "_side")
-    )
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]):
+        self._key = key
+        self._order = order
+        self._hot = hot_keys(rows, key)
+        self._slice = F.when(self._hot, slice_by(rows.where(self._hot), order[0]))
+
+    def running(
+        self,
+        rows: DataFrame,
+        before: Mapping[str, Running] | None = None,
+        after: Mapping[str, Running] | None = None,
+    ) -> DataFrame:
+        """Add aggregates over the rows of the same key that come ``before`` or ``after`` each row.
+
+        The row itself is not included, and without such rows the result is null. ``rows`` is read
+        twice, so materialize it if it is costly.
+        """
+        sides = {side: wanted for side, wanted in ((_BEFORE, before), (_AFTER, after)) if wanted}
+        aggregates = [(side, *named) for side, wanted in sides.items() for named in wanted.items()]
+
+        def over(partition: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
+            return {
+                name: spec.function(F.col(name)).over(_one_side(partition, order, side))
+                for side, name, spec in aggregates
+            }
+
+        inputs = {name: spec.value for _, name, spec in aggregates}
+        sliced = rows.withColumns({**inputs, "_slice": self._slice, "_side": F.lit(0)})
+        summaries = (
+            sliced.where(self._hot)
+            .groupBy(*self._key, "_slice")
+            .agg(*(_summary(name, spec, self._order, side) for side, name, spec in aggregates))
+        )
+        # What lies beyond a slice enters it as one extra row on that side.
+        carried = summaries.withColumns(over(self._key, ["_slice"]))
+        return (
+            stack(sliced, carried.withColumn("_side", F.explode(F.lit(list(sides)))))
+            .withColumns(over([*self._key, "_slice"], ["_side", *self._order]))
+            .where("_side = 0")
+            .drop("_slice", "_side")
+        )
 
 
 def as_of_join(
@@ -108,14 +99,11 @@ def as_of_join(
     """
     complete = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in (*key, time)))
     distinct = facts.where(complete).groupBy(*key, time).agg(F.max(value).alias("matched"))
-    timeline = materialize(
-        probes.withColumn("_tie", F.lit(0)).unionByName(
-            distinct.withColumn("_tie", F.lit(1 if forward else -1)), allowMissingColumns=True
-        )
-    )
-    slice_no = slice_by(timeline, clock_seconds(F.col(time)))
+    tie = F.lit(_AFTER if forward else _BEFORE)
+    timeline = materialize(stack(probes.withColumn("_tie", F.lit(0)), distinct.withColumn("_tie", tie)))
     side = {"after" if forward else "before": {"matched": Running(nearest, F.col("matched"))}}
-    return running(timeline, key, [time, "_tie"], slice_no, **side).where("_tie = 0").drop("_tie")
+    matched = KeyedOrder(timeline, key, [time, "_tie"]).running(timeline, **side)
+    return matched.where("_tie = 0").drop("_tie")
 
 
 def number_rows(
@@ -127,7 +115,7 @@ def number_rows(
     is read several times, so materialize it if it is costly.
     """
     if slice_no is None:
-        slice_no = slice_by(rows, F.col(order[0]))
+        slice_no = slice_by(rows, order[0])
     sliced = rows.withColumn("_slice", slice_no)
     sizes = dict(sliced.groupBy("_slice").count().collect())
     slices = range(max(sizes, default=0) + 1)
@@ -143,7 +131,7 @@ def _one_side(partition: Sequence[str], order: Sequence[str], side: int) -> Wind
     The later rows are reached by reversing the order, because Spark evaluates a frame that runs to
     the end of the partition anew for every row.
     """
-    sort = [F.asc(name) if side < 0 else F.desc(name) for name in order]
+    sort = [F.asc(name) if side == _BEFORE else F.desc(name) for name in order]
     return Window.partitionBy(*partition).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -151,5 +139,5 @@ def _summary(name: str, spec: Running, order: Sequence[str], side: int) -> Colum
     value = F.col(name)
     if spec.function is not nearest:
         return spec.function(value).alias(name)
-    outermost = F.max_by if side < 0 else F.min_by
+    outermost = F.max_by if side == _BEFORE else F.min_by
     return outermost(value, F.when(value.isNotNull(), F.struct(*order))).alias(name)

@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from itemflow.frames import materialize
+from itemflow.frames import materialize, stack
 from itemflow.operators import writes
 from itemflow.operators.keyed import first_per_key, lookup
-from itemflow.operators.ordered import number_rows, slice_by
+from itemflow.operators.ordered import number_rows
 from itemflow.operators.service_log import ServiceLog
+from itemflow.operators.skew import slice_by
 from itemflow.operators.writes import WRITE_ORDER, of_kind
 from itemflow.session import ship_with_tasks
 
@@ -49,7 +50,7 @@ class Recovery:
         if self._deletes.isEmpty():
             inserting = first_per_key(claims, ["item_name"], WRITE_ORDER)
         else:
-            events = materialize(claims.unionByName(self._deletes, allowMissingColumns=True))
+            events = materialize(stack(claims, self._deletes))
             places = _settle(events.drop("stored"), highest_id, events_per_slice)
             inserting = events.drop("item_id").join(places, WRITE_ORDER, "left_semi")
         self._births, self.highest_id = writes.give_ids(inserting, highest_id)
@@ -65,7 +66,7 @@ class Recovery:
 def _settle(events: DataFrame, highest_id: int, events_per_slice: int) -> DataFrame:
     """The claims that insert. ``events`` holds claims, with a name, and deletes, with an id."""
     slices = math.ceil(events.count() / events_per_slice)
-    events = events.withColumn("slice", slice_by(events, F.col("seq"), slices))
+    events = events.withColumn("slice", slice_by(events, "seq", slices))
     births = materialize(_replay(events, [highest_id] * slices))
     settled = 1
     while settled < slices:
@@ -73,7 +74,7 @@ def _settle(events: DataFrame, highest_id: int, events_per_slice: int) -> DataFr
         last_ids = list(accumulate((sizes.get(n, 0) for n in range(slices)), initial=highest_id))
         holders = _holders_at_start(events, births, highest_id)
         unsettled = F.col("slice") >= settled
-        inputs = events.unionByName(holders, allowMissingColumns=True).where(unsettled)
+        inputs = stack(events, holders).where(unsettled)
         revised = materialize(births.where(~unsettled).unionByName(_replay(inputs, last_ids)))
 
         differing = births.unionByName(revised).groupBy(*_BIRTH).count().where("count = 1")
@@ -99,7 +100,7 @@ def _holders_at_start(events: DataFrame, births: DataFrame, highest_id: int) ->
     claimed = events.where("item_name IS NOT NULL").select("item_name", "slice")
     by_name = Window.partitionBy("item_name").orderBy("slice")
     return (
-        claimed.unionByName(lives, allowMissingColumns=True)
+        stack(claimed, lives)
         .groupBy("item_name", "slice")
         .agg(F.max("life").alias("life"))
         .withColumn("life", F.max("life").over(by_name.rowsBetween(Window.unboundedPreceding, -1)))

@@ -11,7 +11,7 @@ from pyspark.sql.types import NumericType, StructField
 
 from itemflow.frames import cached, materialize, stack
 from itemflow.functions.amounts import is_finite
-from itemflow.operators.ordered import Running, running, slice_by
+from itemflow.operators.ordered import KeyedOrder, Running
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -60,8 +60,7 @@ def exact_median(rows: DataFrame, key: Sequence[str], value: str, name: str) ->
     """
     counts = materialize(rows.groupBy(*key, value).count())
     counted = Running(F.sum, F.col("count"))
-    slice_no = slice_by(counts, F.col(value))
-    ranked = running(counts, key, [value], slice_no, {"below": counted}, {"above": counted})
+    ranked = KeyedOrder(counts, key, [value]).running(counts, {"below": counted}, {"above": counted})
     middle = ranked.where("abs(coalesce(below, 0) - coalesce(above, 0)) <= count")
     return middle.groupBy(*key).agg(((F.min(value) + F.max(value)) / 2).alias(name))
 

@@ -15,7 +15,7 @@ from itemflow.operators.serving import net_changes
 from itemflow.operators.writes import of_kind
 from itemflow.sources.inputs import read_input
 from itemflow.sources.namespace import Namespace
-from itemflow.sources.stores import Catalog
+from itemflow.sources.stores import Catalog, highest_id
 from itemflow.sources.tables import Batch, Table
 
 Effect = TypeVar("Effect", bound=Mutation)
@@ -179,8 +179,8 @@ def catalog_recovery_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_outcome_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic and errors of the mixed log by day, kind and status."""
     requests = _requests(spark, data_dir)
-    replay = Replay(read_input(spark, data_dir, "catalog_items"), requests, highest_id=0)
-    return roll_up_outcomes(requests, replay.responses())
+    items = read_input(spark, data_dir, "catalog_items")
+    return roll_up_outcomes(requests, Replay(items, requests, highest_id(items)).outcomes())
 
 
 def _requests(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFrame:

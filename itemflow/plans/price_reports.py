@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemflow.frames import materialize, scratch_scope
+from itemflow.frames import materialize, scratch_scope, stack
 from itemflow.functions.amounts import PRICE_THRESHOLD, band, is_expensive, is_finite
 from itemflow.functions.times import sent_day
 from itemflow.operators.keyed import last_per_key, lookup
-from itemflow.operators.ordered import Running, as_of_join, nearest, running, slice_by
+from itemflow.operators.ordered import KeyedOrder, Running, as_of_join, nearest
 from itemflow.operators.records import decode_messages
 from itemflow.operators.writes import of_kind
 from itemflow.schemas import MESSAGE_ID, MESSAGE_ORDER
@@ -59,36 +59,28 @@ def find_stale_prices(messages: DataFrame, threshold: float = PRICE_THRESHOLD) -
 def price_history(messages: DataFrame) -> DataFrame:
     """One row for each stretch of an item's consecutive messages at one price.
 
-    A first pass keeps the messages that change the price, each with the number of the item's
-    messages from there on. A second pass over only those numbers the stretches and measures them.
+    A first pass numbers the messages and keeps those that change the price. In a second pass over
+    only those, each change closes the stretch before it. An end mark without a price closes the last.
     """
     priced = materialize(priced_messages(messages).distinct())
-    along_items = {
-        "key": ["item_id"],
-        "order": MESSAGE_ORDER,
-        "slice_no": slice_by(priced, F.col("msg_offset")),
-    }
+    order = KeyedOrder(priced, ["item_id"], [*MESSAGE_ORDER, "is_end"])
+    end_marks = priced.groupBy("item_id").agg(
+        *(F.max(name).alias(name) for name in MESSAGE_ORDER), F.lit(True).alias("is_end")
+    )
     count = Running(F.sum, F.lit(1))
-    changes = running(
-        priced,
-        before={"previous_price": Running(nearest, F.col("price"))},
-        after={"later": count},
-        **along_items,
-    ).where("price IS DISTINCT FROM previous_price")
-    starts = materialize(changes.selectExpr(*priced.columns, "coalesce(later, 0) + 1 AS remaining"))
-    stretches = running(
-        starts,
-        before={"earlier": count},
-        after={"next": Running(nearest, F.struct("remaining", "sent_at"))},
-        **along_items,
+    numbered = order.running(
+        stack(priced, end_marks), before={"earlier": count, "previous": Running(nearest, F.col("price"))}
     )
-    return stretches.selectExpr(
+    changes = materialize(numbered.where("price IS DISTINCT FROM previous").drop("previous"))
+    opening = Running(nearest, F.struct("price", "earlier", "sent_at"))
+    closed = order.running(changes, before={"version_no": count, "opening": opening})
+    return closed.where("opening IS NOT NULL").selectExpr(
         "item_id",
-        "coalesce(earlier, 0) + 1 AS version_no",
-        "price",
-        "remaining - coalesce(next.remaining, 0) AS messages",
-        "sent_at AS valid_from",
-        "next.sent_at AS valid_to",
+        "version_no",
+        "opening.price",
+        "earlier - coalesce(opening.earlier, 0) AS messages",
+        "opening.sent_at AS valid_from",
+        "sent_at AS valid_to",
     )
 
 

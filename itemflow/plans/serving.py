@@ -27,12 +27,10 @@ def backfill(messages: DataFrame, serving: ServingTable, threshold: float = PRIC
 
 def write_batch(items: DataFrame, serving: ServingTable) -> DataFrame:
     """Upsert ``items``; return the table, with ``write_kind`` 'added', 'replaced' or 'kept'."""
-    stored = serving.items().select("item_id", F.lit("kept").alias("write_kind"))
+    stored = serving.items().selectExpr("item_id", "'replaced' AS write_kind")
     serving.upsert(items)
-    written = items.select("item_id", F.lit("added").alias("write_kind"))
-    kind = F.when(F.min("write_kind") != F.max("write_kind"), "replaced").otherwise(F.min("write_kind"))
-    kinds = stack(stored, written).groupBy("item_id").agg(kind.alias("write_kind"))
-    return serving.items().join(kinds, "item_id")
+    written = items.select("item_id").join(stored, "item_id", "left").fillna({"write_kind": "added"})
+    return serving.items().join(written, "item_id", "left").fillna({"write_kind": "kept"})
 
 
 def export_table(space: Namespace, name: str, path: str) -> JsonTable:

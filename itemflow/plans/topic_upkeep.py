@@ -28,7 +28,7 @@ def sort_out_dead_letters(messages: DataFrame, space: Namespace, batch: Batch |
         .when(~F.col("is_object"), "not_object")
         .when(missing != "", "missing_fields")
     )
-    judged = decode_messages(messages.dropDuplicates(list(MESSAGE_ID))).withColumns(
+    judged = decode_messages(messages.distinct()).withColumns(
         {"reason": reason, "missing_fields": F.when(F.col("is_object"), missing)}
     )
     dead_letters = space.table("dead_letters", DEAD_LETTER)
@@ -49,7 +49,7 @@ def compact_log(messages: DataFrame) -> DataFrame:
 
 def topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item fields of each message."""
-    messages = read_input(spark, data_dir, "topic_messages").dropDuplicates(list(MESSAGE_ID))
+    messages = read_input(spark, data_dir, "topic_messages").distinct()
     return decode_messages(messages).select(*MESSAGE_ID, "is_object", *ITEM_FIELDS)
 
 

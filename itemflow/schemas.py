@@ -61,8 +61,8 @@ POSITION = record(msg_partition=INT, msg_offset=LONG)
 MESSAGE = record(record(msg_key=STRING, msg_value=BINARY), POSITION, sent_at=TIME)
 SAVED_OFFSET = record(consumer_name=STRING, msg_partition=INT, next_offset=LONG)
 
-# Rows that agree in MESSAGE_ID are deliveries of one message. MESSAGE_ORDER sorts an item's
-# messages from the oldest to the latest.
+# Rows that agree in MESSAGE_ID are deliveries of one message and equal throughout, so ``distinct``
+# leaves one of them. MESSAGE_ORDER sorts an item's messages from the oldest to the latest.
 MESSAGE_ID = ("msg_partition", "msg_offset")
 MESSAGE_ORDER = ("msg_offset", "msg_partition")
 

@@ -1,8 +1,10 @@
 """A data folder: the input tables of the ready-made queries, each stored as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from itemflow import schemas
+from itemflow.session import shuffle_partitions
 
 INPUT_SCHEMAS = {
     "catalog_items": schemas.ITEM,
@@ -18,8 +20,8 @@ INPUT_SCHEMAS = {
     "rule_results": schemas.RULE_RESULT,
 }
 
-# A stream works off a backlog of files in batches of this many bytes for each core of the cluster.
-BATCH_BYTES_PER_CORE = 512 * 2**20
+# A stream works off a backlog of files in batches of this many bytes for each shuffle partition.
+BATCH_BYTES_PER_TASK = 512 * 2**20
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,18 +30,19 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, ordered: bool = False) -> DataFrame:
-    """An input table as a stream, which also picks up files that are added to it later.
-
-    The files of a table are in no particular order. A job that needs ``ordered`` batches therefore
-    gets all waiting files in one batch, so that no row can overtake an earlier one.
-    """
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    if not ordered:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
+    """An input table as a stream, which also picks up files that are added to it later."""
     # The braces make a pattern, which may match a single file where a plain path must be a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    pattern = f"{data_dir}/{{{name}.parquet}}"
+    return file_stream_reader(spark, ordered).schema(INPUT_SCHEMAS[name]).parquet(pattern)
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """How many bytes of files one batch of a stream should take."""
-    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+def file_stream_reader(spark: SparkSession, ordered: bool = False) -> DataStreamReader:
+    """A reader that takes every arriving file, even one whose modification time is long past.
+
+    Files are in no particular order. A job that needs ``ordered`` batches therefore gets all waiting
+    files in one batch, so that no row can overtake an earlier one.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if ordered:
+        return reader
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * shuffle_partitions(spark))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from itemflow.frames import materialize
 from itemflow.functions.times import as_utc
 from itemflow.schemas import FILE_LINE
-from itemflow.sources.inputs import batch_bytes
+from itemflow.sources.inputs import file_stream_reader
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -14,14 +14,18 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     return spark.readStream.load(format="socket", host=host, port=port).toDF("line_text")
 
 
+def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of ``line_text`` from the text files that arrive in a folder."""
+    return file_stream_reader(spark).text(folder).toDF("line_text")
+
+
 def stream_dropped_files(spark: SparkSession, pattern: str) -> DataFrame:
     """A stream of the lines of the files that arrive under a glob pattern.
 
     A stream cannot number its rows, so the lines have no ``line_no`` yet: ``number_lines`` adds it
     to each batch. File names must be unique under the pattern.
     """
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark))
-    return _with_origin(reader.text(pattern))
+    return _with_origin(file_stream_reader(spark).text(pattern))
 
 
 def read_dropped_files(spark: SparkSession, pattern: str) -> DataFrame:

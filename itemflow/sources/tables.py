@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from itemflow.filesystem import FileSystem
 from itemflow.frames import local_rows
 from itemflow.operators.records import conform
+from itemflow.session import default_settings
 
 COMMIT_PATTERN = "version=*/commit=*"
 
@@ -193,11 +194,11 @@ def split_write(
 
     wanted = {name for schema in schemas.values() for name in schema.names}
     staged = matching._staging_folder()
-    (
-        rows.withColumn("_route", F.when(condition, "matching").otherwise("others"))
-        .select("_route", *(stored(name) for name in rows.columns if name in wanted))
-        .write.parquet(staged, partitionBy="_route")
-    )
+    routed = rows.withColumn("_route", F.when(condition, "matching").otherwise("others"))
+    routed = routed.select("_route", *(stored(name) for name in rows.columns if name in wanted))
+    # With room for an open file on each route, Spark need not sort the rows by their route.
+    with default_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+        routed.write.parquet(staged, partitionBy="_route")
     for route, table in pending.items():
         table._commit(f"{staged}/_route={route}", schemas[route], batch, {}, replace)
     matching._files.remove_folder(staged)

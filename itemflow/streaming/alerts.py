@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from itemflow.frames import materialize
 from itemflow.functions.amounts import is_finite
 from itemflow.operators.keyed import last_per_key, lookup
-from itemflow.operators.ordered import Running, nearest, running, slice_by
+from itemflow.operators.ordered import KeyedOrder, Running, nearest
 from itemflow.operators.records import decode_messages
 from itemflow.plans.price_reports import priced_messages
 from itemflow.schemas import FLOAT, LONG, MESSAGE_ID, MESSAGE_ORDER, POSITION, STRING, TIME, record
@@ -49,13 +49,9 @@ def alert_on_price_jumps(
         unseen = lookup(prices, known, ["item_id"], MESSAGE_ID).where(
             F.col("known_place").isNull() | (place > F.col("known_place"))
         )
-        followed = running(
-            unseen,
-            key=["item_id"],
-            order=MESSAGE_ORDER,
-            slice_no=slice_by(prices, F.col("msg_offset")),
-            before={"previous_price": Running(nearest, price)},
-        ).withColumn("previous_price", F.coalesce(previous, "known_price"))
+        order = KeyedOrder(prices, ["item_id"], MESSAGE_ORDER)
+        followed = order.running(unseen, before={"previous_price": Running(nearest, price)})
+        followed = followed.withColumn("previous_price", F.coalesce(previous, "known_price"))
         alerts.append(followed.withColumn("direction", direction).dropna(subset="direction"), batch)
         last_prices.upsert(last_per_key(prices, ["item_id"], MESSAGE_ORDER), batch)
 

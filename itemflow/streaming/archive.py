@@ -58,11 +58,10 @@ class Archive:
         header = F.to_json(F.array("msg_key", F.col("sent_at").cast("string"))).cast("binary")
         digest = F.unhex(F.sha2(F.concat(header, "msg_value"), 256))
         sendings = (
-            decode_messages(messages)
+            decode_messages(messages.select("sent_at", "msg_key", "msg_value").distinct())
             .where(is_expensive())
             .withColumns({"sent_day": sent_day(), "sending": digest})
             .select(*ARCHIVED.names)
-            .dropDuplicates(["sending"])
         )
         if self._days():
             days = collect_small(messages.select(sent_day()).distinct(), MAX_DAYS_PER_BATCH, "days")

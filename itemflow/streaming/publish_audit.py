@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemflow.frames import materialize, stack
+from itemflow.frames import stack
 from itemflow.functions.times import micros_between, time_literal
 from itemflow.operators.keyed import lookup
 from itemflow.operators.ordered import as_of_join
@@ -55,10 +55,9 @@ class PublishAudit:
         )
 
     def _match(self, arrivals: DataFrame, batch: Batch) -> None:
-        if self._events.has(batch):
+        if self._matches.has(batch):
             return
-        new = materialize(arrivals)
-        events = stack(new, self._stored_near(new)) if self._events.is_written() else new
+        events = self._affected_events(self._events.append(arrivals, batch).folders())
         matched = as_of_join(
             events.where("seq IS NOT NULL"),
             events.where("seq IS NULL"),
@@ -69,16 +68,19 @@ class PublishAudit:
         )
         spare = self._limit_micros() - micros_between(F.col("at"), F.col("matched"))
         self._matches.upsert(matched.withColumn("spare_micros", F.when(spare >= 0, spare)), batch)
-        self._events.append(new, batch)
 
-    def _stored_near(self, new: DataFrame) -> DataFrame:
-        """The stored events that share name and price with a new one, around the batch's time."""
+    def _affected_events(self, folders: list[str]) -> DataFrame:
+        """The last batch's events, and the earlier ones of equal name and price around their time."""
+        reader = self._space.spark.read.schema(EVENT)
+        new = reader.parquet(folders[-1])
+        if len(folders) == 1:
+            return new
         first, last = new.agg(F.min("at"), F.max("at")).first()
         if first is None:
             return new
         span = time_literal(first - self._limit), time_literal(last + self._limit)
-        stored = self._events.read().where(F.col("at").between(*span))
-        return lookup(stored, new.select(*_MATCH).distinct(), _MATCH, ["at", "seq"], "left_semi")
+        near = reader.parquet(*folders[:-1]).where(F.col("at").between(*span))
+        return stack(new, lookup(near, new.select(*_MATCH).distinct(), _MATCH, ["at"], "left_semi"))
 
     def _limit_micros(self) -> int:
         return self._limit // timedelta(microseconds=1)

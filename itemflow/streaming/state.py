@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.frames import cached, stack
-from itemflow.schemas import INT, LONG, MESSAGE_ID, record
+from itemflow.schemas import INT, LONG, record
 from itemflow.sources.keyed_table import KeyedTable
 from itemflow.sources.namespace import Namespace
 from itemflow.sources.tables import Batch
@@ -42,7 +42,7 @@ def run_once_per_message(
     def handle_new(deliveries: DataFrame, batch: Batch) -> None:
         if ledger.has(batch):
             return
-        with cached(deliveries.dropDuplicates(list(MESSAGE_ID))) as distinct:
+        with cached(deliveries.distinct()) as distinct:
             placed = distinct.withColumns(place)
             earlier = ledger.get(placed)
             new = placed.join(earlier, _BLOCK, "left").where("coalesce(seen, 0) & bit = 0")

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from itemflow.frames import local_rows
 from itemflow.operators.components import connected_components
 from itemflow.operators.keyed import last_per_key, lookup
-from itemflow.operators.ordered import Running, as_of_join, nearest, number_rows, running, slice_by
+from itemflow.operators.ordered import KeyedOrder, Running, as_of_join, nearest, number_rows
+from itemflow.operators.skew import slice_by
 from itemflow.operators.statistics import exact_median
 from itemflow.schemas import LONG, TIME, record
 from tests.support import START, assert_same_rows, physical_plan
@@ -29,7 +31,7 @@ def skewed(spark):
 
 
 def test_slices_are_even_whatever_the_gaps(skewed):
-    sizes = skewed.groupBy(slice_by(skewed, F.col("position"), slices=10)).count().collect()
+    sizes = skewed.groupBy(slice_by(skewed, "position", slices=10)).count().collect()
     assert len(sizes) == 10 and max(size for _, size in sizes) <= 450
 
 
@@ -40,7 +42,7 @@ def test_running_equals_plain_windows(skewed):
         frame = Window.partitionBy("key").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         sides[side] = {f"{name}_{side}": Running(f, F.col("value")) for name, f in functions.items()}
         plain += [function("value").over(frame) for function in functions.values()]
-    sliced = running(skewed, ["key"], ["position"], slice_by(skewed, F.col("position")), **sides)
+    sliced = KeyedOrder(skewed, ["key"], ["position"]).running(skewed, **sides)
     assert_same_rows(sliced, skewed.select("*", *plain).collect())
 
 
@@ -59,13 +61,18 @@ def test_salted_lookup_equals_plain_join(spark, skewed, no_broadcasts, how):
     assert_same_rows(salted, skewed.join(table, "key", how).collect())
 
 
-def test_lookup_spreads_a_hot_key_over_the_tasks(spark):
+@pytest.mark.parametrize("operator", ["lookup", "running"])
+def test_a_hot_key_is_spread_over_the_tasks(spark, operator):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    probes = session.range(8000).selectExpr("id", "if(id < 6000, 0, id) AS key")
-    joined = lookup(probes, session.range(8000).toDF("key"), ["key"], ["id"])
-    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 2000
+    rows = session.range(8000).selectExpr("id", "if(id < 6000, 0, id) AS key")
+    if operator == "lookup":
+        result = lookup(rows, session.range(8000).selectExpr("id AS key", "id AS n"), ["key"], ["id"])
+    else:
+        result = KeyedOrder(rows, ["key"], ["id"]).running(rows, {"n": Running(F.sum, F.lit(1))})
+    tasks = Counter(row.task for row in result.withColumn("task", F.spark_partition_id()).collect())
+    assert max(tasks.values()) < 2000
 
 
 def test_last_per_key_is_reduced_before_the_shuffle(skewed):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from itemflow.frames import local_rows
 from itemflow.operators.records import decode_messages, encode_messages
+from itemflow.plans.daily_run import generated_load_run
 from itemflow.plans.intake import generate_item_requests
 from itemflow.plans.topic_upkeep import catalog_topic_publish
 from itemflow.schemas import ITEM, ITEM_FIELDS, LONG, record
@@ -20,7 +21,7 @@ from itemflow.sources.lines import read_dropped_files
 from itemflow.sources.tables import Batch
 from itemflow.sources.topic import TopicLog, from_kafka, to_kafka
 from itemflow.streaming.runner import Schedule, run_batches
-from tests.support import assert_same_rows, item, physical_plan
+from tests.support import assert_same_rows, float32, item, physical_plan
 
 
 def versions(spark, prices_by_seq):
@@ -99,6 +100,17 @@ def test_generated_requests_are_valid_and_uniform(spark, sample_data):
         assert all(abs(found - mean) <= 5 * math.sqrt(mean) for found in counts.values())
 
 
+def test_generated_load_reaches_the_catalog_and_the_serving_table(spark, odd_data):
+    catalog = read_input(spark, odd_data, "catalog_items").collect()
+    highest_id = max(row.item_id for row in catalog)
+    expected = [
+        (highest_id + seq, name, description, price, float32(tax), float32(price + tax))
+        + (1, price > 500, price if price > 500 else None)
+        for seq, name, description, price, tax in generate_requests(spark, len(catalog)).collect()
+    ]
+    assert_same_rows(generated_load_run(spark, odd_data).where(F.col("item_id") > highest_id), expected)
+
+
 def test_the_seed_changes_the_requests(spark):
     assert generate_requests(spark, 50, seed=1).intersect(generate_requests(spark, 50, seed=2)).isEmpty()
 
