@@ -1,4 +1,4 @@
-"""Run the jobs on a warehouse folder. Exits with 1 when a quality check fails."""
+"""Run the jobs on a warehouse folder. Exits with 3 when a quality check fails."""
 
 import argparse
 import json
@@ -27,6 +27,9 @@ from itemflow.streaming.runner import Schedule
 
 SHOWN_ROWS = 50
 
+# Apart from 1 for an error and 2 for wrong usage, so that a scheduler does not retry on bad data.
+CHECK_FAILED = 3
+
 Arguments = argparse.Namespace
 
 
@@ -264,4 +267,4 @@ def _show(rows: DataFrame) -> None:
 
 def _report(validation: quality_checks.Validation) -> int:
     _show(validation.results.select("rule_id", "rule_name", *quality_checks.VERDICT))
-    return 0 if validation.success else 1
+    return 0 if validation.success else CHECK_FAILED

@@ -60,5 +60,8 @@ class FileSystem:
     def remove_folder(self, folder: str) -> None:
         self._hadoop.delete(self._path(folder), True)
 
+    def remove_on_exit(self, folder: str) -> None:
+        self._hadoop.deleteOnExit(self._path(folder))
+
     def _glob(self, pattern: str):
         return self._hadoop.globStatus(self._path(pattern)) or []

@@ -20,13 +20,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared work folder, and return them read back.
 
     This cuts the lineage in a way that survives the loss of executors, and gives later joins the
-    true size of the result to plan with.
+    true size of the result to plan with. The new folder lasts until the enclosing ``scratch_scope``
+    ends, or else the application.
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "intermediate")
     rows.write.parquet(folder)
     made_in_scope = _scope.get()
-    if made_in_scope is not None:
+    if made_in_scope is None:
+        FileSystem(spark, folder).remove_on_exit(folder)
+    else:
         made_in_scope.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -1,7 +1,5 @@
 """Prices, taxes and totals."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,17 +25,3 @@ def fits_float(number: Column) -> Column:
 def total() -> Column:
     """``price`` plus ``tax`` as a double. The tax is an amount to add, not a rate."""
     return F.col("price").cast("double") + F.col("tax").cast("double")
-
-
-def band(number: Column, cuts: Sequence[float]) -> Column:
-    """How many of the ascending ``cuts`` lie below ``number``, found by binary search."""
-    if not cuts:
-        return F.lit(0)
-    bounds = F.expr(f"array({', '.join(f'{float(cut)!r}D' for cut in cuts)})")
-    steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-
-    def advance(passed: Column, step: Column) -> Column:
-        further = passed + step
-        return F.when(F.try_element_at(bounds, further) < number, further).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from itemflow.functions.json_values import as_written, is_json_object, json_object
 from itemflow.functions.parsing import lenient_int, parse_as
 from itemflow.functions.text import is_blank
-from itemflow.schemas import ITEM, ITEM_FIELDS, STRING, pick, record
+from itemflow.schemas import ITEM, ITEM_FIELDS, MESSAGE_ID, STRING, pick, record
 
 _FLAWED = "_flawed_text"
 
@@ -44,6 +44,13 @@ def decode_messages(messages: DataFrame, *fields: str) -> DataFrame:
     return decode_json(messages, "msg_value", pick(ITEM, *(fields or ITEM_FIELDS)))
 
 
+def priced_messages(messages: DataFrame) -> DataFrame:
+    """Id, price, position and time of the deliveries that have an id and a price."""
+    decoded = decode_messages(messages, "item_id", "price")
+    priced = decoded.where("item_id IS NOT NULL AND price IS NOT NULL")
+    return priced.select("item_id", "price", *MESSAGE_ID, "sent_at")
+
+
 def decode_lines(lines: DataFrame, *fields: str) -> DataFrame:
     """Add the named item fields, by default all six, to each JSON line that is not blank."""
     filled = lines.where(~is_blank(F.col("line_text")))

@@ -8,9 +8,11 @@ Every pass settles at least one more slice, and a pass that changes nothing sett
 """
 
 import math
+from collections.abc import Iterator
 from itertools import accumulate
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,27 +114,29 @@ def _holders_at_start(events: DataFrame, births: DataFrame, highest_id: int) ->
 def _replay(events: DataFrame, last_ids: list[int]) -> DataFrame:
     """The births of each slice, given the last id before it and its holders as rows without seq."""
 
-    def replay_slice(rows: pa.Table) -> pa.Table:
-        ordered = rows.sort_by([(name, "ascending") for name in ("is_event", *WRITE_ORDER)])
-        last_id = last_ids[ordered["slice"][0].as_py()]
-        columns = (ordered[name].to_pylist() for name in ("item_name", "item_id"))
-        inserts = _inserts(zip(*columns, strict=True), last_id)
-        return ordered.select(_BIRTH).filter(pa.array(inserts, pa.bool_()))
-
-    marked = events.withColumn("is_event", F.col("seq").isNotNull())
-    return marked.groupBy("slice").applyInArrow(replay_slice, events.select(*_BIRTH).schema)
-
-
-def _inserts(events, last_id: int):
-    """Yield whether each event inserts: (name, id) holds, (name, None) claims, (None, id) deletes."""
-    name_of, held = {}, set()
-    for name, item_id in events:
-        inserts = item_id is None and name not in held
+    def replay_slice(key: tuple, rows: pa.Table) -> pa.Table:
+        is_event = rows["seq"].is_valid()
+        holders = rows.filter(pc.invert(is_event)).to_pydict()
+        name_of = dict(zip(holders["item_id"], holders["item_name"], strict=True))
+        in_order = rows.filter(is_event).sort_by([(name, "ascending") for name in WRITE_ORDER])
+        names, deleted_ids = in_order["item_name"].to_pylist(), in_order["item_id"].to_pylist()
+        inserts = _which_insert(names, deleted_ids, name_of, last_ids[key[0].as_py()])
+        return in_order.select(_BIRTH).filter(pa.array(inserts, pa.bool_()))
+
+    return events.groupBy("slice").applyInArrow(replay_slice, events.select(*_BIRTH).schema)
+
+
+def _which_insert(
+    claimed_names: list[str | None], deleted_ids: list[int | None], name_of: dict[int, str], last_id: int
+) -> Iterator[bool]:
+    """Whether each event inserts a row, starting with the rows ``name_of`` alive."""
+    held = set(name_of.values())
+    for name, deleted_id in zip(claimed_names, deleted_ids, strict=True):
+        inserts = name is not None and name not in held
         if inserts:
-            last_id = item_id = last_id + 1
-        if name is None:
-            held.discard(name_of.pop(item_id, None))
-        elif item_id is not None:
-            name_of[item_id] = name
+            last_id += 1
+            name_of[last_id] = name
             held.add(name)
+        elif deleted_id in name_of:
+            held.remove(name_of.pop(deleted_id))
         yield inserts

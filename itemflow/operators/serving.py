@@ -24,25 +24,23 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 def reconcile(catalog: DataFrame, served: DataFrame, threshold: float = PRICE_THRESHOLD) -> DataFrame:
     """For each id in either table its ``status``, the ``differing`` fields and the catalog's row."""
-    due = F.col("old.price") > float(threshold)
+    due = F.col("listed.price") > float(threshold)
+    differing = _differing("listed", "served")
     status = (
-        F.when(F.col("old").isNull(), "orphan")
-        .when(F.col("new").isNull(), F.when(due, "missing").otherwise("not_due"))
+        F.when(F.col("listed").isNull(), "orphan")
+        .when(F.col("served").isNull(), F.when(due, "missing").otherwise("not_due"))
         .when(~due, "no_longer_due")
-        .when(_differing() != "", "differs")
+        .when(differing != "", "differs")
         .otherwise("equal")
     )
-    return (
-        _side_by_side(catalog, served)
-        .withColumn("status", status)
-        .select(
-            "item_id",
-            "status",
-            F.col("old.price").alias("catalog_price"),
-            F.col("new.price").alias("served_price"),
-            F.when(F.col("status") == "differs", _differing()).alias("differing"),
-            "old.*",
-        )
+    compared = _packed(catalog, "listed").join(_packed(served, "served"), "item_id", "full")
+    return compared.withColumn("status", status).select(
+        "item_id",
+        "status",
+        F.col("listed.price").alias("catalog_price"),
+        F.col("served.price").alias("served_price"),
+        F.when(F.col("status") == "differs", differing).alias("differing"),
+        "listed.*",
     )
 
 
@@ -54,21 +52,20 @@ def net_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     kind = (
         F.when(F.col("old").isNull(), "insert")
         .when(F.col("new").isNull(), "delete")
-        .when(_differing() != "", "update")
+        .when(_differing("old", "new") != "", "update")
     )
     return (
-        _side_by_side(before, after)
+        _packed(before, "old")
+        .join(_packed(after, "new"), "item_id", "full")
         .withColumns({"change_kind": kind, "shown": F.coalesce("new", "old")})
         .where("change_kind IS NOT NULL")
         .select("item_id", "change_kind", "shown.*", F.col("old.price").alias("old_price"))
     )
 
 
-def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
-    values = F.struct(*VALUE_FIELDS)
-    old, new = old.select("item_id", values.alias("old")), new.select("item_id", values.alias("new"))
-    return old.join(new, "item_id", "full")
+def _packed(items: DataFrame, name: str) -> DataFrame:
+    return items.select("item_id", F.struct(*VALUE_FIELDS).alias(name))
 
 
-def _differing() -> Column:
-    return labels({name: F.expr(f"old.{name} IS DISTINCT FROM new.{name}") for name in VALUE_FIELDS})
+def _differing(one: str, other: str) -> Column:
+    return labels({name: F.expr(f"{one}.{name} IS DISTINCT FROM {other}.{name}") for name in VALUE_FIELDS})

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemflow.functions.amounts import band
+from itemflow.functions.bands import band
 from itemflow.functions.times import clock_seconds
 from itemflow.schemas import TIME
 from itemflow.session import shuffle_partitions

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.functions.amounts import band
+from itemflow.functions.bands import band
 
 FIRST_BINS = 512
 BINS_SPLIT_PER_PASS = 32

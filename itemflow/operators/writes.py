@@ -28,19 +28,19 @@ def of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
     return requests.where(F.col("kind").isin(*kinds))
 
 
-def judge_upserts(requests: DataFrame) -> DataFrame:
+def check_upserts(requests: DataFrame) -> DataFrame:
     """Upserts with the ``reasons`` why they cannot be stored. A new row takes ``path_name``."""
     reasons = write_faults("path_name").alias("reasons")
     return requests.select("seq", F.lit(0).alias("entry_no"), "path_name", *BODY.names, reasons)
 
 
-def judge_bodies(requests: DataFrame, inserting: bool) -> DataFrame:
+def check_bodies(requests: DataFrame, inserting: bool) -> DataFrame:
     """Inserts or updates with the ``reasons`` why they cannot be stored."""
     reasons = write_faults("item_name" if inserting else None).alias("reasons")
     return requests.select("seq", F.lit(0).alias("entry_no"), *BODY.names, reasons)
 
 
-def judge_entries(requests: DataFrame) -> DataFrame:
+def check_entries(requests: DataFrame) -> DataFrame:
     """The entries of bulk requests with their ``reasons``, and whether the list is ``refused``."""
     entries = (
         requests.select("seq", "entries", list_is_refused().alias("refused"))
@@ -66,16 +66,16 @@ def stored_values() -> Column:
     )
 
 
-def valid_writes(judged: DataFrame, aimed_at: str = "item_name") -> DataFrame:
-    """The writes that judged bodies without a fault make on the name in column ``aimed_at``."""
-    return judged.where("reasons = ''").select(
+def valid_writes(checked: DataFrame, aimed_at: str = "item_name") -> DataFrame:
+    """The writes that checked bodies without a fault make on the name in column ``aimed_at``."""
+    return checked.where("reasons = ''").select(
         *WRITE_ORDER, F.col(aimed_at).alias("item_name"), stored_values().alias("stored")
     )
 
 
-def updating_upserts(judged: DataFrame, births: DataFrame) -> DataFrame:
+def updating_upserts(checked: DataFrame, births: DataFrame) -> DataFrame:
     """The writes of the upserts that found their path name taken. They go to the body's name."""
-    return valid_writes(judged).join(births.select("seq"), "seq", "left_anti")
+    return valid_writes(checked).join(births.select("seq"), "seq", "left_anti")
 
 
 def give_ids(inserting: DataFrame, highest_id: int) -> tuple[DataFrame, int]:
@@ -88,23 +88,21 @@ def born_items(births: DataFrame) -> DataFrame:
     return births.select("item_id", "item_name", "stored.*")
 
 
-def overwrite(items: DataFrame, writes: DataFrame, changed_only: bool = False) -> DataFrame:
+def overwrite(items: DataFrame, writes: DataFrame) -> DataFrame:
     """``items`` after the last write on each name has replaced the values of all its rows."""
     last = last_per_key(writes, ["item_name"], WRITE_ORDER).select("item_name", "stored")
-    matched = lookup(items, last, ["item_name"], ["item_id"], "inner" if changed_only else "left")
+    matched = lookup(items, last, ["item_name"], ["item_id"])
     current = F.coalesce("stored", F.struct(*STORED_FIELDS))
     return matched.withColumn("stored", current).select("item_id", "item_name", "stored.*")
 
 
-def insert_and_overwrite(
-    items: DataFrame, births: DataFrame, writes: DataFrame, changed_only: bool = False
-) -> DataFrame:
+def insert_and_overwrite(items: DataFrame, births: DataFrame, writes: DataFrame) -> DataFrame:
     """``items`` and the born rows after all writes.
 
     A birth counts as a write too, so that it outranks the writes that came before its name existed.
     """
     all_writes = writes.unionByName(births.drop("item_id"))
-    return overwrite(items.unionByName(born_items(births)), all_writes, changed_only)
+    return overwrite(items.unionByName(born_items(births)), all_writes)
 
 
 def shown_item(when: Column) -> list[Column]:

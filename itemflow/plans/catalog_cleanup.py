@@ -8,8 +8,7 @@ from itemflow.functions.amounts import fits_float, total
 from itemflow.functions.text import folded
 from itemflow.operators.components import connected_components
 from itemflow.operators.keyed import lookup
-from itemflow.plans.catalog_requests import starting_catalog
-from itemflow.sources.inputs import read_input
+from itemflow.sources.inputs import read_input, starting_catalog
 from itemflow.sources.stores import Catalog
 
 # A stored total within this share of the true sum is right: it was rounded to 32 bits.

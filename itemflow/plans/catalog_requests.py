@@ -13,8 +13,7 @@ from itemflow.operators.recovery import Recovery
 from itemflow.operators.service_log import Replay
 from itemflow.operators.serving import net_changes
 from itemflow.operators.writes import of_kind
-from itemflow.sources.inputs import read_input
-from itemflow.sources.namespace import Namespace
+from itemflow.sources.inputs import read_input, starting_catalog
 from itemflow.sources.stores import Catalog, highest_id
 from itemflow.sources.tables import Batch, Table
 
@@ -86,12 +85,6 @@ def roll_up_outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:
     return stack(finest.rollup(*levels).agg(depth, *sums), total).groupBy("depth", *levels).agg(*sums)
 
 
-def starting_catalog(spark: SparkSession, data_dir: str) -> Catalog:
-    """A catalog in a fresh namespace that starts as the data folder's ``catalog_items``."""
-    items = read_input(spark, data_dir, "catalog_items")
-    return Catalog(Namespace.fresh(spark, "catalog"), initial=items)
-
-
 def lookup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's answer to every lookup by id."""
     items = read_input(spark, data_dir, "catalog_items")

@@ -43,7 +43,7 @@ class FileLoader:
     """Loads each dropped file once, and either all of its records or none.
 
     A run first stores its verdicts on the new files, then acts on them, and last enters them in the
-    ledger. The next run finishes a stopped one from those verdicts before it judges further files.
+    ledger. The next run finishes a stopped one from those verdicts before it looks at further files.
     """
 
     def __init__(self, space: Namespace):
@@ -56,7 +56,7 @@ class FileLoader:
         """Load or refuse the files among ``lines`` that are not in the ledger."""
         self._carry_out_verdicts(lines)
         known = self.ledger.read().select("file_name")
-        self._verdicts.replace(_judge(lookup(lines, known, ["file_name"], ["line_no"], "left_anti")))
+        self._verdicts.replace(_ledger_entries(lookup(lines, known, ["file_name"], ["line_no"], "left_anti")))
         self._carry_out_verdicts(lines)
 
     def _carry_out_verdicts(self, lines: DataFrame) -> None:
@@ -65,9 +65,9 @@ class FileLoader:
             return
         verdicts = self._verdicts.read()
         statuses = verdicts.where("status != 'empty'").select("file_name", "status")
-        judged = decode_json(lookup(lines, statuses, ["file_name"], ["line_no"], "inner"), "line_text")
+        checked = decode_json(lookup(lines, statuses, ["file_name"], ["line_no"], "inner"), "line_text")
         refused = F.col("status") == "refused"
-        kept = judged.where(refused | F.col("is_object"))
+        kept = checked.where(refused | F.col("is_object"))
         split_write(kept, refused, self.quarantine, self.staging, batch)
         self.ledger.append(verdicts, batch)
 
@@ -88,7 +88,7 @@ def gated_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loader.ledger.read()
 
 
-def _judge(lines: DataFrame) -> DataFrame:
+def _ledger_entries(lines: DataFrame) -> DataFrame:
     """A ledger entry for each file. Blank lines count only towards the landing time."""
     checked = check_lines(lines).select("file_name", "accepted")
     status = (

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemflow.frames import materialize, scratch_scope, stack
-from itemflow.functions.amounts import PRICE_THRESHOLD, band, is_expensive, is_finite
+from itemflow.functions.amounts import PRICE_THRESHOLD, is_expensive, is_finite
+from itemflow.functions.bands import band
 from itemflow.functions.times import sent_day
 from itemflow.operators.keyed import last_per_key, lookup
 from itemflow.operators.ordered import KeyedOrder, Running, as_of_join, nearest
-from itemflow.operators.records import decode_messages
+from itemflow.operators.records import decode_messages, priced_messages
 from itemflow.operators.writes import of_kind
 from itemflow.schemas import MESSAGE_ID, MESSAGE_ORDER
 from itemflow.sources.inputs import read_input
@@ -23,13 +24,6 @@ DRIFT_CUTS = (500, *range(1000, 10_001, 1000))
 DRIFT_LIMIT = 0.2
 
 
-def priced_messages(messages: DataFrame) -> DataFrame:
-    """Id, price, position and time of the deliveries that have an id and a price."""
-    decoded = decode_messages(messages, "item_id", "price")
-    priced = decoded.where("item_id IS NOT NULL AND price IS NOT NULL")
-    return priced.select("item_id", "price", *MESSAGE_ID, "sent_at")
-
-
 def find_stale_prices(messages: DataFrame, threshold: float = PRICE_THRESHOLD) -> DataFrame:
     """The items still served at an old price, because their later prices fell to the threshold.
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from itemflow.frames import stack
 from itemflow.functions.amounts import PRICE_THRESHOLD, is_expensive
-from itemflow.operators.serving import expensive_versions, latest_versions, reconcile
-from itemflow.schemas import ITEM, ITEM_FIELDS, pick
-from itemflow.sources.inputs import read_input
+from itemflow.operators.serving import VALUE_FIELDS, expensive_versions, latest_versions, reconcile
+from itemflow.schemas import ITEM, pick
+from itemflow.sources.inputs import read_input, starting_serving_table
 from itemflow.sources.keyed_table import DELETED
 from itemflow.sources.namespace import Namespace
 from itemflow.sources.stores import ServingTable
@@ -35,9 +35,7 @@ def write_batch(items: DataFrame, serving: ServingTable) -> DataFrame:
 
 def export_table(space: Namespace, name: str, path: str) -> JsonTable:
     """Write a serving table as JSON item files, which supersede any earlier export at ``path``."""
-    export = JsonTable(space.spark, path, ITEM)
-    export.replace(ServingTable(space, name).items())
-    return export
+    return JsonTable(space.spark, path, ITEM).replace(ServingTable(space, name).items())
 
 
 def plan_repairs(differences: DataFrame, space: Namespace) -> tuple[Table, Table]:
@@ -59,13 +57,6 @@ def repair(catalog: DataFrame, serving: ServingTable, threshold: float = PRICE_T
     serving.upsert(stack(upserts.read(), deletes.read().withColumn(DELETED, F.lit(True))))
 
 
-def loaded_serving_table(spark: SparkSession, data_dir: str) -> ServingTable:
-    """A serving table in a fresh namespace that starts as the data folder's ``serving_items``."""
-    serving = ServingTable(Namespace.fresh(spark, "serving"))
-    serving.load(read_input(spark, data_dir, "serving_items"))
-    return serving
-
-
 def expensive_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table rebuilt from the whole topic."""
     serving = ServingTable(Namespace.fresh(spark, "serving"))
@@ -76,12 +67,12 @@ def expensive_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_batch_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after the catalog's expensive items were written to it."""
     expensive = read_input(spark, data_dir, "catalog_items").where(is_expensive())
-    return write_batch(expensive, loaded_serving_table(spark, data_dir))
+    return write_batch(expensive, starting_serving_table(spark, data_dir))
 
 
 def serving_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table exported as JSON files and read back."""
-    serving = loaded_serving_table(spark, data_dir)
+    serving = starting_serving_table(spark, data_dir)
     return export_table(serving.space, serving.name, serving.space.path("export")).read()
 
 
@@ -91,11 +82,11 @@ def serving_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         read_input(spark, data_dir, "catalog_items"), read_input(spark, data_dir, "serving_items")
     )
     plan_repairs(differences, Namespace.fresh(spark, "reconciliation"))
-    return differences.drop(*ITEM_FIELDS[1:])
+    return differences.drop(*VALUE_FIELDS)
 
 
 def serving_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after it was brought in line with the catalog."""
-    serving = loaded_serving_table(spark, data_dir)
+    serving = starting_serving_table(spark, data_dir)
     repair(read_input(spark, data_dir, "catalog_items"), serving)
     return serving.items()

@@ -28,12 +28,12 @@ def sort_out_dead_letters(messages: DataFrame, space: Namespace, batch: Batch |
         .when(~F.col("is_object"), "not_object")
         .when(missing != "", "missing_fields")
     )
-    judged = decode_messages(messages.distinct()).withColumns(
+    checked = decode_messages(messages.distinct()).withColumns(
         {"reason": reason, "missing_fields": F.when(F.col("is_object"), missing)}
     )
     dead_letters = space.table("dead_letters", DEAD_LETTER)
     complete = space.table("complete_items", record(POSITION, ITEM))
-    split_write(judged, F.col("reason").isNotNull(), dead_letters, complete, batch)
+    split_write(checked, F.col("reason").isNotNull(), dead_letters, complete, batch)
     return dead_letters
 
 

@@ -5,6 +5,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from itemflow import schemas
 from itemflow.session import shuffle_partitions
+from itemflow.sources.namespace import Namespace
+from itemflow.sources.stores import Catalog, ServingTable
 
 INPUT_SCHEMAS = {
     "catalog_items": schemas.ITEM,
@@ -36,6 +38,16 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, ordered: bool =
     return file_stream_reader(spark, ordered).schema(INPUT_SCHEMAS[name]).parquet(pattern)
 
 
+def starting_catalog(spark: SparkSession, data_dir: str) -> Catalog:
+    """A catalog in a fresh namespace that starts as ``catalog_items``."""
+    return Catalog(Namespace.fresh(spark, "catalog"), initial=read_input(spark, data_dir, "catalog_items"))
+
+
+def starting_serving_table(spark: SparkSession, data_dir: str) -> ServingTable:
+    """A serving table in a fresh namespace that starts as ``serving_items``."""
+    return ServingTable(Namespace.fresh(spark, "serving")).load(read_input(spark, data_dir, "serving_items"))
+
+
 def file_stream_reader(spark: SparkSession, ordered: bool = False) -> DataStreamReader:
     """A reader that takes every arriving file, even one whose modification time is long past.
 

@@ -1,7 +1,7 @@
 """A table with one row per key, where a write to an existing key replaces its row."""
 
 from collections.abc import Sequence
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +55,7 @@ class KeyedTable(Table):
         batch: Batch | None = None,
         unless_behind: Sequence[str] = (),
         **properties: Any,
-    ) -> Table:
+    ) -> Self:
         """Write ``rows``, one per key. Whole rows are written without reading the table.
 
         Columns that the rows lack keep their stored values. A row that sorts before the stored one
@@ -72,19 +72,18 @@ class KeyedTable(Table):
             rows = rows.where(F.struct(*unless_behind) >= stored_place)
         return self.append(rows, batch, **properties)
 
-    def delete(self, keys: DataFrame, batch: Batch | None = None) -> Table:
+    def delete(self, keys: DataFrame, batch: Batch | None = None) -> Self:
         """Remove the rows with these keys."""
         return self.upsert(keys.select(*self.key, F.lit(True).alias(DELETED)).distinct(), batch)
 
     def compact(self) -> None:
         """Rewrite the table as its current rows, which can then be read without a shuffle."""
-        if len(self.folders()) > 1:
-            self.replace(self.read())
+        if self.head().has_changes:
+            self.replace(self.read(), **self.properties())
 
     def _current(self, keys: DataFrame | None) -> DataFrame:
         head = self.head()
-        changed = head.number > head.version
-        if changed:
+        if head.has_changes:
             reader = self.spark.read.schema(record(self.schema, commit=LONG))
             reader = reader.option("basePath", self._version_folder(head.version))
             rows = reader.parquet(*self._folders(head))
@@ -92,7 +91,7 @@ class KeyedTable(Table):
             rows = super().read()
         if keys is not None:
             rows = rows.join(keys.distinct(), keys.columns, "left_semi")
-        if changed:
+        if head.has_changes:
             rows = last_per_key(rows, self.key, [*self.order, "commit"])
         return rows.where(f"{DELETED} IS NOT TRUE").select(*self.columns)
 

@@ -53,7 +53,7 @@ class NamedTable(KeyedTable):
     """A keyed table that SQL can address as ``<namespace>.<name>``.
 
     Opening it creates what is absent: the database, the table ``<name>_writes`` over the stored
-    files, and the view ``<name>`` of their current rows. Stored rows are left alone.
+    files, and the view ``<name>`` of the current rows' ``shown`` columns. Stored rows are left alone.
     """
 
     def __init__(
@@ -63,50 +63,53 @@ class NamedTable(KeyedTable):
         schema: StructType,
         key: Sequence[str],
         order: Sequence[str] = (),
+        shown: Sequence[str] | None = None,
     ):
         super().__init__(space.spark, space.path(name), schema, key, order)
         self.space = space
         self.name = name
         self.sql_name = f"{space.name}.{name}"
         self._writes = f"{self.sql_name}_writes"
-        if self.spark.catalog.tableExists(self.sql_name):
-            self._point_at_current_version()
-        else:
-            self._create()
-
-    def companion(self, suffix: str, schema: StructType | None = None) -> Table:
-        """A table beside this one, such as its quarantine."""
-        return self.space.table(f"{self.name}_{suffix}", schema)
+        self._shown = shown or self.columns
 
-    def _create(self) -> None:
-        self.space.create()
+        space.create()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._writes} ({self.schema.toDDL()}) USING parquet"
             f" OPTIONS (recursiveFileLookup true) LOCATION {self._current_location()}"
         )
-        newest = [*(f"`{name}` DESC" for name in self.order), "_metadata.file_path DESC"]
-        self.spark.sql(
-            f"""
-            CREATE VIEW IF NOT EXISTS {self.sql_name} AS
-            SELECT {_listed(self.columns)}
-            FROM (
-                SELECT *, row_number() OVER (
-                    PARTITION BY {_listed(self.key)} ORDER BY {", ".join(newest)}
-                ) AS _place
-                FROM {self._writes}
-            )
-            WHERE _place = 1 AND {DELETED} IS NOT TRUE
-            """
-        )
+        self._expose()
+
+    def companion(self, suffix: str, schema: StructType | None = None) -> Table:
+        """A table beside this one, such as its quarantine."""
+        return self.space.table(f"{self.name}_{suffix}", schema)
 
     def _commit(
         self, staged: str, schema: StructType, batch: Batch | None, properties: dict, replace: bool
     ) -> None:
+        if not replace and not self.head().has_changes:
+            # The view has to merge before a second row for some key can become visible.
+            self._define_view(merging=True)
         super()._commit(staged, schema, batch, properties, replace)
-        self._point_at_current_version()
+        if replace:
+            self._expose()
+        else:
+            self.spark.catalog.refreshTable(self._writes)
 
-    def _point_at_current_version(self) -> None:
+    def _expose(self) -> None:
         self.spark.sql(f"ALTER TABLE {self._writes} SET LOCATION {self._current_location()}")
+        self._define_view(merging=self.head().has_changes)
+
+    def _define_view(self, merging: bool) -> None:
+        newest = ", ".join([*(f"`{name}` DESC" for name in self.order), "_metadata.file_path DESC"])
+        place = f"row_number() OVER (PARTITION BY {_listed(self.key)} ORDER BY {newest})"
+        self.spark.sql(
+            f"""
+            CREATE OR REPLACE VIEW {self.sql_name} AS
+            SELECT {_listed(self._shown)}
+            FROM (SELECT *, {place if merging else 1} AS _place FROM {self._writes})
+            WHERE _place = 1 AND {DELETED} IS NOT TRUE
+            """
+        )
 
     def _current_location(self) -> str:
         folder = self._version_folder(self.head().version)

@@ -1,13 +1,13 @@
 """The two item stores: the catalog, which gives out ids, and the serving table."""
 
-from typing import Any
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.schemas import ITEM, ITEM_FIELDS, LINE_POSITION, MESSAGE_ORDER, POSITION, record
 from itemflow.sources.namespace import NamedTable, Namespace
-from itemflow.sources.tables import Table
+from itemflow.sources.tables import Batch
 
 
 class Catalog(NamedTable):
@@ -27,16 +27,19 @@ class Catalog(NamedTable):
             return self.read()
         return self._initial
 
-    def load(self, rows: DataFrame, **properties: Any) -> Table:
-        if self.is_written():
-            return self
-        return self.replace(rows, highest_id=highest_id(rows), **properties)
-
     def highest_id(self) -> int:
         """The highest id ever given, even if that item has since been deleted; 0 if none."""
         stored = self.properties().get("highest_id")
         return highest_id(self.items()) if stored is None else stored
 
+    def _write(self, rows: DataFrame, batch: Batch | None, properties: dict, replace: bool) -> Self:
+        if self._initial is not None and not replace:
+            self.load(self._initial)
+        if "highest_id" not in properties:
+            known = [self.highest_id()] if self.is_written() or self._initial is not None else []
+            properties = {**properties, "highest_id": max([highest_id(rows), *known])}
+        return super()._write(rows, batch, properties, replace)
+
 
 class ServingTable(NamedTable):
     """The served version of each item, with the message or file line that it came from.
@@ -48,7 +51,7 @@ class ServingTable(NamedTable):
 
     def __init__(self, space: Namespace, name: str = "items"):
         schema = record(ITEM, POSITION, LINE_POSITION)
-        super().__init__(space, name, schema, ["item_id"], MESSAGE_ORDER)
+        super().__init__(space, name, schema, ["item_id"], MESSAGE_ORDER, shown=ITEM_FIELDS)
 
     def items(self) -> DataFrame:
         """The current items."""

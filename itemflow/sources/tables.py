@@ -12,7 +12,7 @@ a time, on a file system that renames folders atomically.
 import json
 import uuid
 from dataclasses import asdict, dataclass, field
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,11 @@ class Commit:
     last_batches: dict[str, int] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def has_changes(self) -> bool:
+        """Whether anything was appended after the version's first commit, which it is numbered by."""
+        return self.number > self.version
+
 
 class Table:
     """A table under ``path``. Without a declared ``schema`` it takes that of the rows written."""
@@ -104,21 +109,21 @@ class Table:
         reader = self.spark.readStream.schema(self.read().schema)
         return reader.load(f"{self.path}/{COMMIT_PATTERN}", self.file_format)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, **properties: Any) -> "Table":
+    def append(self, rows: DataFrame, batch: Batch | None = None, **properties: Any) -> Self:
         """Add ``rows``, unless the table already has ``batch``."""
         return self._write(rows, batch, properties, replace=False)
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None, **properties: Any) -> "Table":
+    def replace(self, rows: DataFrame, batch: Batch | None = None, **properties: Any) -> Self:
         """Make ``rows`` the whole table, unless it already has ``batch``."""
         return self._write(rows, batch, properties, replace=True)
 
-    def load(self, rows: DataFrame, **properties: Any) -> "Table":
+    def load(self, rows: DataFrame, **properties: Any) -> Self:
         """Give the table its first rows. A table that has been written before is left alone."""
         return self if self.is_written() else self.replace(rows, **properties)
 
     def _write(
         self, rows: DataFrame, batch: Batch | None, properties: dict, replace: bool
-    ) -> "Table":
+    ) -> Self:
         if not self.has(batch):
             self._check(rows)
             rows = conform(rows, self.schema) if self.schema else rows

@@ -9,8 +9,7 @@ from itemflow.frames import materialize
 from itemflow.functions.amounts import is_finite
 from itemflow.operators.keyed import last_per_key, lookup
 from itemflow.operators.ordered import KeyedOrder, Running, nearest
-from itemflow.operators.records import decode_messages
-from itemflow.plans.price_reports import priced_messages
+from itemflow.operators.records import decode_messages, priced_messages
 from itemflow.schemas import FLOAT, LONG, MESSAGE_ID, MESSAGE_ORDER, POSITION, STRING, TIME, record
 from itemflow.sources.inputs import read_input, stream_input
 from itemflow.sources.namespace import Namespace

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from itemflow.frames import materialize
 from itemflow.operators.keyed import key_or_own_row, last_per_key
 from itemflow.operators.records import decode_lines
-from itemflow.plans.serving import loaded_serving_table
 from itemflow.schemas import FILE_LINE, ITEM, LINE_ORDER, pick
 from itemflow.session import shuffle_partitions
-from itemflow.sources.inputs import stream_input
+from itemflow.sources.inputs import starting_serving_table, stream_input
 from itemflow.sources.lines import number_lines
 from itemflow.sources.namespace import Namespace
 from itemflow.sources.row_writer import JsonLinesTarget, RowWriter
@@ -67,7 +66,7 @@ def deliver_names_and_prices(
 
 def json_files_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after the names and prices of all dropped files were written to it."""
-    serving = loaded_serving_table(spark, data_dir)
+    serving = starting_serving_table(spark, data_dir)
     lines = stream_input(spark, data_dir, "file_lines")
     serve_names_and_prices(lines, serving, serving.space.checkpoint("file_loader"))
     return serving.items()

@@ -10,9 +10,8 @@ from itemflow.frames import materialize, stack
 from itemflow.functions.times import sent_day
 from itemflow.operators.keyed import lookup
 from itemflow.operators.records import decode_messages
-from itemflow.operators.rules import DAILY_SUITE, Rule, count_breaches, judge, run_rules
+from itemflow.operators.rules import DAILY_SUITE, Rule, add_verdicts, count_breaches, run_rules
 from itemflow.operators.serving import expensive_versions
-from itemflow.plans.serving import loaded_serving_table
 from itemflow.schemas import (
     BOOLEAN,
     DATE,
@@ -25,7 +24,7 @@ from itemflow.schemas import (
     STRING,
     record,
 )
-from itemflow.sources.inputs import read_input, stream_input
+from itemflow.sources.inputs import read_input, starting_serving_table, stream_input
 from itemflow.sources.keyed_table import KeyedTable
 from itemflow.sources.namespace import Namespace
 from itemflow.sources.stores import ServingTable
@@ -58,7 +57,7 @@ def check_topic(
     def add(rows: DataFrame, batch: Batch) -> None:
         counts = count_breaches(rows, suite, by=["sent_day"])
         totals = add_to_totals(results, counts, dict.fromkeys(RULE_COUNTS.names, F.sum))
-        results.upsert(judge(totals), batch)
+        results.upsert(add_verdicts(totals), batch)
 
     run_once_per_message(_checked_fields(messages, suite), add, space, "daily_results", schedule)
     return results
@@ -67,7 +66,7 @@ def check_topic(
 class QualityGate:
     """Serves the batches of the topic that pass a suite, and holds the others back for review.
 
-    A batch that spans several days, as when catching up, is judged day by day. One bad day then
+    A batch that spans several days, as when catching up, is checked day by day. One bad day then
     neither holds back the others nor hides among them.
     """
 
@@ -99,9 +98,9 @@ class QualityGate:
         days = results.groupBy("sent_day").agg(
             F.bool_and("success").alias("passed"), F.lit(batch.number).alias("batch_no")
         )
-        judged = lookup(messages.select("*", sent_day()), days, ["sent_day"], MESSAGE_ID)
-        self.held.append(judged.where("NOT passed"), batch)
-        write_versions(self.serving, expensive_versions(judged.where("passed IS NOT FALSE")), batch)
+        checked = lookup(messages.select("*", sent_day()), days, ["sent_day"], MESSAGE_ID)
+        self.held.append(checked.where("NOT passed"), batch)
+        write_versions(self.serving, expensive_versions(checked.where("passed IS NOT FALSE")), batch)
         self.verdicts.append(results.join(days, "sent_day"), batch)
 
 
@@ -113,7 +112,7 @@ def topic_quality_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_quality_gate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, what the gate saw and held back, and how many served rows are from that day."""
-    gate = QualityGate(loaded_serving_table(spark, data_dir))
+    gate = QualityGate(starting_serving_table(spark, data_dir))
     gate.run(stream_input(spark, data_dir, "topic_messages"))
 
     batches = gate.verdicts.read().groupBy("sent_day", "batch_no", "passed")

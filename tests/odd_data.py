@@ -1,7 +1,7 @@
 """Small, hostile input tables. All of it is made up for the tests, and the broken text is deliberate.
 
 Few different values make for many repeats and ties, one key holds a third of the rows, counters
-exceed 32 bits, and the times cross a daylight saving gap.
+exceed what a double can hold, and the times cross a daylight saving gap.
 """
 
 import json
@@ -10,7 +10,7 @@ from datetime import timedelta
 
 from tests.support import START
 
-BIG = 2**40
+BIG = 2**55
 NAMES = ["lamp", "Lamp", " lamp ", "", "été", "ÉTÉ", "🪑" * 50, "a:b", 'say "hi"\n', "true", "[x]"]
 NAMES += [f"stool-{number}" for number in range(14)]
 NEW_NAMES = ["x" * 50, "x" * 51, *(f"new-{number}" for number in range(12))]

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from itemflow.cli import main
+from itemflow.cli import CHECK_FAILED, main
 from itemflow.schemas import UPSERT_REQUEST
 from tests.support import START, assert_same_rows, item, item_json, write_tables
 
@@ -37,7 +37,7 @@ def test_from_requests_to_the_serving_table(spark, run, tmp_path, capsys):
     assert prices(spark, "catalog.items") == {1: 5.0, 3: 900.0}
     assert prices(spark, "serving.items") == {1: 600.0, 2: 600.0, 3: 900.0}
 
-    assert run("check", "catalog.items") == 1
+    assert run("check", "catalog.items") == CHECK_FAILED
     assert run("repair") == run("compact") == run("check", "serving.items") == 0
     capsys.readouterr()
     statement = "SELECT item_name || '!' AS served FROM serving.items WHERE price > :low"

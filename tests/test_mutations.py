@@ -5,7 +5,7 @@ import random
 import pytest
 
 from itemflow.frames import local_rows
-from itemflow.operators.mutations import BulkInsert, Delete, Insert, Update, Upsert
+from itemflow.operators.mutations import BulkInsert, Delete, Insert, Update, Upsert, changed_items
 from itemflow.operators.recovery import Recovery
 from itemflow.operators.service_log import Replay
 from itemflow.plans.catalog_requests import apply_log, catalog_recovery_from_log
@@ -78,9 +78,11 @@ def test_bulk_insert_reports_requests_that_inserted_nothing(spark):
 
 def test_upsert_tests_the_path_name_but_updates_the_body_name(spark):
     requests = [upsert(1, "a", "b"), upsert(2, "a", "c", price=1.0), upsert(3, "c", "b", price=900.0)]
-    applied = effect(spark, Upsert, [item(1, "a"), item(2, "b")], requests)
+    catalog = [item(1, "a"), item(2, "b")]
+    applied = effect(spark, Upsert, catalog, requests)
     assert_same_rows(applied.items(), [item(1, "a"), item(2, "b", 700.0), item(3, "c", 900.0)])
-    assert_same_rows(applied.items(changed_only=True).select("item_id"), [(2,), (3,)])
+    changed = changed_items(local_rows(spark, catalog, ITEM), applied.outcomes().dropna(subset="item_id"))
+    assert_same_rows(changed, [item(2, "b", 700.0), item(3, "c", 900.0)])
     assert_same_rows(
         applied.outcomes().select("seq", "status", "item_id"),
         [(1, "updated", 2), (2, "not_found", None), (3, "inserted", 3)],
@@ -128,8 +130,8 @@ def test_recovery(spark, events_per_slice):
 
 @pytest.mark.parametrize("events_per_slice", [10_000, 700])
 def test_recovery_follows_a_long_chain_of_rebirths(spark, events_per_slice):
-    rounds = range(1, 1001)
-    requests = [upsert(2 * n, "a") for n in rounds] + [delete(2 * n + 1, n) for n in rounds[:-1]]
+    lives = range(1, 1001)
+    requests = [upsert(2 * n, "a") for n in lives] + [delete(2 * n + 1, n) for n in lives[:-1]]
     recovery = effect(spark, Recovery, [], [delete(0, 1000), *requests], events_per_slice=events_per_slice)
     assert_same_rows(recovery.items(), [item(1000, "a", 700.0)])
 

@@ -98,8 +98,8 @@ def test_request_bodies(ansi_or_not):
         '"{}"': ("body", *rejected),
         None: ("body", *rejected),
     }
-    judged = validate_bodies(texts(ansi_or_not, cases), "line_text")
-    assert_same_rows(judged.select("line_text", "errors", *BODY.names), expected(cases))
+    checked = validate_bodies(texts(ansi_or_not, cases), "line_text")
+    assert_same_rows(checked.select("line_text", "errors", *BODY.names), expected(cases))
 
 
 def test_conform_fills_and_drops_columns(spark):

@@ -106,6 +106,13 @@ def test_catching_up_saves_offsets_and_then_has_nothing_to_do(spark, space, topi
     assert catching_up.position() == {0: 101, 1: 111}
 
 
+def test_catching_up_reaches_offsets_that_a_double_cannot_hold(space, topic):
+    stream = send(topic, *(message(2**62 + n, n, 900.0) for n in range(3)))
+    catching_up = consumer.OffsetConsumer("serving", ServingTable(space))
+    catching_up.catch_up(topic.read(), stream)
+    assert set(prices(catching_up.serving)) == {0, 1, 2} and catching_up.position() == {0: 2**62 + 3}
+
+
 def test_forwarding_hands_one_row_per_item_to_the_database(space, topic):
     stream = send(topic, message(1, 1, 900.0), message(2, 1, 800.0), message(3, None, 700.0))
     written, quarantine = [], space.table("keyless")

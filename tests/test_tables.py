@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from itemflow.frames import collect_small, local_rows, materialize, scratch_scope
 from itemflow.plans.serving import backfill, export_table, repair
 from itemflow.plans.stores import Warehouse, run_sql
-from itemflow.schemas import ITEM, ITEM_FIELDS, LONG, MESSAGE, STRING, record
+from itemflow.schemas import ITEM, LONG, MESSAGE, STRING, record
 from itemflow.session import work_folder
 from itemflow.sources.keyed_table import COMPACTION_INTERVAL
 from itemflow.sources.namespace import Namespace
-from itemflow.sources.stores import ServingTable
+from itemflow.sources.stores import Catalog, ServingTable
 from itemflow.sources.tables import Batch, split_write
 from tests.support import Crashes, assert_same_rows, item, message, physical_plan, until_done
 
@@ -87,7 +87,7 @@ def test_sql_sees_the_current_rows_after_every_kind_of_write(spark, space):
     serving = ServingTable(space)
 
     def assert_serves(*items):
-        assert_same_rows(spark.table(serving.sql_name).select(*ITEM_FIELDS), items)
+        assert_same_rows(spark.table(serving.sql_name), items)
         assert_same_rows(serving.items(), items)
 
     assert_serves()
@@ -97,6 +97,7 @@ def test_sql_sees_the_current_rows_after_every_kind_of_write(spark, space):
     assert_serves(item(1), item(3))
     serving.compact()
     assert_serves(item(1), item(3))
+    assert "Exchange" not in physical_plan(spark.table(serving.sql_name))
 
 
 def test_stores_are_found_again_by_a_session_that_never_saw_them(spark, tmp_path):
@@ -110,6 +111,13 @@ def test_stores_are_found_again_by_a_session_that_never_saw_them(spark, tmp_path
     assert catalog.highest_id() == 4
 
 
+def test_the_catalog_tracks_its_highest_id_through_any_write(spark, space):
+    catalog = Catalog(space, initial=local_rows(spark, [item(3)], ITEM))
+    catalog.upsert(local_rows(spark, [item(9)], ITEM)).delete(spark.sql("SELECT 9L AS item_id")).compact()
+    assert_same_rows(catalog.items(), [item(3)])
+    assert catalog.highest_id() == 9
+
+
 def test_names_cannot_smuggle_sql_or_paths(spark, space):
     with pytest.raises(ValueError):
         Namespace(spark, "a; DROP DATABASE b", space.location)
