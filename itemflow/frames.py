@@ -11,7 +11,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from itemflow.filesystem import FileSystem
-from itemflow.session import work_folder
+from itemflow.session import default_settings, work_folder
+
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 _scope: ContextVar[list[str] | None] = ContextVar("materialized_folders", default=None)
 
@@ -50,7 +52,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside the block. Blocks of a lost executor are recomputed."""
-    rows.persist()
+    # Otherwise a small result is cached in as many pieces as a shuffle has partitions.
+    with default_settings(rows.sparkSession, {_COALESCE_CACHED: "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

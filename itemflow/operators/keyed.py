@@ -37,14 +37,20 @@ def lookup(
 ) -> DataFrame:
     """Join ``probes``, in which a key may be very frequent, to a ``table`` with one row per key.
 
-    A table within the session's broadcast threshold is broadcast. Beyond it the hot keys are
-    salted: their probes are spread by ``row_id`` and their single table row is copied to each part.
-    Adaptive execution alone would not do, as it splits no join whose input is an aggregate.
-
-    The hot keys are sought in ``probes``, or in a cheaper DataFrame ``keys_like`` if there is one.
+    The plan depends on which side is within the session's broadcast threshold:
+
+    * The table: it is broadcast.
+    * Only the probes, as in a stream: their keys are broadcast to pick the few rows that are needed,
+      so the table is scanned but not shuffled.
+    * Neither: hot keys are salted. Their probes are spread by ``row_id``, and their one table row is
+      copied to each part. Adaptive execution alone would not do, as it splits no join whose input is
+      an aggregate. The hot keys are sought in ``keys_like`` if given, and otherwise in ``probes``.
     """
     if _fits_broadcast(table):
         return probes.join(F.broadcast(table), list(key), how)
+    if _fits_broadcast(probes):
+        needed = table.join(F.broadcast(probes.select(*key).distinct()), list(key), "left_semi")
+        return probes.join(needed, list(key), how)
     salts = part_count(probes.sparkSession)
     hot = hot_keys(probes if keys_like is None else keys_like, key)
     own_salt = F.when(hot, F.pmod(F.hash(*row_id), F.lit(salts))).otherwise(0)

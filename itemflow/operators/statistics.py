@@ -12,6 +12,7 @@ from pyspark.sql.types import NumericType, StructField
 from itemflow.frames import cached, materialize, stack
 from itemflow.functions.amounts import is_finite
 from itemflow.operators.ordered import KeyedOrder, Running
+from itemflow.operators.skew import part_count
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -48,8 +49,12 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def seeded_sample(rows: DataFrame, row_id: str, size: int, seed: int) -> DataFrame:
-    """``size`` different rows, each equally likely; the same ones however the rows are ordered."""
-    return rows.orderBy(F.xxhash64(F.lit(str(seed)), row_id), row_id).limit(size)
+    """``size`` different rows, each equally likely; the same ones however the rows are ordered.
+
+    They are the rows of lowest hash. Each task offers its own lowest, so the tasks are kept few.
+    """
+    few_tasks = rows.coalesce(part_count(rows.sparkSession))
+    return few_tasks.orderBy(F.xxhash64(F.lit(str(seed)), row_id), row_id).limit(size)
 
 
 def exact_median(rows: DataFrame, key: Sequence[str], value: str, name: str) -> DataFrame:

@@ -19,7 +19,6 @@ DEFAULT_SETTINGS = {
     # A batch of a stream is many small queries. These lower the fixed cost of each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.ui.explainMode": "simple",
 }
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from itemflow.operators.keyed import last_per_key
+from itemflow.frames import materialize
+from itemflow.operators.keyed import last_per_key, lookup
 from itemflow.schemas import BOOLEAN, LONG, record
 from itemflow.sources.tables import Batch, Table
 
@@ -49,6 +50,17 @@ class KeyedTable(Table):
         """The current rows that match ``keys`` in those key columns that ``keys`` has."""
         return self._current(keys.select(*(name for name in self.key if name in keys.columns)))
 
+    def find(self, values: DataFrame) -> DataFrame:
+        """The current rows that match one of the distinct ``values`` in all of its columns."""
+
+        def matching(rows: DataFrame) -> DataFrame:
+            return lookup(rows, values, values.columns, self.key, "left_semi").select(*self.columns)
+
+        if not self.head().has_changes:
+            return matching(self.read())
+        ever_matched = materialize(matching(super().read()).select(*self.key))
+        return matching(self.get(ever_matched))
+
     def upsert(
         self,
         rows: DataFrame,

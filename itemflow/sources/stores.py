@@ -27,6 +27,12 @@ class Catalog(NamedTable):
             return self.read()
         return self._initial
 
+    def items_named(self, names: DataFrame) -> DataFrame:
+        """The current items whose name is in the one column of ``names``."""
+        if self._initial is not None:
+            self.load(self._initial)
+        return self.find(names.toDF("item_name").distinct())
+
     def highest_id(self) -> int:
         """The highest id ever given, even if that item has since been deleted; 0 if none."""
         stored = self.properties().get("highest_id")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from itemflow.filesystem import FileSystem
-from itemflow.frames import collect_small, local_rows, stack
+from itemflow.frames import collect_small, local_rows, materialize, stack
 from itemflow.functions.amounts import is_expensive
 from itemflow.functions.times import sent_day
 from itemflow.operators.records import decode_messages
@@ -64,9 +64,11 @@ class Archive:
             .select(*ARCHIVED.names)
         )
         if self._days():
-            days = collect_small(messages.select(sent_day()).distinct(), MAX_DAYS_PER_BATCH, "days")
+            sendings = materialize(sendings)
+            days = collect_small(sendings.select("sent_day").distinct(), MAX_DAYS_PER_BATCH, "days")
             archived = self.read({day for (day,) in days}).select("sending")
-            sendings = sendings.join(archived, "sending", "left_anti")
+            repeated = archived.join(sendings, "sending", "left_semi")
+            sendings = sendings.join(repeated, "sending", "left_anti").select(*ARCHIVED.names)
         sendings.hint("rebalance", "sent_day").write.parquet(self.path, "append", "sent_day")
 
 

@@ -1,6 +1,7 @@
 """The operators that spread hot keys give the results of plain windows and joins."""
 
 import random
+import re
 import statistics
 from collections import Counter
 from datetime import timedelta
@@ -61,6 +62,15 @@ def test_salted_lookup_equals_plain_join(spark, skewed, no_broadcasts, how):
     assert_same_rows(salted, skewed.join(table, "key", how).collect())
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_few_probes_do_not_shuffle_a_large_table(spark, skewed, how):
+    table = spark.range(0, 4_000_000, 2).selectExpr("id + 0 AS key", "id * 10 AS found")
+    joined = lookup(skewed, table, ["key"], ["position"], how)
+    picked_at_the_scan = r"BroadcastHashJoin .* LeftSemi.*\n(.*(Project|Filter).*\n)*.*Range"
+    assert re.search(picked_at_the_scan, physical_plan(joined))
+    assert_same_rows(joined, skewed.join(table.where("key < 300"), "key", how).collect())
+
+
 @pytest.mark.parametrize("operator", ["lookup", "running"])
 def test_a_hot_key_is_spread_over_the_tasks(spark, operator):
     session = spark.newSession()

@@ -64,6 +64,7 @@ def test_keyed_writes(spark, space):
     current = [(1, 5, None), (2, None, "stored"), (4, 5, "patched")]
     assert_same_rows(table.read(), current)
     assert_same_rows(table.get(spark.range(2, 4).toDF("key")), [current[1]])
+    assert_same_rows(table.find(spark.sql("VALUES ('stored'), ('gone')").toDF("text")), [current[1]])
 
     table.compact()
     assert_same_rows(table.read(), current)
