@@ -4,7 +4,7 @@ import logging
 import math
 import uuid
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +30,9 @@ MAX_TIERS = 1000
 MIN_ITEMS_PER_WORD = 4
 RIDGE_PENALTY = 1.0
 
+# The normal equations take one pass over the items, but their cost grows with the cube of the words.
+MAX_WORDS_SOLVED_DIRECTLY = 1000
+
 
 def has_plausible_price() -> Column:
     return F.col("price").between(LOWEST_PRICE, HIGHEST_PRICE)
@@ -119,13 +122,16 @@ def _fit(examples: DataFrame) -> PipelineModel | None:
     count = examples.count()
     if count == 0:
         return None
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", minDF=min(MIN_ITEMS_PER_WORD, count)
-    )
+    common = min(MIN_ITEMS_PER_WORD, count)
+    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", minDF=common).fit(examples)
     regression = LinearRegression(
-        labelCol="log_price", regParam=RIDGE_PENALTY / count, standardization=False, maxIter=50
+        labelCol="log_price",
+        regParam=RIDGE_PENALTY / count,
+        standardization=False,
+        solver="normal" if len(vectorizer.vocabulary) <= MAX_WORDS_SOLVED_DIRECTLY else "l-bfgs",
+        maxIter=50,
     )
-    return Pipeline(stages=[vectorizer, regression]).fit(examples)
+    return PipelineModel([vectorizer, regression.fit(vectorizer.transform(examples))])
 
 
 def _predict(model: PipelineModel | None, items: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def stream_generated_requests(spark: SparkSession, per_batch: int = 1, seed: int
     """The same requests as an endless stream, ``per_batch`` at each trigger.
 
     The position is kept in the reading query's checkpoint, so a restart goes on with the next
-    ``seq``.
+    ``seq``. ``streaming.producer`` runs it at a steady pace, by default one request in five seconds.
     """
     counter = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=per_batch)
     return _requests(counter.select((F.col("value") + 1).alias("seq")), seed)

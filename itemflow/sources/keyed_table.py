@@ -100,13 +100,17 @@ class KeyedTable(Table):
             reader = reader.option("basePath", self._version_folder(head.version))
             rows = reader.parquet(*self._folders(head))
         else:
-            rows = super().read()
+            rows = self._base_rows()
         if keys is not None:
             rows = rows.join(keys.distinct(), keys.columns, "left_semi")
         if head.has_changes:
             rows = last_per_key(rows, self.key, [*self.order, "commit"])
         return rows.where(f"{DELETED} IS NOT TRUE").select(*self.columns)
 
+    def _base_rows(self) -> DataFrame:
+        """The rows of a table that has no changes."""
+        return super().read()
+
     def _check(self, rows: DataFrame) -> None:
         lacking = [name for name in self.key if name not in rows.columns]
         if lacking:

@@ -5,6 +5,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from itemflow.operators.records import conform
 from itemflow.schemas import ITEM, ITEM_FIELDS, LINE_POSITION, MESSAGE_ORDER, POSITION, record
 from itemflow.sources.namespace import NamedTable, Namespace
 from itemflow.sources.tables import Batch
@@ -23,21 +24,18 @@ class Catalog(NamedTable):
 
     def items(self) -> DataFrame:
         """The current items."""
-        if self._initial is None or self.is_written():
-            return self.read()
-        return self._initial
-
-    def items_named(self, names: DataFrame) -> DataFrame:
-        """The current items whose name is in the one column of ``names``."""
-        if self._initial is not None:
-            self.load(self._initial)
-        return self.find(names.toDF("item_name").distinct())
+        return self.read()
 
     def highest_id(self) -> int:
         """The highest id ever given, even if that item has since been deleted; 0 if none."""
         stored = self.properties().get("highest_id")
         return highest_id(self.items()) if stored is None else stored
 
+    def _base_rows(self) -> DataFrame:
+        if self._initial is None or self.is_written():
+            return super()._base_rows()
+        return conform(self._initial, self.schema)
+
     def _write(self, rows: DataFrame, batch: Batch | None, properties: dict, replace: bool) -> Self:
         if self._initial is not None and not replace:
             self.load(self._initial)

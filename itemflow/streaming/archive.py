@@ -1,6 +1,7 @@
 """Streams that copy the topic: an archive of its expensive messages, and a tap that measures it."""
 
 import logging
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -36,6 +37,7 @@ class Archive:
     def __init__(self, space: Namespace):
         self._space = space
         self.path = space.path("archive")
+        self._files = FileSystem(space.spark, self.path)
 
     def fill(self, messages: DataFrame, schedule: Schedule = UNTIL_DRAINED) -> bool:
         """Append the new sendings of a stream."""
@@ -51,7 +53,7 @@ class Archive:
         return stored.select(*ARCHIVED.names)
 
     def _days(self) -> dict[date, str]:
-        folders = FileSystem(self._space.spark, self.path).matches(f"{self.path}/sent_day=*")
+        folders = self._files.matches(f"{self.path}/sent_day=*")
         return {date.fromisoformat(folder.rpartition("=")[2]): folder for folder in folders}
 
     def _append(self, messages: DataFrame, _: Batch) -> None:
@@ -69,7 +71,16 @@ class Archive:
             archived = self.read({day for (day,) in days}).select("sending")
             repeated = archived.join(sendings, "sending", "left_semi")
             sendings = sendings.join(repeated, "sending", "left_anti").select(*ARCHIVED.names)
-        sendings.hint("rebalance", "sent_day").write.parquet(self.path, "append", "sent_day")
+        self._add_files(sendings)
+
+    def _add_files(self, sendings: DataFrame) -> None:
+        """Appending in place would also commit the finished tasks of an attempt that had crashed."""
+        staged = f"{self.path}_staging/{uuid.uuid4().hex}"
+        sendings.hint("rebalance", "sent_day").write.parquet(staged, partitionBy="sent_day")
+        for file in self._files.matches(f"{staged}/sent_day=*/part-*"):
+            _, day_folder, name = file.rsplit("/", 2)
+            self._files.move(file, f"{self.path}/{day_folder}/{name}")
+        self._files.remove_folder(staged)
 
 
 def tap(messages: DataFrame, target: Table, space: Namespace, schedule: Schedule = UNTIL_DRAINED) -> Table:

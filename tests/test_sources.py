@@ -15,12 +15,13 @@ from itemflow.plans.intake import generate_item_requests
 from itemflow.plans.topic_upkeep import catalog_topic_publish
 from itemflow.schemas import ITEM, ITEM_FIELDS, LONG, record
 from itemflow.sources.databases import RelationalDatabase
-from itemflow.sources.generator import generate_requests, stream_generated_requests
+from itemflow.sources.generator import generate_requests
 from itemflow.sources.inputs import read_input
 from itemflow.sources.lines import read_dropped_files
 from itemflow.sources.tables import Batch
 from itemflow.sources.topic import TopicLog, from_kafka, to_kafka
-from itemflow.streaming.runner import Schedule, run_batches
+from itemflow.streaming.producer import emit_requests
+from itemflow.streaming.runner import Schedule
 from tests.support import assert_same_rows, float32, item, physical_plan
 
 
@@ -116,11 +117,11 @@ def test_the_seed_changes_the_requests(spark):
 
 
 def test_a_restarted_generator_goes_on_with_the_rows_of_the_batch(spark, space):
-    stream, made = stream_generated_requests(spark, per_batch=3, seed=5), space.table("made")
+    made = space.table("made")
     schedule, counts = Schedule(interval=0.5, run_seconds=1.0, follow=True), []
     started = time.monotonic()
     for _ in range(2):
-        assert not run_batches(stream, made.append, space.checkpoint("generator"), schedule)
+        emit_requests(made, space.checkpoint("generator"), schedule, per_batch=3, seed=5)
         counts.append(made.read().count())
     assert 0 < counts[0] < counts[1] <= 3 * (4 + (time.monotonic() - started) / 0.5)
     assert_same_rows(made.read(), generate_requests(spark, counts[1], seed=5).collect())

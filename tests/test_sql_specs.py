@@ -1,10 +1,12 @@
 """Every ready-made query that has a SQL specification gives the rows that DuckDB computes for it."""
 
+import re
+
 import pytest
 
 from itemflow.queries import ready_made_queries
 from itemflow.sql_specs import has_sql_spec, sql_spec
-from tests.support import assert_same_rows, run_sql, side_by_side
+from tests.support import assert_same_rows, physical_plan, run_sql, side_by_side
 
 QUERIES = ready_made_queries()
 
@@ -25,7 +27,7 @@ def runs(request, spark):
         for setting, value in SETTINGS[request.param].items():
             session.conf.set(setting, value)
         result = QUERIES[name](session, data_dir)
-        return result.columns, result.collect()
+        return result, result.collect()
 
     with side_by_side(request, run) as results:
         yield data_dir, results
@@ -34,7 +36,13 @@ def runs(request, spark):
 @pytest.mark.parametrize("name", list(filter(has_sql_spec, QUERIES)))
 def test_query_matches_its_sql(runs, name):
     data_dir, results = runs
-    columns, rows = results[name].result()
+    result, rows = results[name].result()
     expected_columns, expected_rows = run_sql(data_dir, sql_spec(name))
-    assert columns == expected_columns
+    assert result.columns == expected_columns
     assert_same_rows(rows, expected_rows)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+
+
+def test_filters_and_column_choices_reach_the_scan(spark, sample_data):
+    plan = physical_plan(QUERIES["lookup_by_id"](spark, sample_data))
+    assert "EqualTo(kind,get_id)], ReadSchema: struct<seq:bigint,kind:string,path_id:bigint>" in plan

@@ -137,6 +137,7 @@ def test_the_archive_has_a_folder_per_day_and_each_sending_once(space, topic):
     archive = Archive(space)
     archive.fill(send(topic, message(1, 1, 900.0), message(2, 1, 900.0, minute=DAY)))
     forget_last_commit(space.checkpoint("archive"))
+    max(Path(archive.path).glob("*/part-*")).unlink()
     archive.fill(send(topic, message(3, 1, 900.0), message(4, 1, 900.0, minute=1)))
     sent = [(START + timedelta(minutes=minute),) for minute in (0, 1, DAY)]
     assert_same_rows(archive.read().select("sent_at"), sent)

@@ -119,6 +119,12 @@ def test_the_catalog_tracks_its_highest_id_through_any_write(spark, space):
     assert catalog.highest_id() == 9
 
 
+def test_a_partial_write_keeps_the_initial_values(spark, space):
+    catalog = Catalog(space, initial=local_rows(spark, [item(1), item(2)], ITEM))
+    catalog.upsert(spark.sql("SELECT 1L AS item_id, 'Mended.' AS description"))
+    assert_same_rows(catalog.items(), [item(1, description="Mended."), item(2)])
+
+
 def test_names_cannot_smuggle_sql_or_paths(spark, space):
     with pytest.raises(ValueError):
         Namespace(spark, "a; DROP DATABASE b", space.location)
