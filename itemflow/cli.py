@@ -86,7 +86,7 @@ def compact(warehouse: Warehouse, args: Arguments) -> None:
     """Rewrite both stores as their current rows, and list the folders that are no longer read."""
     for store in (warehouse.catalog, warehouse.serving):
         store.compact()
-        for folder in store.superseded_folders():
+        for folder in store.space.superseded_folders():
             print(folder)
 
 

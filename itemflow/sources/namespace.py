@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from itemflow.filesystem import FileSystem
 from itemflow.session import work_folder
 from itemflow.sources.keyed_table import DELETED, KeyedTable
 from itemflow.sources.tables import Batch, Table
@@ -38,6 +39,11 @@ class Namespace:
         """The checkpoint folder of the stream ``name``."""
         return f"{self.location}/checkpoints/{_identifier(name)}"
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of all tables' earlier versions."""
+        paths = FileSystem(self.spark, self.location).matches(f"{self.location}/*")
+        return [folder for path in paths for folder in Table(self.spark, path).superseded_folders()]
+
     def table(self, name: str, schema: StructType | None = None) -> Table:
         """The table ``name``, which comes to exist with its first write."""
         return Table(self.spark, self.path(name), schema)

@@ -117,6 +117,10 @@ class Table:
         """Make ``rows`` the whole table, unless it already has ``batch``."""
         return self._write(rows, batch, properties, replace=True)
 
+    def clear(self, **properties: Any) -> None:
+        """Start a new version without rows."""
+        self._commit(self._staging_folder(), self.read().schema, None, properties, True)
+
     def load(self, rows: DataFrame, **properties: Any) -> Self:
         """Give the table its first rows. A table that has been written before is left alone."""
         return self if self.is_written() else self.replace(rows, **properties)

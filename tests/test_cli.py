@@ -39,7 +39,7 @@ def test_from_requests_to_the_serving_table(spark, run, tmp_path, capsys):
 
     assert run("check", "catalog.items") == CHECK_FAILED
     assert run("repair") == run("compact") == run("check", "serving.items") == 0
-    capsys.readouterr()
+    assert "catalog/items_outbox/version=0000000001" in capsys.readouterr().out
     statement = "SELECT item_name || '!' AS served FROM serving.items WHERE price > :low"
     run("sql", statement, "--parameters", json.dumps({"low": 500}))
     assert capsys.readouterr().out.count("!") == 1

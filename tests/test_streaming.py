@@ -9,20 +9,24 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Row
 
 from itemflow.frames import local_rows
+from itemflow.operators.records import decode_messages
 from itemflow.plans.topic_upkeep import publish_items
-from itemflow.schemas import ITEM, MESSAGE, SAVED_OFFSET
+from itemflow.schemas import ITEM, MESSAGE, SAVED_OFFSET, UPSERT_REQUEST
 from itemflow.sources.lines import stream_dropped_files
 from itemflow.sources.row_writer import JsonLinesTarget
-from itemflow.sources.stores import ServingTable
+from itemflow.sources.stores import Catalog, ServingTable
+from itemflow.sources.tables import Batch
 from itemflow.sources.topic import TopicLog
 from itemflow.streaming import consumer, dropped_files, text_lines
 from itemflow.streaming.archive import Archive
 from itemflow.streaming.counts import count_messages
 from itemflow.streaming.hourly import FinalHours
+from itemflow.streaming.producer import store_and_publish
 from itemflow.streaming.quality import QualityGate
 from itemflow.streaming.runner import Schedule, run_batches, wait
 from tests.support import (
     START,
+    Crash,
     Crashes,
     assert_same_rows,
     forget_last_commit,
@@ -81,6 +85,25 @@ def test_a_failing_batch_fails_the_run(space, topic):
         run_batches(send(topic, message(1, 1, 1.0)), lambda *_: 1 / 0, space.checkpoint("broken"))
 
 
+@pytest.mark.parametrize("stopped_after", ["items_outbox", "items", "topic"])
+def test_catalog_and_topic_agree_when_a_stopped_run_is_overtaken(spark, space, stopped_after):
+    catalog, topic = Catalog(space), TopicLog(spark, space.path("topic"))
+
+    def run(name):
+        requests = local_rows(spark, [(1, name, name, "A lamp.", 600.0, 0.25)], UPSERT_REQUEST)
+        store_and_publish(requests, catalog, topic, Batch(name))
+
+    with Crashes():
+        while not space.table(stopped_after).is_written():
+            with pytest.raises(Crash):
+                run("stopped")
+    run("overtaking")
+    run("stopped")
+    stored = catalog.items().collect()
+    assert sorted(row.item_id for row in stored) == [1, 2]
+    assert_same_rows(decode_messages(topic.read()).select(*ITEM.names), stored)
+
+
 def test_a_live_tail_skips_the_past_also_after_a_restart(spark, space):
     log, serving = TopicLog(spark, space.path("log")), ServingTable(space)
     checkpoint = space.checkpoint("tail")
