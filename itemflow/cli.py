@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from itemflow import schemas
+from itemflow.frames import materialize
 from itemflow.operators.recovery import Recovery
 from itemflow.operators.rules import DAILY_SUITE, load_rules
 from itemflow.operators.service_log import Replay
@@ -19,6 +20,7 @@ from itemflow.plans.stores import Warehouse, run_sql
 from itemflow.queries import ready_made_queries
 from itemflow.session import build_session
 from itemflow.sources import lines
+from itemflow.sources.databases import JDBC_URL_SETTING, CassandraTable, RelationalDatabase
 from itemflow.sources.inputs import file_stream_reader
 from itemflow.sources.namespace import Namespace
 from itemflow.sources.topic import KafkaTopic
@@ -61,6 +63,16 @@ def serve(warehouse: Warehouse, args: Arguments) -> None:
     consumer.serve_expensive_items(messages, table, checkpoint, args.seconds, args.follow)
 
 
+def forward(warehouse: Warehouse, args: Arguments) -> None:
+    """Consume the topic into a Cassandra table, creating it if absent."""
+    table = CassandraTable(warehouse.spark, args.spark_catalog, args.keyspace, args.table)
+    table.create(schemas.ITEM, ["item_id"])
+    space = warehouse.serving.space
+    quarantine, checkpoint = space.table("unforwarded_messages"), space.checkpoint("forwarder")
+    messages = warehouse.topic.stream()
+    consumer.forward_expensive_items(messages, table.upsert, quarantine, checkpoint, _schedule(args))
+
+
 def tail(warehouse: Warehouse, args: Arguments) -> None:
     """Serve only the items that are published from now on."""
     checkpoint = warehouse.serving.space.checkpoint("live_tail")
@@ -113,8 +125,8 @@ def check(warehouse: Warehouse, args: Arguments) -> int:
     suite = [rule for rule in rules if args.suite in (None, rule.suite_name)]
     if not suite:
         raise SystemExit(f"no rules in suite {args.suite!r}")
-    store = warehouse.validations
-    return _report(quality_checks.run_checkpoint(store, args.table, suite, args.run_at))
+    rows = _database(warehouse.spark).scan(args.table) if args.in_database else None
+    return _report(quality_checks.run_checkpoint(warehouse.validations, args.table, suite, args.run_at, rows))
 
 
 def serve_files(warehouse: Warehouse, args: Arguments) -> None:
@@ -137,6 +149,16 @@ def export(warehouse: Warehouse, args: Arguments) -> None:
     print(*serving.export_table(table.space, table.name, args.path).folders())
 
 
+def to_database(warehouse: Warehouse, args: Arguments) -> None:
+    """Append the catalog to a table of the database in spark.itemflow.jdbc.url."""
+    _database(warehouse.spark).append(args.table, warehouse.catalog.items())
+
+
+def from_database(warehouse: Warehouse, args: Arguments) -> None:
+    """Replace the catalog by a table of the database in spark.itemflow.jdbc.url."""
+    warehouse.catalog.replace(materialize(_database(warehouse.spark).scan(args.table)))
+
+
 def sum_lines(warehouse: Warehouse, args: Arguments) -> None:
     """Keep the sum of the integers on a stream of text lines."""
     text_lines.sum_numbers(_lines(warehouse.spark, args), warehouse.catalog.space, _schedule(args))
@@ -163,7 +185,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("itemflow").setLevel(logging.INFO)
 
-    spark = SparkSession.getActiveSession() or build_session(args.master)
+    spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
     if args.command == "query":
         _show(ready_made_queries()[args.name](spark, args.data_dir))
         return 0
@@ -176,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="itemflow", description=__doc__)
     parser.add_argument("--warehouse", help="the folder that holds all tables and checkpoints")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="SETTING=VALUE")
     parser.add_argument("--kafka", metavar="SERVERS", help="use Kafka instead of the stored log")
     parser.add_argument("--topic", default="items", help="the name of the Kafka topic")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -209,10 +232,16 @@ def _parser() -> argparse.ArgumentParser:
     until_drained = {"interval": None, "seconds": None, "follow": False}
     scheduled(command(produce, requests="a folder of Parquet files"), **until_drained)
     scheduled(command(serve), seconds=consumer.RUN_SECONDS, follow=False)
+    forwarding = command(
+        forward, spark_catalog="the connector's catalog", keyspace="a keyspace in it", table="a table in that"
+    )
+    scheduled(forwarding, **until_drained | {"seconds": consumer.RUN_SECONDS})
     scheduled(command(tail), seconds=consumer.RUN_SECONDS)
     scheduled(command(serve_files, pattern="a glob pattern"), **until_drained)
     command(load_files, pattern="a glob pattern")
     command(export, path="where the exports go")
+    for job in (to_database, from_database):
+        command(job, table="the table's name in the database")
     for job in (backfill, publish, repair, compact):
         command(job)
 
@@ -221,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     command(daily, bodies="the load, as Parquet", run_id="a name for the load, such as its date")
 
     checking = command(check, table="such as catalog.items")
+    checking.add_argument("--in-database", action="store_true", help=f"the table is at {JDBC_URL_SETTING}")
     checking.add_argument("--rules", metavar="PARQUET", help="instead of the daily suite")
     checking.add_argument("--suite", help="run only the rules of this suite")
     checking.add_argument("--run-at", type=datetime.fromisoformat, help="the run's time in UTC")
@@ -242,6 +272,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _time_limit(text: str) -> float | None:
     return float(text) or None
 
@@ -254,6 +289,10 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _database(spark: SparkSession) -> RelationalDatabase:
+    return RelationalDatabase(spark, spark.conf.get(JDBC_URL_SETTING))
+
+
 def _lines(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.folder:
         return lines.folder_lines(spark, args.folder)

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from itemflow.filesystem import FileSystem
 from itemflow.session import is_local, work_folder
@@ -26,6 +27,7 @@ class RelationalDatabase:
         connections: int = 8,
     ):
         self.spark = spark
+        self.url = url
         self._options = {
             "url": url,
             "numPartitions": connections,
@@ -73,7 +75,7 @@ class RelationalDatabase:
 
     def _dialect(self):
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        return dialects.get(self._options["url"])
+        return dialects.get(self.url)
 
 
 class CassandraTable:
@@ -87,14 +89,14 @@ class CassandraTable:
         self.keyspace = f"{catalog}.{keyspace}"
         self.sql_name = f"{self.keyspace}.{name}"
 
-    def create(self, columns: str, key: Sequence[str], replicas: int = 1) -> None:
-        """Create the keyspace and the table with these DDL ``columns``, if they are absent."""
+    def create(self, schema: StructType, key: Sequence[str], replicas: int = 1) -> None:
+        """Create the keyspace and the table if they are absent."""
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.keyspace}"
             f" WITH DBPROPERTIES (class = 'SimpleStrategy', replication_factor = '{replicas}')"
         )
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.sql_name} ({columns})"
+            f"CREATE TABLE IF NOT EXISTS {self.sql_name} ({schema.toDDL()})"
             f" USING cassandra PARTITIONED BY ({', '.join(key)})"
         )
 

@@ -80,7 +80,9 @@ class PublishAudit:
             return new
         span = time_literal(first - self._limit), time_literal(last + self._limit)
         near = reader.parquet(*folders[:-1]).where(F.col("at").between(*span))
-        return stack(new, lookup(near, new.select(*_MATCH).distinct(), _MATCH, ["at"], "left_semi"))
+        keys = new.select(*_MATCH).distinct()
+        related = lookup(near.select("*", "_metadata.row_index"), keys, _MATCH, ["row_index"], "left_semi")
+        return stack(new, related.drop("row_index"))
 
     def _limit_micros(self) -> int:
         return self._limit // timedelta(microseconds=1)

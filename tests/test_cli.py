@@ -5,7 +5,10 @@ import json
 import pytest
 
 from itemflow.cli import CHECK_FAILED, main
-from itemflow.schemas import UPSERT_REQUEST
+from itemflow.frames import local_rows
+from itemflow.schemas import ITEM, UPSERT_REQUEST
+from itemflow.session import default_settings
+from itemflow.sources.databases import JDBC_URL_SETTING, RelationalDatabase
 from tests.support import START, assert_same_rows, item, item_json, write_tables
 
 
@@ -59,6 +62,15 @@ def test_an_export_can_be_loaded_as_dropped_files(spark, run, tmp_path, capsys):
     assert prices(spark, "serving.items") == served
 
 
+def test_a_relational_table_is_checked_imported_and_written(spark, run):
+    database = RelationalDatabase.configured(spark)
+    database.append("stock", local_rows(spark, [item(1), item(2, price=5.0)], ITEM))
+    with default_settings(spark, {JDBC_URL_SETTING: database.url}):
+        assert run("check", "stock", "--in-database") == CHECK_FAILED
+        assert run("from-database", "stock") == run("to-database", "stock_copy") == 0
+    assert_same_rows(database.scan("stock_copy"), [item(1), item(2, price=5.0)])
+
+
 def test_summing_a_folder_of_lines(run, tmp_path, capsys):
     (tmp_path / "lines").mkdir()
     (tmp_path / "lines" / "a").write_text("40\n2.9\nx")
