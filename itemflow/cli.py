@@ -178,6 +178,7 @@ def sql(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command != "query" and not args.warehouse:
@@ -266,8 +267,14 @@ def _parser() -> argparse.ArgumentParser:
     querying.add_argument("--parameters", type=json.loads, help="a JSON object of their values")
     querying.add_argument("--no-rows", action="store_true", help="do not fetch the result")
 
-    ready_made = commands.add_parser("query", help="Run a ready-made query on a data folder.")
-    ready_made.add_argument("name", choices=ready_made_queries(), metavar="name")
+    queries = ready_made_queries()
+    ready_made = commands.add_parser(
+        "query",
+        help="Run a ready-made query on a data folder.",
+        epilog="\n".join(f"{name}\n    {query.__doc__}" for name, query in queries.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    ready_made.add_argument("name", choices=queries, metavar="name")
     ready_made.add_argument("data_dir")
     return parser
 

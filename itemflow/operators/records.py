@@ -12,9 +12,7 @@ from itemflow.schemas import ITEM, ITEM_FIELDS, MESSAGE_ID, STRING, pick, record
 _FLAWED = "_flawed_text"
 
 
-def decode_json(
-    rows: DataFrame, source: str, schema: StructType = ITEM, **options: str
-) -> DataFrame:
+def decode_json(rows: DataFrame, source: str, schema: StructType = ITEM, **options: str) -> DataFrame:
     """Add ``is_object`` and the fields of ``schema``, read from the JSON in column ``source``.
 
     Nothing fails. A missing or mistyped field is null, except that a string field takes any other

@@ -26,9 +26,7 @@ def validate_bodies(bodies: DataFrame, source: str = "body_text") -> DataFrame:
     are null unless the body is accepted.
     """
     text = F.col(source)
-    decoded = decode_json(
-        bodies, source, BODY, allowNonNumericNumbers="false", allowSingleQuotes="false"
-    )
+    decoded = decode_json(bodies, source, BODY, allowNonNumericNumbers="false", allowSingleQuotes="false")
     values, faults = {}, {}
     for field in BODY:
         read = _amount_field if field.dataType == DOUBLE else _text_field

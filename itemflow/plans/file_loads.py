@@ -29,9 +29,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return check_constraints(decode_lines(lines), scope=["file_name"], row_id=["line_no"])
 
 
-def screen_lines(
-    lines: DataFrame, space: Namespace, batch: Batch | None = None
-) -> tuple[Table, Table]:
+def screen_lines(lines: DataFrame, space: Namespace, batch: Batch | None = None) -> tuple[Table, Table]:
     """Divide lines into a table of typed records and a quarantine, and return the two."""
     accepted = space.table("accepted_records", FILE_RECORD)
     quarantine = space.table("violating_lines", VIOLATING_LINE)

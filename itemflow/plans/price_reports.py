@@ -118,9 +118,7 @@ def sweep_thresholds(messages: DataFrame, thresholds: Sequence[int] = SWEPT_THRE
     return items.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
 
 
-def measure_drift(
-    messages: DataFrame, catalog: DataFrame, cuts: Sequence[float] = DRIFT_CUTS
-) -> DataFrame:
+def measure_drift(messages: DataFrame, catalog: DataFrame, cuts: Sequence[float] = DRIFT_CUTS) -> DataFrame:
     """For each day, the population stability index of the topic's prices against the catalog's.
 
     Half a price is added to each band, so that an empty band does not make the score infinite.

@@ -35,6 +35,7 @@ MAX_WORDS_SOLVED_DIRECTLY = 1000
 
 
 def has_plausible_price() -> Column:
+    """Whether an item's price is one to learn from."""
     return F.col("price").between(LOWEST_PRICE, HIGHEST_PRICE)
 
 

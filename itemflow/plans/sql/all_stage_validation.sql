@@ -1,3 +1,4 @@
+-- The daily suite at each stage from the requests to the serving table.
 -- uses: decoded_messages
 WITH checked AS (
     SELECT 'requests' AS stage, description, price FROM item_requests WHERE kind IN ('upsert', 'update')

@@ -1,3 +1,4 @@
+-- What became of each entry when the bulk requests were applied to the catalog.
 -- uses: request_bodies
 WITH entries AS (
     FROM request_bodies WHERE kind = 'bulk'

@@ -1,3 +1,4 @@
+-- The net inserts, updates and deletes that the mixed log makes to the catalog.
 -- uses: service_log_replay
 SELECT item_id, if(c.item_id IS NULL, 'insert', 'update') AS change_kind,
     changed.* EXCLUDE (item_id), c.price AS old_price

@@ -1,3 +1,4 @@
+-- The profile of every catalog column.
 -- uses: catalog_cells
 SELECT column_name, count(item_id) AS row_count, count(item_id) - count(cell) AS null_count,
     count(DISTINCT if(number = 0, '0', cell)) AS distinct_count,

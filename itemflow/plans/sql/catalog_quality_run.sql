@@ -1,3 +1,4 @@
+-- The results of the daily checkpoint on the catalog.
 SELECT *,
     100.0::DOUBLE * unexpected_count / nullif(element_count - missing_count, 0) AS unexpected_percent,
     unexpected_count = 0 AS success,

@@ -1,3 +1,4 @@
+-- Each catalog item's total before and after the repair.
 SELECT item_id, stored_total,
     if(status IN ('filled', 'corrected'), TRY_CAST(total AS FLOAT), stored_total) AS tax_with_price,
     status

@@ -1,3 +1,4 @@
+-- The records of the dropped files, stored in the item layout.
 -- uses: decoded_lines
 SELECT file_name, line_no, item_id, item_name, description, price, tax, tax_with_price,
     coalesce(array_to_string([n FOR n IN declared IF n NOT IN present], ','), '') AS absent_fields,

@@ -1,3 +1,4 @@
+-- What each stopped consumer still has to read.
 WITH positions AS (
     SELECT unnest((SELECT list(DISTINCT consumer_name) FROM saved_offsets)) AS consumer_name,
         msg_partition

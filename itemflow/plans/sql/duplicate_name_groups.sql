@@ -1,3 +1,4 @@
+-- The catalog items whose names collide.
 SELECT item_id, item_name,
     translate(trim(item_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
         AS folded_name,

@@ -1,3 +1,4 @@
+-- The serving table rebuilt from the whole topic.
 -- uses: priced_messages
 SELECT item_id, item_name, description, price, tax, tax_with_price
 FROM priced_messages

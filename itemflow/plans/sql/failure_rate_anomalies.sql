@@ -1,3 +1,4 @@
+-- The failure rates in the validation history, with the unusually high ones marked.
 WITH rates AS (
     SELECT DISTINCT run_id, rule_id, asset_name,
         unexpected_count / (element_count - missing_count) AS failure_rate

@@ -1,3 +1,4 @@
+-- The constraint violations of each line of the dropped files.
 -- uses: decoded_lines
 SELECT file_name, line_no, item_id, violations = '' AS accepted, violations
 FROM (

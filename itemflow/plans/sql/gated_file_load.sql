@@ -1,3 +1,4 @@
+-- The ledger after the dropped files were loaded all or nothing.
 -- uses: file_constraint_check
 SELECT file_name, min(landed_at) AS landed_at, count(accepted) AS line_count,
     count(*) FILTER (NOT accepted) AS bad_lines,

@@ -1,3 +1,4 @@
+-- The catalog with the body of every upsert request appended as a new row.
 -- uses: request_bodies
 SELECT * FROM catalog_items
 UNION ALL

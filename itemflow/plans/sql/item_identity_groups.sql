@@ -1,3 +1,4 @@
+-- The groups of ids that share names across the catalog and the serving table.
 WITH RECURSIVE pairs AS (
     SELECT item_id, item_name FROM catalog_items UNION SELECT item_id, item_name FROM serving_items
 ), links AS (

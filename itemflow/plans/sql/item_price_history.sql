@@ -1,3 +1,4 @@
+-- The stored price history of every item on the topic.
 -- uses: priced_messages
 WITH changes AS (
     SELECT *, price IS DISTINCT FROM lag(price) OVER (PARTITION BY item_id ORDER BY place) AS changed

@@ -1,3 +1,4 @@
+-- The daily suite on the files that landed on the last day.
 -- uses: decoded_lines
 WITH last_day AS (
     SELECT max(landed_at)::DATE FROM file_lines

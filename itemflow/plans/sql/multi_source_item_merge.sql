@@ -1,3 +1,4 @@
+-- One row per id from the topic, the dropped files, the text lines and the catalog.
 -- uses: decoded_messages, decoded_lines, colon_stream_items
 SELECT item_id, item_name, description, price, tax, tax_with_price, source_name,
     (count(DISTINCT source_name) OVER (PARTITION BY item_id))::INT AS source_count

@@ -1,3 +1,4 @@
+-- The integer on each text line, or null.
 SELECT line_no,
     CASE WHEN regexp_full_match(bare, '[+-]?([0-9]+\.?|\.)[0-9]*')
         THEN TRY_CAST(regexp_replace(split_part(bare, '.', 1), '^([+-]?)', '\10') AS INT)

@@ -1,3 +1,4 @@
+-- The published price that each lookup by id would have seen.
 -- uses: priced_messages
 SELECT r.seq, r.path_id, m.price, m.sent_at AS published_at
 FROM (FROM item_requests WHERE kind = 'get_id') r

@@ -1,3 +1,4 @@
+-- How unlike the catalog's the prices of each day on the topic are.
 -- uses: decoded_messages
 WITH prices AS (
     SELECT sent_at::DATE AS sent_day, price::DOUBLE AS price FROM decoded_messages

@@ -1,3 +1,4 @@
+-- What other price thresholds would do to the serving table.
 -- uses: priced_messages
 SELECT threshold::INT AS threshold, count(item_id) AS kept_messages,
     count(DISTINCT item_id) AS served_items,

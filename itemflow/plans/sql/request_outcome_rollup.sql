@@ -1,3 +1,4 @@
+-- The traffic and errors of the mixed log by day, kind and status.
 -- uses: service_log_responses
 SELECT (3 - bit_count(grouping(request_day, kind, status)))::INT AS depth, request_day, kind, status,
     count(*) AS requests, coalesce(sum(rows_changed), 0)::BIGINT AS rows_changed,

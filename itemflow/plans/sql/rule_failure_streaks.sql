@@ -1,3 +1,4 @@
+-- The incidents in the validation history.
 SELECT asset_name, rule_id, arg_min(run_id, place) AS first_run_id, min(run_at) AS failed_from,
     count(*) AS failed_runs, max(unexpected_count) AS worst_unexpected,
     last(next_run_at ORDER BY place) AS recovered_at

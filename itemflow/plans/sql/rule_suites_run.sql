@@ -1,3 +1,4 @@
+-- The result of every stored rule on the catalog.
 -- uses: rule_checks
 WITH rules AS (
     SELECT rule_id, suite_name,

@@ -1,3 +1,4 @@
+-- The catalog after the whole mixed log.
 -- uses: replayed_rows, replayed_overwrites
 SELECT item_id, item_name, description, price, tax, tax_with_price
 FROM (FROM replayed_rows UNION ALL BY NAME FROM replayed_overwrites)

@@ -1,3 +1,4 @@
+-- The service's response to every request of the mixed log.
 -- uses: request_bodies, replayed_rows, replayed_overwrites
 WITH addressed AS (
     SELECT seq, kind, r.* FROM item_requests JOIN replayed_rows r ON path_id = item_id

@@ -1,3 +1,4 @@
+-- How each item of the serving table compares with the catalog; the repairs are stored.
 SELECT item_id, status, catalog_price, served_price, if(status = 'differs', unequal, NULL) AS differing
 FROM (
     SELECT item_id, c.price AS catalog_price, s.price AS served_price,

@@ -1,2 +1,3 @@
+-- The serving table exported as JSON files and read back.
 -- The export loses and changes nothing.
 SELECT * FROM serving_items

@@ -1,3 +1,4 @@
+-- The items that the consumer keeps serving at an old price.
 -- uses: priced_messages
 SELECT item_id, served_price, arg_max(price, place) AS current_price,
     count(*) AS missed_messages, arg_min(sent_at, place) AS stale_since

@@ -1,3 +1,4 @@
+-- The columns of both stores after two starts, of which the second must change nothing.
 SELECT store_name,
     unnest(['item_id', 'item_name', 'description', 'price', 'tax', 'tax_with_price']) AS column_name,
     unnest([1, 2, 3, 4, 5, 6]) AS column_no,

@@ -1,3 +1,4 @@
+-- The serving table checked against stored metrics of the catalog's expensive items.
 WITH limits AS (
     SELECT unnest(['row_count', 'min_price', 'max_price']) AS check_name,
         unnest([count(*)::DOUBLE, min(price)::DOUBLE, max(price)::DOUBLE]) AS expected

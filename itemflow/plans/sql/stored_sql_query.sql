@@ -1,3 +1,4 @@
+-- Items, names, served items and prices per price band, by a statement with parameters.
 SELECT (floor(price::DOUBLE / 1000) * 1000)::BIGINT AS price_band,
     count(*) AS item_count,
     count(DISTINCT item_name) AS name_count,

@@ -1,3 +1,4 @@
+-- The messages that are no complete stored item, and why.
 -- uses: decoded_messages
 SELECT msg_partition, msg_offset, msg_key, sent_at,
     CASE

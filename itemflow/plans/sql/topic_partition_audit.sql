@@ -1,3 +1,4 @@
+-- The state of each partition of the topic.
 WITH once AS (
     SELECT msg_partition, msg_offset, msg_key, sent_at, count(*) AS deliveries
     FROM topic_messages

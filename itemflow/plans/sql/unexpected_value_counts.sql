@@ -1,3 +1,4 @@
+-- The twenty most frequent catalog values that break each stored range rule.
 -- uses: rule_checks
 SELECT rule_id,
     (row_number() OVER (PARTITION BY rule_id ORDER BY count(*) DESC, number))::INT AS value_rank,

@@ -1,3 +1,4 @@
+-- The catalog after the update requests.
 -- uses: request_bodies
 WITH last_writes AS (
     FROM request_bodies

@@ -1,3 +1,4 @@
+-- The catalog after the upsert requests.
 -- uses: upsert_outcomes
 WITH items AS (
     FROM catalog_items

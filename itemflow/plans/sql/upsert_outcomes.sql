@@ -1,3 +1,4 @@
+-- What became of each upsert request, with the row as stored at that moment.
 -- uses: request_bodies
 WITH upserts AS (
     FROM request_bodies WHERE kind = 'upsert'

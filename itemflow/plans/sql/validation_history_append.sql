@@ -1,3 +1,4 @@
+-- The history after today's run on the catalog was stored, and stored again by a rerun.
 -- uses: rule_suites_run
 SELECT run_id, rule_id, strftime(run_at, '%Y%m%d-%H%M%S') AS run_name, suite_name, asset_name, run_at,
     element_count, missing_count, unexpected_count, success

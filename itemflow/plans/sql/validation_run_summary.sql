@@ -1,3 +1,4 @@
+-- The rebuilt overview of the stored runs.
 SELECT *, 100.0::DOUBLE * passed / rules AS success_percent, passed = rules AS success,
     row_number() OVER (PARTITION BY asset_name, suite_name ORDER BY run_at DESC, run_id DESC) = 1
         AS is_latest

@@ -23,9 +23,7 @@ DEFAULT_SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with suitable defaults. The jobs give the same results on any other session."""
     builder = SparkSession.builder.appName("itemflow")
     if master:

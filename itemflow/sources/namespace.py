@@ -83,7 +83,8 @@ class NamedTable(KeyedTable):
             f"CREATE TABLE IF NOT EXISTS {self._writes} ({self.schema.toDDL()}) USING parquet"
             f" OPTIONS (recursiveFileLookup true) LOCATION {self._current_location()}"
         )
-        self._expose()
+        self._point_at_current_version()
+        self._define_view(merging=self.head().has_changes)
 
     def companion(self, suffix: str, schema: StructType | None = None) -> Table:
         """A table beside this one, such as its quarantine."""
@@ -96,14 +97,12 @@ class NamedTable(KeyedTable):
             # The view has to merge before a second row for some key can become visible.
             self._define_view(merging=True)
         super()._commit(staged, schema, batch, properties, replace)
+        self._point_at_current_version()
         if replace:
-            self._expose()
-        else:
-            self.spark.catalog.refreshTable(self._writes)
+            self._define_view(merging=False)
 
-    def _expose(self) -> None:
+    def _point_at_current_version(self) -> None:
         self.spark.sql(f"ALTER TABLE {self._writes} SET LOCATION {self._current_location()}")
-        self._define_view(merging=self.head().has_changes)
 
     def _define_view(self, merging: bool) -> None:
         newest = ", ".join([*(f"`{name}` DESC" for name in self.order), "_metadata.file_path DESC"])

@@ -23,9 +23,7 @@ STATE_ON_DISK = {
 }
 
 
-def count_messages(
-    messages: DataFrame, space: Namespace, schedule: Schedule = UNTIL_DRAINED
-) -> KeyedTable:
+def count_messages(messages: DataFrame, space: Namespace, schedule: Schedule = UNTIL_DRAINED) -> KeyedTable:
     """Keep the number of deliveries of each item in a keyed table.
 
     A batch writes only the counts that it changed. They are totals, so writing them twice is

@@ -41,9 +41,7 @@ def run_batches(
     return wait(start(batch_writer(stream, handle, output_mode), checkpoint, schedule), schedule)
 
 
-def batch_writer(
-    stream: DataFrame, handle: BatchHandler, output_mode: str = "append"
-) -> DataStreamWriter:
+def batch_writer(stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> DataStreamWriter:
     """A writer that calls ``handle`` with each batch; after a failure, again with an equal ``Batch``.
 
     The batch is named after the id in the checkpoint. A stream with a new checkpoint counts from 0

@@ -1,3 +1,4 @@
+-- The item on each line of the colon-separated stream.
 SELECT line_no, parts IS NULL AS is_short,
     if(regexp_full_match(parts[1], ' *[+-]?[0-9]+ *'), TRY_CAST(parts[1] AS BIGINT), NULL) AS item_id,
     parts[2] AS item_name,

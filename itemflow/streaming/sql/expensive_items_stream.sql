@@ -1,3 +1,4 @@
+-- The serving table after as many timed runs of the consumer as the topic takes.
 -- uses: expensive_items
 SELECT * FROM expensive_items
 UNION ALL

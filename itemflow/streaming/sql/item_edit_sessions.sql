@@ -1,3 +1,4 @@
+-- The sessions of all upserts and updates.
 WITH edits AS (
     SELECT *, row_number() OVER in_order AS place,
         received_at > lag(received_at) OVER in_order + INTERVAL 30 MINUTE AS after_pause

@@ -1,3 +1,4 @@
+-- The serving table after the names and prices of all dropped files were written to it.
 -- uses: decoded_lines
 WITH last_lines AS (
     FROM decoded_lines

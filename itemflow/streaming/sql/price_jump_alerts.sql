@@ -1,3 +1,4 @@
+-- The messages that at least double or halve their item's price.
 -- uses: priced_messages
 SELECT msg_partition, msg_offset, item_id, sent_at,
     lag(price) OVER (PARTITION BY item_id ORDER BY place) AS previous_price, price,

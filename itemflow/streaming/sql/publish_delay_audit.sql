@@ -1,3 +1,4 @@
+-- Whether and how soon each upsert request was followed by its message.
 -- uses: decoded_messages
 SELECT seq, count(sent_at) > 0 AS published,
     date_diff('microsecond', received_at, min(sent_at)) AS delay_micros

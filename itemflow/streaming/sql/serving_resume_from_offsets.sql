@@ -1,3 +1,4 @@
+-- The serving table after the stopped consumer has caught up, and which rows that rewrote.
 -- uses: priced_messages
 WITH caught_up AS (
     SELECT item_id, item_name, description, price, tax, tax_with_price

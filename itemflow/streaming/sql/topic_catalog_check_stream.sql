@@ -1,3 +1,4 @@
+-- How each message with an id compares with the catalog.
 -- uses: decoded_messages
 SELECT msg_partition, msg_offset, item_id, m.price, c.price AS catalog_price,
     CASE

@@ -1,3 +1,4 @@
+-- The figures of every hour in which messages were sent.
 -- uses: decoded_messages
 SELECT date_trunc('hour', sent_at) AS hour_start, count(*) AS messages,
     count(*) FILTER (price > 500) AS over_500,

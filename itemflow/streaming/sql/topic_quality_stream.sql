@@ -1,3 +1,4 @@
+-- The daily suite's results on the topic, per day of sending.
 -- uses: decoded_messages
 WITH dated AS (SELECT *, sent_at::DATE AS sent_day FROM decoded_messages)
 SELECT *,

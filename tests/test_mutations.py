@@ -52,9 +52,7 @@ def test_mixed_log(spark, seed):
     assert {row.seq for row in rejected} == {row[0] for row in responses if row[2] == "rejected"}
 
 
-@pytest.mark.parametrize(
-    ("kind", "mutation"), [("upsert", Upsert), ("update", Update), ("delete", Delete)]
-)
+@pytest.mark.parametrize(("kind", "mutation"), [("upsert", Upsert), ("update", Update), ("delete", Delete)])
 def test_log_of_one_kind(spark, kind, mutation):
     catalog, requests = odd_log(4, kind)
     service = SequentialService(catalog)
