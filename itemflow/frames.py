@@ -18,12 +18,13 @@ _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _scope: ContextVar[list[str] | None] = ContextVar("materialized_folders", default=None)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, read_by: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into the shared work folder, and return them read back.
 
     This cuts the lineage in a way that survives the loss of executors, and gives later joins the
     true size of the result to plan with. The new folder lasts until the enclosing ``scratch_scope``
-    ends, or else the application.
+    ends, or else the application. Another session may be named to read the rows back, since that of a
+    stateful stream's batch has adaptive execution turned off.
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "intermediate")
@@ -33,7 +34,7 @@ def materialize(rows: DataFrame) -> DataFrame:
         FileSystem(spark, folder).remove_on_exit(folder)
     else:
         made_in_scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return (read_by or spark).read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
