@@ -6,30 +6,21 @@ logarithmic even for one long chain (Boegeholz, Brand and Todor, "In-database co
 analysis", ICDE 2020).
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.frames import materialize
 from itemflow.operators.keyed import lookup
-from itemflow.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
-# Once the graph has shrunk to this many edges, one task finishes it faster than more steps would.
-FINISHING_EDGES = 200_000
 
-
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` that an edge ties to another, some node of its ``component``.
 
     ``edges`` has the BIGINT columns ``one`` and ``other``.
     """
     edges = _simplified(edges)
     steps: list[DataFrame] = []
-    while edges.count() > finishing_edges:
+    while not edges.isEmpty():
         parents = materialize(_choose_parents(edges, seed=len(steps)))
         steps.append(parents)
         for end, opposite in (("one", "other"), ("other", "one")):
@@ -37,7 +28,7 @@ def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGE
             edges = merged.select(F.col("parent").alias(end), opposite).distinct()
         edges = _simplified(edges)
 
-    labels = materialize(edges.coalesce(1).mapInArrow(_finish, "node BIGINT, component BIGINT"))
+    labels = edges.toDF("node", "component")
     for parents in reversed(steps):
         labelled = lookup(parents, labels.withColumnRenamed("node", "parent"), ["parent"], ["node"])
         component = F.coalesce("component", "parent").alias("component")
@@ -60,21 +51,3 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
         F.least(one, other).alias("rank"),
     )
     return offers.groupBy("node").agg(F.min_by("candidate", "rank").alias("parent"))
-
-
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over the remaining edges."""
-    parent: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for one, other in zip(batch["one"].to_pylist(), batch["other"].to_pylist(), strict=True):
-            parent[root(one)] = root(other)
-    nodes = list(parent)
-    columns = {"node": nodes, "component": [root(node) for node in nodes]}
-    yield pa.record_batch({name: pa.array(ids, pa.int64()) for name, ids in columns.items()})

@@ -4,8 +4,8 @@ import logging
 import math
 import uuid
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +25,15 @@ LOWEST_PRICE, HIGHEST_PRICE = 1.0, 10_000.0
 TIER = record(tier=INT, lowest=DOUBLE, highest=DOUBLE, tier_center=DOUBLE)
 MAX_TIERS = 1000
 
-# A word gets a weight if this many training items have it. The penalty pulls each weight towards
-# zero as one more item at the average price would.
-MIN_ITEMS_PER_WORD = 4
+# Words are hashed to this many weights, so none is dropped and no vocabulary has to be gathered.
+WEIGHTS = 2**18
+
+# The penalty pulls each weight towards zero as one more item at the average price would.
 RIDGE_PENALTY = 1.0
 
-# The normal equations take one pass over the items, but their cost grows with the cube of the words.
-MAX_WORDS_SOLVED_DIRECTLY = 1000
+# Training ends when the loss changes by less than this share, and fails if it has not by then.
+TOLERANCE = 1e-4
+MAX_ITERATIONS = 1000
 
 
 def has_plausible_price() -> Column:
@@ -114,25 +116,27 @@ def price_from_name_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _terms() -> Column:
-    """An item's different words, and an empty one so that the vocabulary is never empty."""
-    text = F.concat_ws(" ", "item_name", "description")
-    return F.array_union(words(text), F.array(F.lit(""))).alias("terms")
+    """An item's different words."""
+    return F.array_distinct(words(F.concat_ws(" ", "item_name", "description"))).alias("terms")
 
 
 def _fit(examples: DataFrame) -> PipelineModel | None:
     count = examples.count()
     if count == 0:
         return None
-    common = min(MIN_ITEMS_PER_WORD, count)
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", minDF=common).fit(examples)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=WEIGHTS)
     regression = LinearRegression(
         labelCol="log_price",
         regParam=RIDGE_PENALTY / count,
         standardization=False,
-        solver="normal" if len(vectorizer.vocabulary) <= MAX_WORDS_SOLVED_DIRECTLY else "l-bfgs",
-        maxIter=50,
+        solver="l-bfgs",
+        tol=TOLERANCE,
+        maxIter=MAX_ITERATIONS,
     )
-    return PipelineModel([vectorizer, regression.fit(vectorizer.transform(examples))])
+    model = Pipeline(stages=[hashing, regression]).fit(examples)
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the price model has not converged in {MAX_ITERATIONS} iterations")
+    return model
 
 
 def _predict(model: PipelineModel | None, items: DataFrame) -> DataFrame:

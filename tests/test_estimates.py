@@ -158,3 +158,8 @@ def test_the_price_model_ignores_held_out_prices_and_copes_with_few_rows(spark,
     assert pricing.PriceModel(space).train(items) == pytest.approx(math.log(9000 / price))
     predictions = [row.predicted_price for row in pricing.PriceModel(space).predict(items).collect()]
     assert predictions == pytest.approx([price] * (len(training) + 1))
+
+
+def test_the_price_model_learns_a_large_vocabulary(spark, space):
+    rows = [item(n, f"word{n % 3001}", 10.0 if n % 3001 % 2 else 1000.0, None) for n in range(30_000)]
+    assert pricing.PriceModel(space).train(local_rows(spark, rows, ITEM)) < 0.2 * math.log(10)
