@@ -3,6 +3,8 @@
 import argparse
 import json
 import logging
+import os
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -10,21 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from itemflow import schemas
-from itemflow.frames import materialize
+from itemflow.operators.records import decode_lines, decode_messages
 from itemflow.operators.recovery import Recovery
-from itemflow.operators.rules import DAILY_SUITE, load_rules
+from itemflow.operators.rules import DAILY_SUITE, load_rules, with_tolerances
 from itemflow.operators.service_log import Replay
 from itemflow.plans import catalog_requests, daily_run, quality_checks, serving, topic_upkeep
+from itemflow.plans.catalog_loads import load_records, refused_records
 from itemflow.plans.file_loads import FileLoader
+from itemflow.plans.redrive import Redrive
+from itemflow.plans.relational import sync_items
 from itemflow.plans.stores import Warehouse, run_sql
 from itemflow.queries import ready_made_queries
 from itemflow.session import build_session
 from itemflow.sources import lines
 from itemflow.sources.databases import JDBC_URL_SETTING, CassandraTable, RelationalDatabase
-from itemflow.sources.inputs import file_stream_reader
+from itemflow.sources.exports import JsonExport
+from itemflow.sources.keyed_table import KeyedStore
 from itemflow.sources.namespace import Namespace
+from itemflow.sources.tables import file_stream_reader
 from itemflow.sources.topic import KafkaTopic
-from itemflow.streaming import consumer, dropped_files, producer, text_lines
+from itemflow.streaming import change_feed, consumer, dropped_files, live_tail, producer, text_lines
 from itemflow.streaming.runner import Schedule
 
 SHOWN_ROWS = 50
@@ -69,14 +76,14 @@ def forward(warehouse: Warehouse, args: Arguments) -> None:
     table.create(schemas.ITEM, ["item_id"])
     space = warehouse.serving.space
     quarantine, checkpoint = space.table("unforwarded_messages"), space.checkpoint("forwarder")
-    messages = warehouse.topic.stream()
+    messages = warehouse.topic.stream(ordered=True)
     consumer.forward_expensive_items(messages, table.upsert, quarantine, checkpoint, _schedule(args))
 
 
 def tail(warehouse: Warehouse, args: Arguments) -> None:
     """Serve only the items that are published from now on."""
     checkpoint = warehouse.serving.space.checkpoint("live_tail")
-    consumer.live_tail(warehouse.topic, warehouse.serving, checkpoint, args.seconds)
+    live_tail.live_tail(warehouse.topic, warehouse.serving, checkpoint, args.seconds)
 
 
 def backfill(warehouse: Warehouse, args: Arguments) -> None:
@@ -106,7 +113,7 @@ def apply_log(warehouse: Warehouse, args: Arguments) -> None:
     """Apply the new requests of the service's log to the catalog."""
     requests = _read(warehouse.spark, args.requests, schemas.REQUEST)
     if args.recover:
-        catalog_requests.apply_log(warehouse.catalog, requests, Recovery)
+        catalog_requests.apply_log(warehouse.catalog, requests, Recovery, {"rejected": Recovery.rejected})
     else:
         reports = {"rejected": Replay.rejected, "responses": Replay.responses}
         catalog_requests.apply_log(warehouse.catalog, requests, Replay, reports)
@@ -125,7 +132,9 @@ def check(warehouse: Warehouse, args: Arguments) -> int:
     suite = [rule for rule in rules if args.suite in (None, rule.suite_name)]
     if not suite:
         raise SystemExit(f"no rules in suite {args.suite!r}")
-    rows = _database(warehouse.spark).scan(args.table) if args.in_database else None
+    if args.tolerances:
+        suite = with_tolerances(suite, _read(warehouse.spark, args.tolerances, schemas.RULE_TOLERANCE))
+    rows = _database(warehouse.spark, args).scan(args.table) if args.in_database else None
     return _report(quality_checks.run_checkpoint(warehouse.validations, args.table, suite, args.run_at, rows))
 
 
@@ -143,20 +152,54 @@ def load_files(warehouse: Warehouse, args: Arguments) -> None:
     _show(loader.ledger.read().groupBy("status").count())
 
 
+def load_items(warehouse: Warehouse, args: Arguments) -> None:
+    """Load the valid records of JSON files into the catalog, and quarantine the others."""
+    records = decode_lines(lines.read_dropped_files(warehouse.spark, args.pattern))
+    load_records(warehouse.catalog, records, args.load_name)
+    _show(refused_records(warehouse.catalog).read().groupBy("load_name", "status").count())
+
+
+def follow_log(warehouse: Warehouse, args: Arguments) -> None:
+    """Apply the service's requests that arrive in a folder, and publish every change, deletes too."""
+    requests = file_stream_reader(warehouse.spark, ordered=True).schema(schemas.REQUEST).parquet(args.requests)
+    checkpoint = warehouse.catalog.space.checkpoint("change_producer")
+    change_feed.publish_changes(requests, warehouse.catalog, warehouse.topic, checkpoint, _schedule(args))
+
+
+def serve_changes(warehouse: Warehouse, args: Arguments) -> None:
+    """Like serve, but also remove the items that are deleted or no longer expensive."""
+    checkpoint = warehouse.serving.space.checkpoint("change_consumer")
+    change_feed.serve_changes(warehouse.topic.stream(), warehouse.serving, checkpoint, _schedule(args))
+
+
+def redrive(warehouse: Warehouse, args: Arguments) -> None:
+    """Publish the whole items in the topic's dead letters to a retry topic."""
+    job = Redrive(warehouse.catalog.space)
+    checked = topic_upkeep.with_dead_letter_reason(decode_messages(warehouse.topic.read()))
+    job.run(checked.where("reason IS NOT NULL"))
+    _show(job.ledger.read().groupBy("repair").count())
+
+
 def export(warehouse: Warehouse, args: Arguments) -> None:
-    """Export the serving table as JSON files, and print the folder that holds them."""
-    table = warehouse.serving
-    print(*serving.export_table(table.space, table.name, args.path).folders())
+    """Export the serving table as JSON files, replacing the folder's earlier export."""
+    print(JsonExport(warehouse.spark, args.path).replace(_keyed_store(warehouse, args).read()).path)
+
+
+def reload(warehouse: Warehouse, args: Arguments) -> None:
+    """Write the names and prices in an export's files to the serving table."""
+    source, space = JsonExport(warehouse.spark, args.path), warehouse.serving.space
+    dropped_files.reload_export(source, _keyed_store(warehouse, args), space)
 
 
 def to_database(warehouse: Warehouse, args: Arguments) -> None:
-    """Append the catalog to a table of the database in spark.itemflow.jdbc.url."""
-    _database(warehouse.spark).append(args.table, warehouse.catalog.items())
+    """Make a table of a relational database equal to the catalog."""
+    sync_items(_database(warehouse.spark, args), args.table, warehouse.catalog.items())
 
 
 def from_database(warehouse: Warehouse, args: Arguments) -> None:
-    """Replace the catalog by a table of the database in spark.itemflow.jdbc.url."""
-    warehouse.catalog.replace(materialize(_database(warehouse.spark).scan(args.table)))
+    """Replace the catalog by the valid rows of a table in a relational database."""
+    rows = _database(warehouse.spark, args).scan(args.table)
+    load_records(warehouse.catalog, rows, f"{args.table} {uuid.uuid4()}", replace=True)
 
 
 def sum_lines(warehouse: Warehouse, args: Arguments) -> None:
@@ -221,6 +264,12 @@ def _parser() -> argparse.ArgumentParser:
         for name, default in defaults.items():
             added.add_argument(f"--{name}", default=default, **options[name])
 
+    def connected(added: argparse.ArgumentParser) -> None:
+        added.add_argument("--url", help=f"the database's JDBC address; by default {JDBC_URL_SETTING}")
+        added.add_argument("--user")
+        added.add_argument("--password-variable", help="the environment variable that holds the password")
+        added.add_argument("--driver", help="the JDBC class, if the address does not imply it")
+
     loading = command(bootstrap)
     loading.add_argument("--catalog-rows", metavar="PARQUET")
     loading.add_argument("--serving-rows", metavar="PARQUET")
@@ -240,10 +289,16 @@ def _parser() -> argparse.ArgumentParser:
     scheduled(command(tail), seconds=consumer.RUN_SECONDS)
     scheduled(command(serve_files, pattern="a glob pattern"), **until_drained)
     command(load_files, pattern="a glob pattern")
-    command(export, path="where the exports go")
+    command(load_items, pattern="a glob pattern", load_name="a name for the load; a repeat does nothing")
+    scheduled(command(follow_log, requests="a folder of Parquet files"), **until_drained)
+    scheduled(command(serve_changes), **until_drained)
+    for job in (export, reload):
+        command(job, path="the export's folder").add_argument(
+            "--cassandra", nargs=3, metavar=("CATALOG", "KEYSPACE", "TABLE"), help="instead of the serving table"
+        )
     for job in (to_database, from_database):
-        command(job, table="the table's name in the database")
-    for job in (backfill, publish, repair, compact):
+        connected(command(job, table="the table's name in the database"))
+    for job in (backfill, publish, repair, compact, redrive):
         command(job)
 
     applying = command(apply_log, requests="the log, as Parquet")
@@ -251,7 +306,9 @@ def _parser() -> argparse.ArgumentParser:
     command(daily, bodies="the load, as Parquet", run_id="a name for the load, such as its date")
 
     checking = command(check, table="such as catalog.items")
-    checking.add_argument("--in-database", action="store_true", help=f"the table is at {JDBC_URL_SETTING}")
+    checking.add_argument("--in-database", action="store_true", help="the table is in a relational database")
+    connected(checking)
+    checking.add_argument("--tolerances", metavar="PARQUET", help="the share of rows that may break each rule")
     checking.add_argument("--rules", metavar="PARQUET", help="instead of the daily suite")
     checking.add_argument("--suite", help="run only the rules of this suite")
     checking.add_argument("--run-at", type=datetime.fromisoformat, help="the run's time in UTC")
@@ -296,8 +353,15 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _database(spark: SparkSession) -> RelationalDatabase:
-    return RelationalDatabase(spark, spark.conf.get(JDBC_URL_SETTING))
+def _database(spark: SparkSession, args: Arguments) -> RelationalDatabase:
+    password = args.password_variable and os.environ[args.password_variable]
+    options = {"user": args.user, "password": password, "driver": args.driver}
+    given = {name: value for name, value in options.items() if value is not None}
+    return RelationalDatabase(spark, args.url or spark.conf.get(JDBC_URL_SETTING), given)
+
+
+def _keyed_store(warehouse: Warehouse, args: Arguments) -> KeyedStore:
+    return CassandraTable(warehouse.spark, *args.cassandra) if args.cassandra else warehouse.serving
 
 
 def _lines(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -312,5 +376,5 @@ def _show(rows: DataFrame) -> None:
 
 
 def _report(validation: quality_checks.Validation) -> int:
-    _show(validation.results.select("rule_id", "rule_name", *quality_checks.VERDICT))
-    return 0 if validation.success else CHECK_FAILED
+    _show(validation.results.select("rule_id", "rule_name", *quality_checks.VERDICT, "passed"))
+    return 0 if all(validation.suites_passed.values()) else CHECK_FAILED

@@ -17,6 +17,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self.exists(path) and self._hadoop.getFileStatus(self._path(path)).isDirectory()
+
     def size(self, folder: str) -> int:
         """Bytes stored under ``folder``."""
         return self._hadoop.getContentSummary(self._path(folder)).getLength()

@@ -15,6 +15,9 @@ from itemflow.session import default_settings, work_folder
 
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+# Adaptive execution merges the output of a shuffle up to this size into one task anyway.
+TINY_BYTES = 2**20
+
 _scope: ContextVar[list[str] | None] = ContextVar("materialized_folders", default=None)
 
 
@@ -34,7 +37,35 @@ def materialize(rows: DataFrame, read_by: SparkSession | None = None) -> DataFra
         FileSystem(spark, folder).remove_on_exit(folder)
     else:
         made_in_scope.append(folder)
-    return (read_by or spark).read.schema(rows.schema).parquet(folder)
+    return in_one_task_if_tiny((read_by or spark).read.schema(rows.schema).parquet(folder))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``rows``; for stored rows, that of their files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within the session's broadcast threshold."""
+    return estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
+
+
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether ``rows`` are so few that a shuffle would cost more than all other work on them."""
+    return estimated_bytes(rows) <= min(TINY_BYTES, _broadcast_threshold(rows.sparkSession))
+
+
+def in_one_task_if_tiny(rows: DataFrame) -> DataFrame:
+    """Let Spark plan no shuffles for tiny ``rows``, such as most batches of a live stream."""
+    return rows.coalesce(1) if is_tiny(rows) else rows
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """A column name like ``name`` that ``rows`` does not use."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 @contextmanager
@@ -84,3 +115,7 @@ def collect_small(rows: DataFrame, at_most: int, what: str) -> list[Row]:
 def keep_local(rows: DataFrame, at_most: int) -> DataFrame:
     """Compute a result of known small size once, so that each further use is free."""
     return local_rows(rows.sparkSession, collect_small(rows, at_most, "rows"), rows.schema)
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

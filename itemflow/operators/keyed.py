@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from itemflow.frames import fits_broadcast, is_tiny
 from itemflow.operators.skew import hot_keys, part_count
 
 
@@ -39,16 +40,16 @@ def lookup(
 
     The plan depends on which side is within the session's broadcast threshold:
 
-    * The table: it is broadcast.
+    * The table: it is broadcast, unless both sides are tiny and need no exchange at all.
     * Only the probes, as in a stream: their keys are broadcast to pick the few rows that are needed,
       so the table is scanned but not shuffled.
     * Neither: hot keys are salted. Their probes are spread by ``row_id``, and their one table row is
       copied to each part. Adaptive execution alone would not do, as it splits no join whose input is
       an aggregate. The hot keys are sought in ``keys_like`` if given, and otherwise in ``probes``.
     """
-    if _fits_broadcast(table):
-        return probes.join(F.broadcast(table), list(key), how)
-    if _fits_broadcast(probes):
+    if fits_broadcast(table):
+        return _join_if_tiny(probes, table, key, how) or probes.join(F.broadcast(table), list(key), how)
+    if fits_broadcast(probes):
         needed = table.join(F.broadcast(probes.select(*key).distinct()), list(key), "left_semi")
         return probes.join(needed, list(key), how)
     salts = part_count(probes.sparkSession)
@@ -60,11 +61,18 @@ def lookup(
     return probes.withColumn("_salt", own_salt).join(copies, [*key, "_salt"], how).drop("_salt")
 
 
+def join_unique(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join on a key that is frequent on neither side. Tiny sides need no exchange."""
+    return _join_if_tiny(rows, table, key, how) or rows.join(table, list(key), how)
+
+
+def _join_if_tiny(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame | None:
+    # A semi join would be pushed below the coalesce, and need exchanges after all.
+    if how != "left_semi" and is_tiny(table) and is_tiny(rows):
+        return rows.coalesce(1).join(table.coalesce(1).hint("shuffle_hash"), list(key), how)
+    return None
+
+
 def _top_row(rows: DataFrame, key: Sequence[str | Column], order: list[Column]) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from itemflow.frames import materialize, stack
+from itemflow.frames import is_tiny, materialize, stack
 from itemflow.operators.skew import hot_keys, slice_by
 
 _BEFORE, _AFTER = -1, 1
@@ -114,7 +114,9 @@ def number_rows(
     The first column of ``order`` must be numeric. Only one count per slice is collected. ``rows``
     is read several times, so materialize it if it is costly.
     """
-    if slice_no is None:
+    if slice_no is None and is_tiny(rows):
+        rows, slice_no = rows.coalesce(1), F.spark_partition_id()
+    elif slice_no is None:
         slice_no = slice_by(rows, order[0])
     sliced = rows.withColumn("_slice", slice_no)
     sizes = dict(sliced.groupBy("_slice").count().collect())

@@ -1,10 +1,11 @@
 """Applying a service log whose deletes may name ids that were given earlier in the same log.
 
 Such a delete frees a name, the name's next claim takes a new id, that moves all later ids, and so
-changes what the later deletes hit. This chain cannot be stated as a join, so it is solved by
-iteration. The claims and deletes concerned are cut into slices of bounded size along the log. All
-slices are replayed in parallel, each from the state that the previous pass found at its start.
-Every pass settles at least one more slice, and a pass that changes nothing settles them all.
+changes what the later deletes hit. A name that is claimed once is simply inserted. The chain runs
+only through the names that are claimed again, and as no join can state it, it is solved by iteration.
+Their claims and the deletes are cut into slices of bounded size along the log. All slices are
+replayed in parallel, each from the state that the previous pass found at its start. Every pass
+settles at least one more slice, and a pass that changes nothing settles them all.
 """
 
 import math
@@ -18,18 +19,19 @@ from pyspark.sql import functions as F
 
 from itemflow.frames import materialize, stack
 from itemflow.operators import writes
-from itemflow.operators.keyed import first_per_key, lookup
-from itemflow.operators.ordered import number_rows
-from itemflow.operators.service_log import ServiceLog
-from itemflow.operators.skew import slice_by
+from itemflow.operators.keyed import first_per_key, join_unique, lookup
+from itemflow.operators.ordered import as_of_join, number_rows
+from itemflow.operators.service_log import NEVER, ServiceLog
 from itemflow.operators.writes import WRITE_ORDER, of_kind
 from itemflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 EVENTS_PER_SLICE = 250_000
+LEAST_SLICES = 3
 
-_BIRTH = ["slice", *WRITE_ORDER, "item_name"]
+# ``uncontested`` counts the names before an event that are claimed only once, and so took an id.
+_BIRTH = ["slice", *WRITE_ORDER, "item_name", "uncontested"]
 
 
 class Recovery:
@@ -43,34 +45,78 @@ class Recovery:
         events_per_slice: int = EVENTS_PER_SLICE,
     ):
         self._log = ServiceLog(items, requests)
-        self._deletes = (
-            of_kind(requests, "delete")
-            .where(F.col("path_id") > highest_id)
-            .select("seq", F.col("path_id").alias("item_id"))
-        )
+        deletes = of_kind(requests, "delete").selectExpr("seq", "path_id AS item_id")
+        deletes = deletes.where(F.col("item_id") > highest_id)
         claims = self._log.open_claims()
-        if self._deletes.isEmpty():
+        if deletes.isEmpty():
             inserting = first_per_key(claims, ["item_name"], WRITE_ORDER)
         else:
-            events = materialize(stack(claims, self._deletes))
-            places = _settle(events.drop("stored"), highest_id, events_per_slice)
-            inserting = events.drop("item_id").join(places, WRITE_ORDER, "left_semi")
-        self._births, self.highest_id = writes.give_ids(inserting, highest_id)
+            inserting = _inserting_claims(materialize(claims), deletes, highest_id, events_per_slice)
+        births, self.highest_id = writes.give_ids(inserting, highest_id)
+        self._births = materialize(births)
+        ends = _effective(deletes, self._births).groupBy("item_id").agg(F.min("seq").alias("deleted_at"))
+        self._lives = self._births.join(ends, "item_id", "left").fillna({"deleted_at": NEVER})
 
     def items(self) -> DataFrame:
         """The catalog after all requests."""
-        last_deletes = self._deletes.groupBy("item_id").agg(F.max("seq").alias("deleted_at"))
-        deleted = self._births.join(last_deletes, "item_id").where("deleted_at > seq")
-        survivors = self._log.final_items(self._births)
-        return survivors.join(deleted.select("item_id"), "item_id", "left_anti")
+        deleted = self._lives.where(F.col("deleted_at") < NEVER).select("item_id")
+        return self._log.final_items(self._births).join(deleted, "item_id", "left_anti")
+
+    def rejected(self) -> DataFrame:
+        """The rejected requests and bulk entries, with their ``reasons``."""
+        faulty = self._with_last_birth(self._log.faulty())
+        is_born = (F.col("matched.born_at") < F.struct(*WRITE_ORDER)) & (F.col("seq") < F.col("matched.deleted_at"))
+        return self._log.rejected(faulty.withColumn("is_born", is_born))
+
+    def row_changes(self) -> DataFrame:
+        """Each row that a request 'inserted', 'updated' or 'deleted', by ``seq``, as it was then stored."""
+        log = self._log
+        updates = materialize(log.overwrites(self._births))
+        starting = log.starting_rows.select("item_id", "item_name", "deleted_at")
+        overwritten = stack(
+            lookup(updates, starting, ["item_name"], WRITE_ORDER, "inner"),
+            self._with_last_birth(updates).select(*updates.columns, "matched.item_id", "matched.deleted_at"),
+        )
+        deleted = stack(starting, self._lives).where(F.col("deleted_at") < NEVER)
+        changes = stack(
+            self._births.withColumn("status", F.lit("inserted")),
+            overwritten.where("seq < deleted_at").withColumn("status", F.lit("updated")),
+            deleted.selectExpr("deleted_at AS seq", "'deleted' AS status", "item_id"),
+        )
+        return changes.select("seq", "status", "item_id", "item_name", "stored.*")
+
+    def _with_last_birth(self, requests: DataFrame) -> DataFrame:
+        life = F.struct("item_id", "deleted_at", F.struct(*WRITE_ORDER).alias("born_at"))
+        return as_of_join(requests, self._lives, ["item_name"], "seq", life)
+
+
+def _effective(deletes: DataFrame, births: DataFrame) -> DataFrame:
+    """The deletes that come after their id was given."""
+    born_at = births.select("item_id", F.col("seq").alias("born_at"))
+    return lookup(deletes, born_at, ["item_id"], ["seq"], "inner").where("seq > born_at")
 
 
-def _settle(events: DataFrame, highest_id: int, events_per_slice: int) -> DataFrame:
+def _inserting_claims(claims: DataFrame, deletes: DataFrame, highest_id: int, events_per_slice: int) -> DataFrame:
+    repeated = claims.groupBy("item_name").count().where("count > 1").selectExpr("item_name", "true AS contested")
+    marked = lookup(claims.drop("stored"), repeated, ["item_name"], WRITE_ORDER)
+    timeline = materialize(stack(marked, deletes.withColumn("contested", F.lit(True))))
+    placed, _ = number_rows(timeline, WRITE_ORDER, "place")
+    contested, count = number_rows(materialize(placed.where("contested")), WRITE_ORDER, "turn")
+
+    slices = max(math.ceil(count / events_per_slice), LEAST_SLICES)
+    size = math.ceil(count / slices) or 1
+    events = contested.selectExpr(
+        f"CAST((turn - 1) DIV {size} AS INT) AS slice", *_BIRTH[1:-1], "place - turn AS uncontested", "item_id"
+    )
+    births = stack(timeline.where("contested IS NULL"), _settle(materialize(events), highest_id, slices))
+    return claims.join(births.select(*WRITE_ORDER), WRITE_ORDER, "left_semi")
+
+
+def _settle(events: DataFrame, highest_id: int, slices: int) -> DataFrame:
     """The claims that insert. ``events`` holds claims, with a name, and deletes, with an id."""
-    slices = math.ceil(events.count() / events_per_slice)
-    events = events.withColumn("slice", slice_by(events, "seq", slices))
-    births = materialize(_replay(events, [highest_id] * slices))
-    settled = 1
+    claims = events.where("item_name IS NOT NULL").select(*_BIRTH)
+    births = materialize(first_per_key(claims, ["item_name"], WRITE_ORDER))
+    settled = 0
     while settled < slices:
         sizes = dict(births.groupBy("slice").count().collect())
         last_ids = list(accumulate((sizes.get(n, 0) for n in range(slices)), initial=highest_id))
@@ -88,15 +134,10 @@ def _settle(events: DataFrame, highest_id: int, events_per_slice: int) -> DataFr
 def _holders_at_start(events: DataFrame, births: DataFrame, highest_id: int) -> DataFrame:
     """For each slice and name claimed in it, the ``item_id`` that holds the name as it begins."""
     numbered, _ = number_rows(births, WRITE_ORDER, "item_id", highest_id, F.col("slice"))
+    numbered = numbered.withColumn("item_id", F.col("item_id") + F.col("uncontested"))
     deletes = events.where("item_name IS NULL").select("item_id", "seq", "slice")
-    born_at = numbered.select("item_id", F.col("seq").alias("born_at"))
-    deaths = (
-        lookup(deletes, born_at, ["item_id"], ["seq"], "inner")
-        .where("seq > born_at")
-        .groupBy("item_id")
-        .agg(F.min("slice").alias("deleted_in"))
-    )
-    lives = numbered.join(deaths, "item_id", "left").select(
+    deaths = _effective(deletes, numbered).groupBy("item_id").agg(F.min("slice").alias("deleted_in"))
+    lives = join_unique(numbered, deaths, ["item_id"], "left").select(
         "item_name", "slice", F.struct("item_id", "deleted_in").alias("life")
     )
     claimed = events.where("item_name IS NOT NULL").select("item_name", "slice")
@@ -112,30 +153,28 @@ def _holders_at_start(events: DataFrame, births: DataFrame, highest_id: int) ->
 
 
 def _replay(events: DataFrame, last_ids: list[int]) -> DataFrame:
-    """The births of each slice, given the last id before it and its holders as rows without seq."""
+    """The births of each slice, given the ids used before it and its holders as rows without seq."""
 
     def replay_slice(key: tuple, rows: pa.Table) -> pa.Table:
         is_event = rows["seq"].is_valid()
         holders = rows.filter(pc.invert(is_event)).to_pydict()
         name_of = dict(zip(holders["item_id"], holders["item_name"], strict=True))
         in_order = rows.filter(is_event).sort_by([(name, "ascending") for name in WRITE_ORDER])
-        names, deleted_ids = in_order["item_name"].to_pylist(), in_order["item_id"].to_pylist()
-        inserts = _which_insert(names, deleted_ids, name_of, last_ids[key[0].as_py()])
+        inserts = _which_insert(in_order, name_of, last_ids[key[0].as_py()])
         return in_order.select(_BIRTH).filter(pa.array(inserts, pa.bool_()))
 
     return events.groupBy("slice").applyInArrow(replay_slice, events.select(*_BIRTH).schema)
 
 
-def _which_insert(
-    claimed_names: list[str | None], deleted_ids: list[int | None], name_of: dict[int, str], last_id: int
-) -> Iterator[bool]:
+def _which_insert(events: pa.Table, name_of: dict[int, str], last_id: int) -> Iterator[bool]:
     """Whether each event inserts a row, starting with the rows ``name_of`` alive."""
     held = set(name_of.values())
-    for name, deleted_id in zip(claimed_names, deleted_ids, strict=True):
+    columns = (events[name].to_pylist() for name in ("item_name", "item_id", "uncontested"))
+    for name, deleted_id, uncontested in zip(*columns, strict=True):
         inserts = name is not None and name not in held
         if inserts:
             last_id += 1
-            name_of[last_id] = name
+            name_of[last_id + uncontested] = name
             held.add(name)
         elif deleted_id in name_of:
             held.remove(name_of.pop(deleted_id))

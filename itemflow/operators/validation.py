@@ -80,14 +80,8 @@ def check_constraints(records: DataFrame, scope: Sequence[str], row_id: Sequence
     """
     key = [*scope, "item_id"]
     counts = records.where("item_id IS NOT NULL").groupBy(*key).agg(F.count("*").alias("_uses"))
-    violations = {
-        "id_null": F.col("item_id").isNull(),
-        "id_repeated": F.col("_uses").isNotNull(),
-        "name_null": F.col("item_name").isNull(),
-        "name_long": F.length("item_name") > MAX_NAME_LENGTH,
-        "description_long": F.length("description") > MAX_DESCRIPTION_LENGTH,
-        "price_null": F.col("price").isNull(),
-    }
+    own = _row_violations()
+    violations = {"id_null": own.pop("id_null"), "id_repeated": F.col("_uses").isNotNull(), **own}
     return (
         lookup(records, counts.where("_uses > 1"), key, row_id)
         .withColumn("violations", labels(violations))
@@ -96,6 +90,21 @@ def check_constraints(records: DataFrame, scope: Sequence[str], row_id: Sequence
     )
 
 
+def first_violation() -> Column:
+    """The first constraint of the item table that a record breaks by itself; null if there is none."""
+    return F.coalesce(*(F.when(broken, name) for name, broken in _row_violations().items()))
+
+
+def _row_violations() -> dict[str, Column]:
+    return {
+        "id_null": F.col("item_id").isNull(),
+        "name_null": F.col("item_name").isNull(),
+        "name_long": F.length("item_name") > MAX_NAME_LENGTH,
+        "description_long": F.length("description") > MAX_DESCRIPTION_LENGTH,
+        "price_null": F.col("price").isNull(),
+    }
+
+
 def _text_field(text: Column, name: str) -> tuple[Column, Column]:
     """A decoded text field and whether it was mistyped. Only doubtful values are parsed again."""
     value = F.col(name)

@@ -33,7 +33,7 @@ def check_totals(items: DataFrame) -> DataFrame:
 def repair_totals(catalog: Catalog) -> DataFrame:
     """Rewrite the catalog with right totals, and return what was done to each item."""
     checked = check_totals(catalog.items())
-    catalog.replace(checked, highest_id=catalog.highest_id())
+    catalog.write_valid(checked, replace=True, highest_id=catalog.highest_id())
     return checked.select("item_id", "stored_total", "tax_with_price", "status")
 
 

@@ -1,19 +1,22 @@
 """Serving logs of requests from the stored catalog."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemflow.frames import scratch_scope, stack
+from itemflow.frames import materialize, scratch_scope, stack
 from itemflow.operators.lookups import find_by_id, find_by_name
 from itemflow.operators.mutations import BulkInsert, Delete, Insert, Mutation, Update, Upsert
 from itemflow.operators.recovery import Recovery
 from itemflow.operators.service_log import Replay
 from itemflow.operators.serving import net_changes
 from itemflow.operators.writes import of_kind
+from itemflow.session import concurrently
 from itemflow.sources.inputs import read_input, starting_catalog
+from itemflow.sources.keyed_table import DELETED
 from itemflow.sources.stores import Catalog, highest_id
 from itemflow.sources.tables import Batch, Table
 
@@ -32,7 +35,7 @@ def apply_log(
     Each of the ``reports``, such as ``{"rejected": Replay.rejected}``, is appended to the catalog's
     companion table of that name. Every table stores the last ``seq`` that it covers, and the catalog
     is written last. A rerun after a stop at any point thus neither repeats nor skips a request, even
-    if the log has grown since.
+    if the log has grown since. Of a stored catalog, only the rows that change are written.
     """
 
     def unseen(rows: DataFrame, table: Table) -> DataFrame:
@@ -44,11 +47,23 @@ def apply_log(
     if catalog.has(batch):
         return
     with scratch_scope(catalog.spark):
-        effect = mutation(catalog.items(), unseen(requests, catalog), catalog.highest_id())
-        for name, report in (reports or {}).items():
-            table = catalog.companion(name)
-            table.append(unseen(report(effect), table), batch)
-        catalog.replace(effect.items(), batch, highest_id=effect.highest_id)
+        new, is_stored = unseen(requests, catalog), catalog.is_written()
+        before = addressed_items(catalog, new) if is_stored else catalog.items()
+        effect = mutation(before, new, catalog.highest_id())
+        tables = {catalog.companion(name): report for name, report in (reports or {}).items()}
+        appends = (partial(table.append, unseen(report(effect), table), batch) for table, report in tables.items())
+        concurrently(catalog.spark, *appends)
+        rows = effect.items()
+        if is_stored:
+            rows = net_changes(before, rows).withColumn(DELETED, F.col("change_kind") == "delete")
+        catalog.write_valid(rows, batch, replace=not is_stored, highest_id=effect.highest_id)
+
+
+def addressed_items(catalog: Catalog, requests: DataFrame) -> DataFrame:
+    """The stored rows whose name or id occurs in some request; no other row bears on them."""
+    names = F.concat(F.array("path_name", "item_name"), F.coalesce("entries.item_name", F.array()))
+    by_name = catalog.find(requests.select(F.explode(names).alias("item_name")).distinct())
+    return materialize(by_name.union(catalog.get(requests.selectExpr("path_id AS item_id"))).distinct())
 
 
 def report_on_log(

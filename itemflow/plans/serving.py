@@ -7,11 +7,12 @@ from itemflow.frames import stack
 from itemflow.functions.amounts import PRICE_THRESHOLD, is_expensive
 from itemflow.operators.serving import VALUE_FIELDS, expensive_versions, latest_versions, reconcile
 from itemflow.schemas import ITEM, pick
+from itemflow.sources.exports import JsonExport
 from itemflow.sources.inputs import read_input, starting_serving_table
 from itemflow.sources.keyed_table import DELETED
 from itemflow.sources.namespace import Namespace
 from itemflow.sources.stores import ServingTable
-from itemflow.sources.tables import JsonTable, Table, split_write
+from itemflow.sources.tables import Table, split_write
 
 
 def backfill(messages: DataFrame, serving: ServingTable, threshold: float = PRICE_THRESHOLD) -> None:
@@ -29,13 +30,13 @@ def write_batch(items: DataFrame, serving: ServingTable) -> DataFrame:
     """Upsert ``items``; return the table, with ``write_kind`` 'added', 'replaced' or 'kept'."""
     stored = serving.items().selectExpr("item_id", "'replaced' AS write_kind")
     serving.upsert(items)
-    written = items.select("item_id").join(stored, "item_id", "left").fillna({"write_kind": "added"})
+    written = items.select("item_id").distinct().join(stored, "item_id", "left").fillna({"write_kind": "added"})
     return serving.items().join(written, "item_id", "left").fillna({"write_kind": "kept"})
 
 
-def export_table(space: Namespace, name: str, path: str) -> JsonTable:
-    """Write a serving table as JSON item files, which supersede any earlier export at ``path``."""
-    return JsonTable(space.spark, path, ITEM).replace(ServingTable(space, name).items())
+def export_table(space: Namespace, name: str, path: str) -> JsonExport:
+    """Write a serving table as JSON item files, which replace any earlier export at ``path``."""
+    return JsonExport(space.spark, path).replace(ServingTable(space, name).items())
 
 
 def plan_repairs(differences: DataFrame, space: Namespace) -> tuple[Table, Table]:
@@ -54,7 +55,8 @@ def repair(catalog: DataFrame, serving: ServingTable, threshold: float = PRICE_T
     the threshold, so without this job the two drift apart.
     """
     upserts, deletes = plan_repairs(reconcile(catalog, serving.items(), threshold), serving.space)
-    serving.upsert(stack(upserts.read(), deletes.read().withColumn(DELETED, F.lit(True))))
+    changes = stack(upserts.read(), deletes.read().withColumn(DELETED, F.lit(True)))
+    serving.write_valid(serving.completed(changes))
 
 
 def expensive_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,17 +20,20 @@ def publish_items(items: DataFrame, topic: Topic, batch: Batch | None = None) ->
     topic.publish(encode_messages(items, F.col("item_id").alias("seq")), batch)
 
 
-def sort_out_dead_letters(messages: DataFrame, space: Namespace, batch: Batch | None = None) -> Table:
-    """Store the complete items in one table and all other messages in another, which is returned."""
+def with_dead_letter_reason(decoded: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a decoded message is no complete item, if any, and its ``missing_fields``."""
     missing = missing_fields()
     reason = (
         F.when(F.coalesce(F.length("msg_value"), F.lit(0)) == 0, "no_value")
         .when(~F.col("is_object"), "not_object")
         .when(missing != "", "missing_fields")
     )
-    checked = decode_messages(messages.distinct()).withColumns(
-        {"reason": reason, "missing_fields": F.when(F.col("is_object"), missing)}
-    )
+    return decoded.withColumns({"reason": reason, "missing_fields": F.when(F.col("is_object"), missing)})
+
+
+def sort_out_dead_letters(messages: DataFrame, space: Namespace, batch: Batch | None = None) -> Table:
+    """Store the complete items in one table and all other messages in another, which is returned."""
+    checked = with_dead_letter_reason(decode_messages(messages.distinct()))
     dead_letters = space.table("dead_letters", DEAD_LETTER)
     complete = space.table("complete_items", record(POSITION, ITEM))
     split_write(checked, F.col("reason").isNotNull(), dead_letters, complete, batch)

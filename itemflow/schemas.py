@@ -81,6 +81,7 @@ RULE = record(
     strict_min=BOOLEAN,
     strict_max=BOOLEAN,
 )
+RULE_TOLERANCE = record(rule_id=LONG, allowed_share=DOUBLE)
 RULE_COUNTS = record(element_count=LONG, missing_count=LONG, unexpected_count=LONG)
 RULE_RESULT = record(
     record(run_id=LONG, rule_id=LONG, suite_name=STRING, asset_name=STRING, run_at=TIME),

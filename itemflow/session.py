@@ -22,6 +22,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+BATCH_BYTES_SETTING = "spark.itemflow.batchBytes"
+BATCH_BYTES_PER_TASK = 512 * 2**20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with suitable defaults. The jobs give the same results on any other session."""
@@ -64,6 +67,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of a backlog a stream takes in one batch."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, None) or BATCH_BYTES_PER_TASK * shuffle_partitions(spark))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

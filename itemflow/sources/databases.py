@@ -1,22 +1,33 @@
 """Tables in other databases: relational ones through JDBC, and Cassandra."""
 
+import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from itemflow.filesystem import FileSystem
+from itemflow.frames import materialize, scratch_scope
+from itemflow.operators.keyed import last_per_key
 from itemflow.session import is_local, work_folder
+from itemflow.sources.tables import Batch
 
 JDBC_URL_SETTING = "spark.itemflow.jdbc.url"
 ROWS_PER_ROUND_TRIP = 10_000
+APPEND_ATTEMPTS = 3
+
+_JDBC = "org.apache.spark.sql.execution.datasources.jdbc"
+_CHANGE_KINDS = ["insert", "update", "delete"]
 
 
 class RelationalDatabase:
-    """A database behind a JDBC ``url``; ``options`` such as the user go to Spark's JDBC source.
+    """A database behind a JDBC ``url``; ``options`` go to Spark's JDBC source.
 
-    At most ``connections`` tasks use it at a time.
+    They include ``user``, ``password`` and ``driver``. At most ``connections`` tasks use it at a time.
     """
 
     def __init__(
@@ -54,9 +65,70 @@ class RelationalDatabase:
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{home}/log")
         return cls(spark, f"jdbc:derby:{home}/data;create=true")
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Append ``rows`` to ``table``, creating it if it is absent. Each task is a transaction."""
-        rows.write.save(format="jdbc", mode="append", dbtable=table, **self._options)
+    def create(self, table: str, schema: StructType, key: str = "item_id") -> None:
+        """Create ``table`` with ``key`` as its primary key, unless it exists."""
+        dialect, jvm = self._dialect(), self.spark._jvm
+
+        def column(name: str) -> str:
+            spark_type = self.spark._jsparkSession.parseDataType(schema[name].dataType.json())
+            sql_type = getattr(jvm, f"{_JDBC}.JdbcUtils").getJdbcType(spark_type, dialect).databaseTypeDefinition()
+            return f"{dialect.quoteIdentifier(name)} {sql_type}{' NOT NULL PRIMARY KEY' if name == key else ''}"
+
+        try:
+            self._execute(table, dialect.getTableExistsQuery(table))
+        except Py4JJavaError:
+            self._execute(table, f"CREATE TABLE {table} ({', '.join(map(column, schema.names))})")
+
+    def append(self, table: str, rows: DataFrame, key: str = "item_id") -> None:
+        """Add one row for each ``key`` that ``table`` lacks, creating it if absent; null keys are an error.
+
+        Stored rows are never altered, so a repeated append adds nothing. Each task is a transaction.
+        One that is run again after its commit is stopped by the primary key, and the append then goes
+        on with the rows that are still lacking.
+        """
+        if not rows.where(F.col(key).isNull()).isEmpty():
+            raise ValueError(f"rows without {key} cannot be stored in {table}")
+        self.create(table, rows.schema, key)
+        for attempts_left in reversed(range(APPEND_ATTEMPTS)):
+            with scratch_scope(self.spark):
+                unique = last_per_key(rows, [key], rows.columns)
+                lacking = materialize(unique.join(self.scan(table, key).select(key), key, "left_anti"))
+                try:
+                    return lacking.write.save(format="jdbc", mode="append", dbtable=table, **self._options)
+                except Py4JJavaError:
+                    if not attempts_left:
+                        raise
+
+    def apply_changes(self, table: str, changes: DataFrame, key: str = "item_id") -> None:
+        """Apply whole rows whose ``change_kind`` is 'insert', 'update' or 'delete', all or none.
+
+        Spark copies them in parallel to a staging table, from which one transaction applies them.
+        """
+        quoted = self._dialect().quoteIdentifier
+        names = [quoted(name) for name in changes.columns if name != "change_kind"]
+        staging, column = f"staged_{uuid.uuid4().hex}", quoted(key)
+
+        def staged(kind: str, columns: str = column) -> str:
+            return f"SELECT {columns} FROM {staging} WHERE {quoted('change_kind')} = {_CHANGE_KINDS.index(kind) + 1}"
+
+        new_values = ", ".join(
+            f"{name} = (SELECT s.{name} FROM {staging} s WHERE s.{column} = {table}.{column})"
+            for name in names
+            if name != column
+        )
+        # A number, because some databases cannot compare the type in which they store Spark's strings.
+        numbered = changes.withColumn("change_kind", F.array_position(F.lit(_CHANGE_KINDS), F.col("change_kind")))
+        self.create(staging, numbered.schema, key)
+        try:
+            self.append(staging, numbered, key)
+            self._execute(
+                table,
+                f"DELETE FROM {table} WHERE {column} IN ({staged('delete')})",
+                f"UPDATE {table} SET {new_values} WHERE {column} IN ({staged('update')})",
+                f"INSERT INTO {table} ({', '.join(names)}) {staged('insert', ', '.join(names))}",
+            )
+        finally:
+            self._execute(staging, f"DROP TABLE {staging}")
 
     def scan(self, table: str, split_by: str = "item_id") -> DataFrame:
         """The whole table, read in parallel over ranges of the integer column ``split_by``.
@@ -73,6 +145,20 @@ class RelationalDatabase:
         """The rows of a query that the database runs itself."""
         return self.spark.read.load(format="jdbc", query=statement, **self._options)
 
+    def _execute(self, table: str, *statements: str) -> None:
+        """Run statements on ``table`` in one transaction."""
+        jvm, options = self.spark._jvm, {"dbtable": table, **self._options}
+        settings = jvm.PythonUtils.toScalaMap({name: str(value) for name, value in options.items()})
+        connection = self._dialect().createConnectionFactory(getattr(jvm, f"{_JDBC}.JDBCOptions")(settings)).apply(-1)
+        with closing(connection):
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
     def _dialect(self):
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
         return dialects.get(self.url)
@@ -103,6 +189,6 @@ class CassandraTable:
     def read(self) -> DataFrame:
         return self.spark.table(self.sql_name)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Write ``rows``, one per key."""
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Write ``rows``, one per key. Writing a ``batch`` again does no harm, so it is not recorded."""
         rows.writeTo(self.sql_name).append()

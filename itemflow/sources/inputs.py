@@ -1,12 +1,11 @@
 """A data folder: the input tables of the ready-made queries, each stored as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 from itemflow import schemas
-from itemflow.session import shuffle_partitions
 from itemflow.sources.namespace import Namespace
 from itemflow.sources.stores import Catalog, ServingTable
+from itemflow.sources.tables import file_stream_reader
 
 INPUT_SCHEMAS = {
     "catalog_items": schemas.ITEM,
@@ -20,11 +19,9 @@ INPUT_SCHEMAS = {
     "colon_lines": schemas.TEXT_LINE,
     "suite_rules": schemas.RULE,
     "rule_results": schemas.RULE_RESULT,
+    "rule_tolerances": schemas.RULE_TOLERANCE,
 }
 
-# A stream works off a backlog of files in batches of this many bytes for each shuffle partition.
-BATCH_BYTES_PER_TASK = 512 * 2**20
-
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
@@ -45,16 +42,5 @@ def starting_catalog(spark: SparkSession, data_dir: str) -> Catalog:
 
 def starting_serving_table(spark: SparkSession, data_dir: str) -> ServingTable:
     """A serving table in a fresh namespace that starts as ``serving_items``."""
-    return ServingTable(Namespace.fresh(spark, "serving")).load(read_input(spark, data_dir, "serving_items"))
-
-
-def file_stream_reader(spark: SparkSession, ordered: bool = False) -> DataStreamReader:
-    """A reader that takes every arriving file, even one whose modification time is long past.
-
-    Files are in no particular order. A job that needs ``ordered`` batches therefore gets all waiting
-    files in one batch, so that no row can overtake an earlier one.
-    """
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if ordered:
-        return reader
-    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * shuffle_partitions(spark))
+    serving = ServingTable(Namespace.fresh(spark, "serving"))
+    return serving.restore(read_input(spark, data_dir, "serving_items"))

@@ -1,16 +1,18 @@
 """A table with one row per key, where a write to an existing key replaces its row."""
 
 from collections.abc import Sequence
-from typing import Any, Self
+from typing import Any, Protocol, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from itemflow.frames import materialize
+from itemflow.frames import in_one_task_if_tiny, stack
 from itemflow.operators.keyed import last_per_key, lookup
-from itemflow.schemas import BOOLEAN, LONG, record
-from itemflow.sources.tables import Batch, Table
+from itemflow.operators.membership import split_by_keys, with_keys, without_keys
+from itemflow.operators.records import conform
+from itemflow.schemas import BOOLEAN, LONG, STRING, record
+from itemflow.sources.tables import Batch, Table, split_write
 
 # Rows written with this column set to true remove their key.
 DELETED = "_deleted"
@@ -20,14 +22,26 @@ COMPACTION_INTERVAL = 16
 MAX_UNCOMPACTED_WRITES = 1024
 
 
+class KeyedStore(Protocol):
+    """What jobs need of a keyed table, be it a ``KeyedTable`` or one in another database."""
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> Any:
+        """Write the given columns of ``rows`` by their key."""
+
+
 class KeyedTable(Table):
-    """Writes append only the changed rows; reading picks the current row of each key.
+    """A base of rows, and the changes that were appended since.
 
-    A batch thus costs what it holds, not what the table holds. The table is rewritten once the
-    changes are as large as the rows they apply to.
+    A write costs what it holds. A read shuffles only the changes and the rows that they touch; the
+    rest of the base is scanned with filters pushed down. The table is rewritten once the changes
+    are as large as the base.
 
     The current row is the one that is greatest in the ``order`` columns, so a change that arrives
-    late cannot replace a newer one. On a tie, or without ``order``, the later write wins.
+    late cannot replace a newer one. On a tie, or without ``order``, the later write wins, and within
+    one write the greatest row. Rows with a null key go to the table ``refused``.
     """
 
     def __init__(
@@ -42,24 +56,25 @@ class KeyedTable(Table):
         self.columns = schema.names
         self.key = list(key)
         self.order = list(order)
+        self.refused = Table(spark, f"{path}_refused", record(schema, reason=STRING))
 
     def read(self) -> DataFrame:
-        return self._current(None)
+        base = self._base_rows()
+        if not self.head().has_changes:
+            return self._live(base)
+        changes = self._changes()
+        if not self.order:
+            return self._live(stack(without_keys(base, changes, self.key), self._newest(changes)))
+        touched, untouched = split_by_keys(base, changes, self.key)
+        return self._live(stack(untouched, self._newest(stack(touched, changes))))
 
     def get(self, keys: DataFrame) -> DataFrame:
         """The current rows that match ``keys`` in those key columns that ``keys`` has."""
-        return self._current(keys.select(*(name for name in self.key if name in keys.columns)))
+        return self._live(self._last_writes(keys))
 
     def find(self, values: DataFrame) -> DataFrame:
         """The current rows that match one of the distinct ``values`` in all of its columns."""
-
-        def matching(rows: DataFrame) -> DataFrame:
-            return lookup(rows, values, values.columns, self.key, "left_semi").select(*self.columns)
-
-        if not self.head().has_changes:
-            return matching(self.read())
-        ever_matched = materialize(matching(super().read()).select(*self.key))
-        return matching(self.get(ever_matched))
+        return lookup(self.read(), values, values.columns, self.key, "left_semi").select(*self.columns)
 
     def upsert(
         self,
@@ -68,48 +83,92 @@ class KeyedTable(Table):
         unless_behind: Sequence[str] = (),
         **properties: Any,
     ) -> Self:
-        """Write ``rows``, one per key. Whole rows are written without reading the table.
+        """Write ``rows`` by their key. Whole rows are written without reading the table.
 
         Columns that the rows lack keep their stored values. A row that sorts before the stored one
         in the columns ``unless_behind`` is left out.
         """
+        return self.append(self.completed(rows, unless_behind), batch, **properties)
+
+    def completed(self, rows: DataFrame, unless_behind: Sequence[str] = ()) -> DataFrame:
+        """The whole rows that ``upsert`` makes of ``rows``."""
         self._check(rows)
         lacking = [name for name in self.columns if name not in rows.columns]
-        if lacking or unless_behind:
-            needed = F.struct(*lacking, *unless_behind).alias("_stored")
-            rows = rows.join(self.get(rows).select(*self.key, needed), self.key, "left")
-            rows = rows.withColumns({name: F.col("_stored")[name] for name in lacking})
+        if not lacking and not unless_behind:
+            return rows
+
+        def stored(name: str) -> Column:
+            """A removed key has only its place in the order left."""
+            return F.expr(f"IF({name in self.order} OR _stored.{DELETED} IS NOT TRUE, _stored.`{name}`, NULL)")
+
+        needed = F.struct(DELETED, *lacking, *unless_behind).alias("_stored")
+        rows = rows.join(self._last_writes(rows).select(*self.key, needed), self.key, "left")
         if unless_behind:
-            stored_place = F.struct(*(F.col("_stored")[name].alias(name) for name in unless_behind))
+            stored_place = F.struct(*(stored(name).alias(name) for name in unless_behind))
             rows = rows.where(F.struct(*unless_behind) >= stored_place)
-        return self.append(rows, batch, **properties)
+        return rows.withColumns({name: stored(name) for name in lacking}).drop("_stored")
+
+    def write_valid(
+        self, rows: DataFrame, batch: Batch | None = None, replace: bool = False, **properties: Any
+    ) -> Self:
+        """Write whole rows that are known to be valid and unique in their key, sparing the check."""
+        return self._write(rows, batch, properties, replace, valid=True)
+
+    def restore(self, rows: DataFrame) -> Self:
+        """Like ``load``, for a snapshot of such a table, which is taken over as it is."""
+        return self if self.is_written() else self.write_valid(rows, replace=True)
 
     def delete(self, keys: DataFrame, batch: Batch | None = None) -> Self:
         """Remove the rows with these keys."""
-        return self.upsert(keys.select(*self.key, F.lit(True).alias(DELETED)).distinct(), batch)
+        return self.upsert(keys.select(*self.key, F.lit(True).alias(DELETED)), batch)
 
     def compact(self) -> None:
-        """Rewrite the table as its current rows, which can then be read without a shuffle."""
+        """Rewrite the table as a base without changes.
+
+        With an ``order``, the marks of removed keys stay, or a late change would bring them back.
+        """
         if self.head().has_changes:
-            self.replace(self.read(), **self.properties())
+            rows = self._newest(stack(self._base_rows(), self._changes())) if self.order else self.read()
+            self.write_valid(rows, replace=True, **self.properties())
 
-    def _current(self, keys: DataFrame | None) -> DataFrame:
-        head = self.head()
-        if head.has_changes:
-            reader = self.spark.read.schema(record(self.schema, commit=LONG))
-            reader = reader.option("basePath", self._version_folder(head.version))
-            rows = reader.parquet(*self._folders(head))
-        else:
-            rows = self._base_rows()
-        if keys is not None:
-            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
-        if head.has_changes:
-            rows = last_per_key(rows, self.key, [*self.order, "commit"])
-        return rows.where(f"{DELETED} IS NOT TRUE").select(*self.columns)
+    def _fault(self) -> Column:
+        """Why a row is refused; null if it is not."""
+        return F.when(F.expr(" OR ".join(f"`{name}` IS NULL" for name in self.key)), "key_null")
+
+    def _write(
+        self, rows: DataFrame, batch: Batch | None, properties: dict, replace: bool, valid: bool = False
+    ) -> Self:
+        if valid:
+            return super()._write(rows, batch, properties, replace)
+        self._check(rows)
+        judged, is_refused = conform(rows, self.schema).withColumn("reason", self._fault()), "reason IS NOT NULL"
+        others = [name for name in self.schema.names if name not in self.key + self.order]
+        unique = last_per_key(judged.where("reason IS NULL"), self.key, self.order + others)
+        routed = stack(unique, judged.where(is_refused))
+        split_write(routed, F.expr(is_refused), self.refused, self, batch, replace, **properties)
+        return self
 
     def _base_rows(self) -> DataFrame:
-        """The rows of a table that has no changes."""
-        return super().read()
+        return self._read_commits(self.head(), slice(1))
+
+    def _changes(self) -> DataFrame:
+        head = self.head()
+        reader = self.spark.read.schema(record(self.schema, commit=LONG))
+        reader = reader.option("basePath", self._version_folder(head.version))
+        return in_one_task_if_tiny(reader.parquet(*self._folders(head)[1:]))
+
+    def _last_writes(self, keys: DataFrame) -> DataFrame:
+        """Like ``get``, but with the marks of removed keys."""
+        key = [name for name in self.key if name in keys.columns]
+        if not self.head().has_changes:
+            return with_keys(self._base_rows(), keys, key)
+        return self._newest(with_keys(stack(self._base_rows(), self._changes()), keys, key))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self.key, [*self.order, "commit"])
+
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"{DELETED} IS NOT TRUE").select(*self.columns)
 
     def _check(self, rows: DataFrame) -> None:
         lacking = [name for name in self.key if name not in rows.columns]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from itemflow.frames import materialize
 from itemflow.functions.times import as_utc
 from itemflow.schemas import FILE_LINE
-from itemflow.sources.inputs import file_stream_reader
+from itemflow.sources.tables import file_stream_reader
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from itemflow.filesystem import FileSystem
+from itemflow.operators.membership import filter_place
 from itemflow.session import work_folder
 from itemflow.sources.keyed_table import DELETED, KeyedTable
 from itemflow.sources.tables import Batch, Table
@@ -93,29 +94,45 @@ class NamedTable(KeyedTable):
     def _commit(
         self, staged: str, schema: StructType, batch: Batch | None, properties: dict, replace: bool
     ) -> None:
-        if not replace and not self.head().has_changes:
+        had_changes = self.head().has_changes
+        if not replace and not had_changes:
             # The view has to merge before a second row for some key can become visible.
             self._define_view(merging=True)
         super()._commit(staged, schema, batch, properties, replace)
         self._point_at_current_version()
-        if replace:
+        if replace and had_changes:
             self._define_view(merging=False)
 
     def _point_at_current_version(self) -> None:
         self.spark.sql(f"ALTER TABLE {self._writes} SET LOCATION {self._current_location()}")
 
     def _define_view(self, merging: bool) -> None:
-        newest = ", ".join([*(f"`{name}` DESC" for name in self.order), "_metadata.file_path DESC"])
-        place = f"row_number() OVER (PARTITION BY {_listed(self.key)} ORDER BY {newest})"
+        rows = f"({self._merged_rows()})" if merging else self._writes
         self.spark.sql(
-            f"""
-            CREATE OR REPLACE VIEW {self.sql_name} AS
-            SELECT {_listed(self._shown)}
-            FROM (SELECT *, {place if merging else 1} AS _place FROM {self._writes})
-            WHERE _place = 1 AND {DELETED} IS NOT TRUE
-            """
+            f"CREATE OR REPLACE VIEW {self.sql_name} AS"
+            f" SELECT {_listed(self._shown)} FROM {rows} WHERE {DELETED} IS NOT TRUE"
         )
 
+    def _merged_rows(self) -> str:
+        """SQL for the last write of each key. Only rows that pass a filter of the changed keys are shuffled."""
+        word, bit = filter_place([f"`{name}`" for name in self.key])
+        newest = ", ".join([*(f"`{name}` DESC" for name in self.order), "_file DESC"])
+        place = f"row_number() OVER (PARTITION BY {_listed(self.key)} ORDER BY {newest})"
+        return rf"""
+            WITH writes AS (SELECT *, _metadata.file_path AS _file FROM {self._writes}),
+            changed AS (
+                SELECT {word} AS _word, bit_or({bit}) AS _bits FROM writes
+                WHERE _file NOT RLIKE r'/version=(\d+)/commit=\1/[^/]+$' GROUP BY _word
+            ),
+            tested AS (
+                SELECT /*+ BROADCAST(changed) */ *, coalesce(_bits, 0) & {bit} != 0 AS _touched
+                FROM writes LEFT JOIN changed ON {word} = _word
+            )
+            SELECT *, 1 AS _place FROM tested WHERE NOT _touched
+            UNION ALL
+            SELECT * FROM (SELECT *, {place} AS _place FROM tested WHERE _touched) WHERE _place = 1
+        """
+
     def _current_location(self) -> str:
         folder = self._version_folder(self.head().version)
         self._files.make_folder(folder)

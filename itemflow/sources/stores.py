@@ -2,11 +2,13 @@
 
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.operators.records import conform
+from itemflow.operators.validation import first_violation
 from itemflow.schemas import ITEM, ITEM_FIELDS, LINE_POSITION, MESSAGE_ORDER, POSITION, record
+from itemflow.sources.keyed_table import DELETED
 from itemflow.sources.namespace import NamedTable, Namespace
 from itemflow.sources.tables import Batch
 
@@ -14,6 +16,8 @@ from itemflow.sources.tables import Batch
 class Catalog(NamedTable):
     """All items by id, stored together with the highest id ever given.
 
+    Rows without an id, name or price, or with overlong text, go to the table ``refused``.
+
     Until its first write the catalog reads as ``initial``. A job that writes a whole new catalog
     can thus start from existing data without copying it first.
     """
@@ -36,13 +40,19 @@ class Catalog(NamedTable):
             return super()._base_rows()
         return conform(self._initial, self.schema)
 
-    def _write(self, rows: DataFrame, batch: Batch | None, properties: dict, replace: bool) -> Self:
+    def _fault(self) -> Column:
+        return F.when(F.col(DELETED), super()._fault()).otherwise(first_violation())
+
+    def _write(
+        self, rows: DataFrame, batch: Batch | None, properties: dict, replace: bool, valid: bool = False
+    ) -> Self:
         if self._initial is not None and not replace:
-            self.load(self._initial)
+            self.restore(self._initial)
         if "highest_id" not in properties:
             known = [self.highest_id()] if self.is_written() or self._initial is not None else []
-            properties = {**properties, "highest_id": max([highest_id(rows), *known])}
-        return super()._write(rows, batch, properties, replace)
+            stored = rows if valid else conform(rows, self.schema).where(self._fault().isNull())
+            properties = {**properties, "highest_id": max([highest_id(stored), *known])}
+        return super()._write(rows, batch, properties, replace, valid)
 
 
 class ServingTable(NamedTable):

@@ -16,12 +16,13 @@ from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from itemflow.filesystem import FileSystem
 from itemflow.frames import local_rows
 from itemflow.operators.records import conform
-from itemflow.session import default_settings
+from itemflow.session import batch_bytes, default_settings
 
 COMMIT_PATTERN = "version=*/commit=*"
 
@@ -52,21 +53,22 @@ class Commit:
 class Table:
     """A table under ``path``. Without a declared ``schema`` it takes that of the rows written."""
 
-    file_format = "parquet"
-    write_options: dict[str, str] = {}
-
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
         self._files = FileSystem(spark, path)
+        self._known = Commit()
 
     def head(self) -> Commit:
-        """The latest commit; its number is 0 if the table has never been written."""
-        folder = self._files.last_match(f"{self.path}/{COMMIT_PATTERN}")
-        if folder is None:
-            return Commit()
-        return Commit(**json.loads(self._files.read_text(f"{folder}/_commit.json")))
+        """The latest commit; its number is 0 if the table has never been written.
+
+        The commits are listed only once. After that it is enough to look for the next one.
+        """
+        head = self._known
+        while folder := self._later_commit(head):
+            head = self._known = Commit(**json.loads(self._files.read_text(f"{folder}/_commit.json")))
+        return head
 
     def is_written(self) -> bool:
         """Whether anything, if only an empty batch, has been committed."""
@@ -96,18 +98,12 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
-        head = self.head()
-        if head.number:
-            reader = self.spark.read.schema(self.schema or StructType.fromJson(head.schema))
-            return reader.load(self._folders(head), self.file_format)
-        if self.schema is None:
-            raise FileNotFoundError(f"{self.path} has neither rows nor a declared schema")
-        return local_rows(self.spark, [], self.schema)
+        return self._read_commits(self.head(), slice(None))
 
-    def stream(self) -> DataFrame:
+    def stream(self, ordered: bool = False) -> DataFrame:
         """The rows of every commit, past and future; meant for tables that are only appended to."""
-        reader = self.spark.readStream.schema(self.read().schema)
-        return reader.load(f"{self.path}/{COMMIT_PATTERN}", self.file_format)
+        reader = file_stream_reader(self.spark, ordered).schema(self.schema or self.read().schema)
+        return reader.parquet(f"{self.path}/{COMMIT_PATTERN}")
 
     def append(self, rows: DataFrame, batch: Batch | None = None, **properties: Any) -> Self:
         """Add ``rows``, unless the table already has ``batch``."""
@@ -125,12 +121,27 @@ class Table:
         """Give the table its first rows. A table that has been written before is left alone."""
         return self if self.is_written() else self.replace(rows, **properties)
 
+    def _later_commit(self, known: Commit) -> str | None:
+        if not known.number:
+            return self._files.last_match(f"{self.path}/{COMMIT_PATTERN}")
+        number = known.number + 1
+        folders = (self._commit_folder(version, number) for version in (known.version, number))
+        return next(filter(self._files.exists, folders), None)
+
+    def _read_commits(self, head: Commit, which: slice) -> DataFrame:
+        if head.number:
+            reader = self.spark.read.schema(self.schema or StructType.fromJson(head.schema))
+            return reader.parquet(*self._folders(head)[which])
+        if self.schema is None:
+            raise FileNotFoundError(f"{self.path} has neither rows nor a declared schema")
+        return local_rows(self.spark, [], self.schema)
+
     def _write(self, rows: DataFrame, batch: Batch | None, properties: dict, replace: bool) -> Self:
         if not self.has(batch):
             self._check(rows)
             rows = conform(rows, self.schema) if self.schema else rows
             staged = self._staging_folder()
-            rows.write.save(staged, self.file_format, **self.write_options)
+            rows.write.parquet(staged)
             self._commit(staged, rows.schema, batch, properties, replace)
         return self
 
@@ -165,11 +176,14 @@ class Table:
         return [self._commit_folder(head.version, number) for number in numbers]
 
 
-class JsonTable(Table):
-    """A table of files with one JSON object per line, nulls written out."""
+def file_stream_reader(spark: SparkSession, ordered: bool = False) -> DataStreamReader:
+    """A reader that takes every arriving file, even an old one, in batches of bounded size.
 
-    file_format = "json"
-    write_options = {"ignoreNullFields": "false"}
+    Files are in no particular order. An ``ordered`` reader therefore hands over all waiting files at
+    once, for ``streaming.runner.run_in_order`` to cut into bounded batches along their order.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader if ordered else reader.option("maxBytesPerTrigger", batch_bytes(spark))
 
 
 def split_write(
@@ -179,6 +193,7 @@ def split_write(
     others: Table,
     batch: Batch | None = None,
     replace: bool = False,
+    **properties: Any,
 ) -> None:
     """Divide ``rows`` between two Parquet tables in one pass, so that nothing needs caching.
 
@@ -207,5 +222,5 @@ def split_write(
     with default_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
         routed.write.parquet(staged, partitionBy="_route")
     for route, table in pending.items():
-        table._commit(f"{staged}/_route={route}", schemas[route], batch, {}, replace)
+        table._commit(f"{staged}/_route={route}", schemas[route], batch, properties, replace)
     matching._files.remove_folder(staged)

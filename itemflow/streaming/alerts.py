@@ -14,7 +14,7 @@ from itemflow.schemas import FLOAT, LONG, MESSAGE_ID, MESSAGE_ORDER, POSITION, S
 from itemflow.sources.inputs import read_input, stream_input
 from itemflow.sources.namespace import Namespace
 from itemflow.sources.tables import Batch, Table
-from itemflow.streaming.runner import UNTIL_DRAINED, Schedule, run_batches
+from itemflow.streaming.runner import UNTIL_DRAINED, Schedule, run_in_order
 from itemflow.streaming.state import run_once_per_message
 
 LAST_PRICE = record(POSITION, item_id=LONG, price=FLOAT)
@@ -52,10 +52,10 @@ def alert_on_price_jumps(
         followed = order.running(unseen, before={"previous_price": Running(nearest, price)})
         followed = followed.withColumn("previous_price", F.coalesce(previous, "known_price"))
         alerts.append(followed.withColumn("direction", direction).dropna(subset="direction"), batch)
-        last_prices.upsert(last_per_key(prices, ["item_id"], MESSAGE_ORDER), batch)
+        last_prices.write_valid(last_per_key(prices, ["item_id"], MESSAGE_ORDER), batch)
 
     positive = priced_messages(messages).where((price > 0) & is_finite(price))
-    run_batches(positive, compare, space.checkpoint("price_alerts"), schedule)
+    run_in_order(positive, "msg_offset", compare, space.checkpoint("price_alerts"), schedule)
     return alerts
 
 

@@ -33,7 +33,7 @@ def count_messages(messages: DataFrame, space: Namespace, schedule: Schedule = U
     stored = space.keyed_table("message_counts", counts.schema, ["item_id"])
 
     def store(changed: DataFrame, _: Batch) -> None:
-        stored.upsert(changed)
+        stored.write_valid(changed)
 
     with default_settings(space.spark, STATE_ON_DISK):
         run_batches(counts, store, space.checkpoint("message_counts"), schedule, output_mode="update")

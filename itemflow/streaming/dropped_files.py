@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemflow.frames import materialize
+from itemflow.functions.amounts import is_expensive
 from itemflow.operators.keyed import key_or_own_row, last_per_key
 from itemflow.operators.records import decode_lines
-from itemflow.schemas import FILE_LINE, ITEM, LINE_ORDER, pick
+from itemflow.schemas import FILE_LINE, ITEM, LINE_ORDER, LONG, pick, record
 from itemflow.session import shuffle_partitions
-from itemflow.sources.inputs import starting_serving_table, stream_input
-from itemflow.sources.lines import number_lines
+from itemflow.sources.exports import JsonExport
+from itemflow.sources.inputs import read_input, starting_serving_table, stream_input
+from itemflow.sources.keyed_table import KeyedStore
+from itemflow.sources.lines import number_lines, stream_dropped_files
 from itemflow.sources.namespace import Namespace
 from itemflow.sources.row_writer import JsonLinesTarget, RowWriter
 from itemflow.sources.stores import ServingTable
-from itemflow.sources.tables import Batch
+from itemflow.sources.tables import Batch, Table
 from itemflow.streaming.runner import UNTIL_DRAINED, Schedule, run_batches, start, wait
 
 NAME_AND_PRICE = pick(ITEM, "item_name", "price")
@@ -35,17 +38,36 @@ def serve_names_and_prices(
     def write(rows: DataFrame, batch: Batch) -> None:
         if serving.has(batch):
             return
-        items = decode_lines(number_lines(rows), "item_id", *NAME_AND_PRICE.names)
-        keyless_text = F.when(F.col("item_id").isNull(), F.col("line_text"))
-        group = key_or_own_row("item_id", LINE_ORDER)
-        last = materialize(last_per_key(items.withColumn("line_text", keyless_text), group, LINE_ORDER))
-        serving.companion("keyless_lines", FILE_LINE).append(last.where("item_id IS NULL"), batch)
-        changes = last.where("item_id IS NOT NULL").select("item_id", *NAME_AND_PRICE.names, *LINE_ORDER)
-        serving.upsert(changes, batch, unless_behind=LINE_ORDER)
+        changes = _last_changes(_decode(rows), serving.companion("keyless_lines", FILE_LINE), batch)
+        serving.write_valid(serving.completed(changes, unless_behind=LINE_ORDER), batch)
 
     return run_batches(lines, write, checkpoint, schedule)
 
 
+def copy_through_files(source: KeyedStore, folder: str, target: KeyedStore, space: Namespace) -> Table:
+    """Export ``source`` to ``folder``, and stream the names and prices in its files into ``target``."""
+    return reload_export(JsonExport(space.spark, folder).replace(source.read()), target, space)
+
+
+def reload_export(
+    export: JsonExport, target: KeyedStore, space: Namespace, schedule: Schedule = UNTIL_DRAINED
+) -> Table:
+    """Write the names and prices in an export's unread files to any keyed table, one row per id and batch.
+
+    Returns a table of the ``lines_read`` for each ``item_id`` in each batch.
+    """
+    deliveries = space.table("reloaded_lines", record(item_id=LONG, lines_read=LONG))
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        items = materialize(_decode(rows))
+        changes = _last_changes(items, space.table("keyless_lines", FILE_LINE), batch)
+        target.upsert(changes.drop(*LINE_ORDER), batch)
+        deliveries.append(items.groupBy("item_id").agg(F.count("*").alias("lines_read")), batch)
+
+    run_batches(stream_dropped_files(space.spark, export.pattern), write, space.checkpoint("reload"), schedule)
+    return deliveries
+
+
 def deliver_names_and_prices(
     lines: DataFrame,
     writer: RowWriter,
@@ -80,3 +102,27 @@ def json_files_row_writer(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint = space.checkpoint("row_writer")
     deliver_names_and_prices(lines, target.writer(), checkpoint, shuffle_partitions(spark))
     return target.read()
+
+
+def export_reload_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A second keyed table, fed from the files of an export that has replaced an outdated one."""
+    serving = starting_serving_table(spark, data_dir)
+    space, folder = serving.space, serving.space.path("export")
+    JsonExport(spark, folder).replace(serving.items())
+    serving.upsert(read_input(spark, data_dir, "catalog_items").where(is_expensive()))
+    target = space.keyed_table("reloaded", pick(ITEM, "item_id", *NAME_AND_PRICE.names), ["item_id"])
+    deliveries = copy_through_files(serving, folder, target, space).read()
+    return target.read().join(deliveries.groupBy("item_id").agg(F.sum("lines_read").alias("lines_read")), "item_id")
+
+
+def _decode(lines: DataFrame) -> DataFrame:
+    """Id, name and price of each line. Only a line without an id keeps its text."""
+    items = decode_lines(number_lines(lines), "item_id", *NAME_AND_PRICE.names)
+    return items.withColumn("line_text", F.when(F.col("item_id").isNull(), F.col("line_text")))
+
+
+def _last_changes(items: DataFrame, quarantine: Table, batch: Batch) -> DataFrame:
+    """The last line of each id; the lines without one go to ``quarantine``."""
+    last = materialize(last_per_key(items, key_or_own_row("item_id", LINE_ORDER), LINE_ORDER))
+    quarantine.append(last.where("item_id IS NULL"), batch)
+    return last.where("item_id IS NOT NULL").select("item_id", *NAME_AND_PRICE.names, *LINE_ORDER)

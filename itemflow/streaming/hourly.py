@@ -1,26 +1,31 @@
 """Volume and price figures for each hour of sending: kept open for late messages, or made final."""
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemflow.frames import materialize, stack
+from itemflow.frames import collect_small, local_rows, materialize, stack
 from itemflow.functions.amounts import is_expensive, is_finite
 from itemflow.functions.times import hour_start, time_literal
+from itemflow.operators.keyed import lookup
+from itemflow.operators.ordered import KeyedOrder, Running
 from itemflow.operators.records import decode_messages
-from itemflow.schemas import DOUBLE, FLOAT, LONG, MESSAGE, MESSAGE_ID, TIME, record
-from itemflow.sources.inputs import stream_input
+from itemflow.schemas import DOUBLE, FLOAT, INT, LONG, MESSAGE, MESSAGE_ID, TIME, record
+from itemflow.sources.inputs import read_input, stream_input
 from itemflow.sources.keyed_table import KeyedTable
 from itemflow.sources.namespace import Namespace
 from itemflow.sources.tables import Batch
-from itemflow.streaming.runner import UNTIL_DRAINED, Schedule
+from itemflow.sources.topic import EARLIEST, MAX_TOPIC_PARTITIONS
+from itemflow.streaming.runner import UNTIL_DRAINED, Schedule, run_in_order
 from itemflow.streaming.state import add_to_totals, run_once_per_message
 
 HOUR_FIGURES = record(
     hour_start=TIME, messages=LONG, over_500=LONG, min_price=FLOAT, max_price=FLOAT, mean_price=DOUBLE
 )
 HOUR_TOTALS = record(HOUR_FIGURES, price_sum=DOUBLE, price_count=LONG)
+_PROGRESS = record(msg_partition=INT, last_offset=LONG, clock=TIME)
 
 # How the figures of two sets of messages of one hour combine.
 _MERGES = {
@@ -40,7 +45,7 @@ def keep_hourly_figures(
     hours = space.keyed_table("hourly_figures", HOUR_TOTALS, ["hour_start"])
 
     def add(prices: DataFrame, batch: Batch) -> None:
-        hours.upsert(_with_mean(add_to_totals(hours, _contributions(prices), _MERGES)), batch)
+        hours.write_valid(_with_mean(add_to_totals(hours, _contributions(prices), _MERGES)), batch)
 
     prices = decode_messages(messages, "price").select(*MESSAGE_ID, "sent_at", "price")
     run_once_per_message(prices, add, space, "hourly_figures", schedule)
@@ -48,42 +53,73 @@ def keep_hourly_figures(
 
 
 class FinalHours:
-    """Emits each hour's figures once, when a message is seen that was sent ``grace`` after its end.
+    """Emits each hour's figures once and for good, and sets the messages that missed it aside.
 
-    Messages of later batches for such an hour are set aside in ``late_messages``. This is the rule
-    of a watermark; Spark's own is not used because it drops the late rows without a trace.
+    Each partition has a clock: the latest time of sending so far, in the order of its offsets. A
+    message is late if that clock had already passed its hour's end by ``grace``. An hour is final
+    when the clocks of all ``partitions`` have. Neither depends on where batches are cut, as they would
+    under Spark's watermark, which also drops late rows without a trace.
     """
 
-    def __init__(self, space: Namespace, grace: timedelta = timedelta(minutes=10)):
+    def __init__(self, space: Namespace, partitions: Iterable[int], grace: timedelta = timedelta(minutes=10)):
         self._space = space
+        self._start = [(number, EARLIEST, datetime.min.isoformat()) for number in partitions]
         self._grace = grace
         self.final_hours = space.table("final_hours", HOUR_FIGURES)
         self.open_hours = space.table("open_hours", HOUR_TOTALS)
         self.late_messages = space.table("late_messages", MESSAGE)
 
     def run(self, messages: DataFrame, schedule: Schedule = UNTIL_DRAINED) -> bool:
-        """Take in a stream. The hours that are still open at its end stay so for the next run."""
-        prices = decode_messages(messages, "price").drop("is_object")
-        return run_once_per_message(prices, self._add, self._space, "final_hours", schedule)
-
-    def _add(self, prices: DataFrame, batch: Batch) -> None:
+        """Take in an ordered stream. The hours that are still open at its end stay so for the next run."""
+        return run_in_order(messages, "msg_offset", self._add, self._space.checkpoint("final_hours"), schedule)
+
+    def report(self) -> DataFrame:
+        """Each hour's figures, whether it ``is_final``, and its number of ``late_messages``."""
+        hours = stack(
+            self.final_hours.read().withColumn("is_final", F.lit(True)),
+            self.open_hours.read().select(*HOUR_FIGURES.names, F.lit(False).alias("is_final")),
+        )
+        late = self.late_messages.read().groupBy(hour_start(F.col("sent_at")).alias("hour_start"))
+        is_final = F.coalesce("is_final", self._is_over(F.col("hour_start"), time_literal(self._closed_at())))
+        counted = hours.join(late.agg(F.count("*").alias("late_messages")), "hour_start", "full")
+        return counted.withColumn("is_final", is_final).fillna(0, ["messages", "over_500", "late_messages"])
+
+    def _add(self, deliveries: DataFrame, batch: Batch) -> None:
         if self.open_hours.has(batch):
             return
-        stored = self.open_hours.properties().get("latest_sent")
-        latest_sent = datetime.fromisoformat(stored) if stored else datetime.min
-        is_late = self._is_over(hour_start(F.col("sent_at")), latest_sent)
-        self.late_messages.append(prices.where(is_late), batch)
+        stored = self.open_hours.properties().get("progress", self._start)
+        progress = {number: (offset, datetime.fromisoformat(clock)) for number, offset, clock in stored}
+        messages = self._judge(deliveries, progress)
+        self.late_messages.append(messages.where("is_late"), batch)
+
+        ends = messages.groupBy("msg_partition").agg(F.max("msg_offset"), F.max(F.greatest("clock", "sent_at")))
+        progress |= {number: end for number, *end in collect_small(ends, MAX_TOPIC_PARTITIONS, "partitions")}
+        closed_at = max(self._closed_at(), min((clock for _, clock in progress.values()), default=datetime.min))
 
-        parts = stack(self.open_hours.read(), _contributions(prices.where(~is_late)))
+        parts = stack(self.open_hours.read(), _contributions(decode_messages(messages.where("NOT is_late"), "price")))
         merged = (merge(name).alias(name) for name, merge in _MERGES.items())
         hours = materialize(_with_mean(parts.groupBy("hour_start").agg(*merged)))
-        latest_sent = max(latest_sent, prices.agg(F.max("sent_at")).first()[0] or latest_sent)
-        is_over = self._is_over(F.col("hour_start"), latest_sent)
+        is_over = self._is_over(F.col("hour_start"), time_literal(closed_at))
         self.final_hours.append(hours.where(is_over), batch)
-        self.open_hours.replace(hours.where(~is_over), batch, latest_sent=latest_sent.isoformat())
+        stored = [(number, offset, clock.isoformat()) for number, (offset, clock) in progress.items()]
+        self.open_hours.replace(hours.where(~is_over), batch, progress=stored, closed_at=closed_at.isoformat())
+
+    def _judge(self, deliveries: DataFrame, progress: dict[int, tuple[int, datetime]]) -> DataFrame:
+        """Each new message once, with whether it ``is_late``."""
+        known = local_rows(self._space.spark, [(number, *state) for number, state in progress.items()], _PROGRESS)
+        placed = lookup(deliveries.distinct(), known, ["msg_partition"], ["msg_offset"], keys_like=deliveries)
+        new = materialize(placed.where("last_offset IS NULL OR msg_offset > last_offset"))
+        earlier = {"earlier": Running(F.max, F.col("sent_at"))}
+        in_order = KeyedOrder(new, ["msg_partition"], ["msg_offset"]).running(new, earlier)
+        # A partition that was not announced starts at the time up to which hours are already final.
+        clock = F.greatest("earlier", "clock", time_literal(self._closed_at()))
+        return materialize(in_order.withColumn("is_late", self._is_over(hour_start(F.col("sent_at")), clock)))
 
-    def _is_over(self, hour: Column, latest_sent: datetime) -> Column:
-        return hour + F.lit(timedelta(hours=1) + self._grace) <= time_literal(latest_sent)
+    def _closed_at(self) -> datetime:
+        return datetime.fromisoformat(self.open_hours.properties().get("closed_at", datetime.min.isoformat()))
+
+    def _is_over(self, hour: Column, clock: Column) -> Column:
+        return hour + F.lit(timedelta(hours=1) + self._grace) <= clock
 
 
 def topic_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +129,15 @@ def topic_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.read().select(*HOUR_FIGURES.names)
 
 
+def hourly_stats_with_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's figures, whether they were emitted for good, and the messages that missed it."""
+    partitions = read_input(spark, data_dir, "topic_messages").select("msg_partition").distinct()
+    numbers = [number for (number,) in collect_small(partitions, MAX_TOPIC_PARTITIONS, "partitions")]
+    job = FinalHours(Namespace.fresh(spark, "hourly"), numbers)
+    job.run(stream_input(spark, data_dir, "topic_messages", ordered=True))
+    return job.report()
+
+
 def _contributions(prices: DataFrame) -> DataFrame:
     """Each message as the figures of an hour that holds only it."""
     price = F.when(is_finite(F.col("price")), F.col("price"))

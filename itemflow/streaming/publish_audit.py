@@ -67,7 +67,7 @@ class PublishAudit:
             forward=True,
         )
         spare = self._limit_micros() - micros_between(F.col("at"), F.col("matched"))
-        self._matches.upsert(matched.withColumn("spare_micros", F.when(spare >= 0, spare)), batch)
+        self._matches.write_valid(matched.withColumn("spare_micros", F.when(spare >= 0, spare)), batch)
 
     def _affected_events(self, folders: list[str]) -> DataFrame:
         """The last batch's events, and the earlier ones of equal name and price around their time."""

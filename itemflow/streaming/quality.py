@@ -10,7 +10,15 @@ from itemflow.frames import materialize, stack
 from itemflow.functions.times import sent_day
 from itemflow.operators.keyed import lookup
 from itemflow.operators.records import decode_messages
-from itemflow.operators.rules import DAILY_SUITE, Rule, add_verdicts, count_breaches, run_rules
+from itemflow.operators.rules import (
+    DAILY_SUITE,
+    Rule,
+    add_verdicts,
+    apply_tolerances,
+    count_breaches,
+    run_rules,
+    with_tolerances,
+)
 from itemflow.operators.serving import expensive_versions
 from itemflow.schemas import (
     BOOLEAN,
@@ -40,10 +48,6 @@ DAILY_RESULT = record(
     success=BOOLEAN,
 )
 
-# On an ordinary day up to a tenth of the messages break each daily rule, as the topic also carries
-# the cheap items. A gate without tolerance would therefore hold back everything.
-GATE_TOLERANCE_PERCENT = 20.0
-
 
 def check_topic(
     messages: DataFrame,
@@ -57,7 +61,7 @@ def check_topic(
     def add(rows: DataFrame, batch: Batch) -> None:
         counts = count_breaches(rows, suite, by=["sent_day"])
         totals = add_to_totals(results, counts, dict.fromkeys(RULE_COUNTS.names, F.sum))
-        results.upsert(add_verdicts(totals), batch)
+        results.write_valid(add_verdicts(totals), batch)
 
     run_once_per_message(_checked_fields(messages, suite), add, space, "daily_results", schedule)
     return results
@@ -67,19 +71,14 @@ class QualityGate:
     """Serves the batches of the topic that pass a suite, and holds the others back for review.
 
     A batch that spans several days, as when catching up, is checked day by day. One bad day then
-    neither holds back the others nor hides among them.
+    neither holds back the others nor hides among them. The gate goes by ``passed``, which respects
+    each rule's tolerance; the stored ``success`` is strict, as in all other results.
     """
 
-    def __init__(
-        self,
-        serving: ServingTable,
-        suite: Sequence[Rule] = DAILY_SUITE,
-        tolerated_percent: float = GATE_TOLERANCE_PERCENT,
-    ):
+    def __init__(self, serving: ServingTable, suite: Sequence[Rule] = DAILY_SUITE):
         self.serving = serving
         self._suite = suite
-        self._tolerated_percent = tolerated_percent
-        verdict = record(DAILY_RESULT, batch_no=LONG, passed=BOOLEAN)
+        verdict = record(DAILY_RESULT, allowed_share=DOUBLE, passed=BOOLEAN, batch_no=LONG, served=BOOLEAN)
         self.verdicts = serving.companion("gate_verdicts", verdict)
         self.held = serving.companion("held_messages", record(MESSAGE, batch_no=LONG, sent_day=DATE))
 
@@ -94,13 +93,14 @@ class QualityGate:
 
     def _decide(self, messages: DataFrame, batch: Batch) -> None:
         checked = _checked_fields(messages, self._suite)
-        results = materialize(run_rules(checked, self._suite, ["sent_day"], self._tolerated_percent))
+        strict = run_rules(checked, self._suite, ["sent_day"])
+        results = materialize(apply_tolerances(strict, self._suite, ["sent_day"]))
         days = results.groupBy("sent_day").agg(
-            F.bool_and("success").alias("passed"), F.lit(batch.number).alias("batch_no")
+            F.bool_and("passed").alias("served"), F.lit(batch.number).alias("batch_no")
         )
         checked = lookup(messages.select("*", sent_day()), days, ["sent_day"], MESSAGE_ID)
-        self.held.append(checked.where("NOT passed"), batch)
-        write_versions(self.serving, expensive_versions(checked.where("passed IS NOT FALSE")), batch)
+        self.held.append(checked.where("NOT served"), batch)
+        write_versions(self.serving, expensive_versions(checked.where("served IS NOT FALSE")), batch)
         self.verdicts.append(results.join(days, "sent_day"), batch)
 
 
@@ -112,10 +112,11 @@ def topic_quality_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_quality_gate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, what the gate saw and held back, and how many served rows are from that day."""
-    gate = QualityGate(starting_serving_table(spark, data_dir))
+    suite = with_tolerances(DAILY_SUITE, read_input(spark, data_dir, "rule_tolerances"))
+    gate = QualityGate(starting_serving_table(spark, data_dir), suite)
     gate.run(stream_input(spark, data_dir, "topic_messages"))
 
-    batches = gate.verdicts.read().groupBy("sent_day", "batch_no", "passed")
+    batches = gate.verdicts.read().groupBy("sent_day", "batch_no", "served")
     days = read_input(spark, data_dir, "topic_messages").select(*MESSAGE_ID, sent_day()).distinct()
     facts = stack(
         batches.agg(F.max("element_count").alias("size"), F.max("unexpected_percent").alias("worst")),
@@ -124,7 +125,7 @@ def batch_quality_gate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return facts.groupBy("sent_day").agg(
         F.count("batch_no").alias("batches"),
-        F.count_if("passed").alias("batches_served"),
+        F.count_if("served").alias("batches_served"),
         F.max("worst").alias("worst_unexpected_percent"),
         F.sum("size").alias("messages"),
         F.count("held").alias("messages_held"),

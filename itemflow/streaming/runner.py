@@ -1,18 +1,27 @@
 """Starting a stream that hands its batches to a function, and ending it cleanly."""
 
+import json
+import math
 import time
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from itemflow.frames import scratch_scope
+from itemflow.filesystem import FileSystem
+from itemflow.frames import estimated_bytes, materialize, scratch_scope
+from itemflow.session import batch_bytes
 from itemflow.sources.tables import Batch
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 
+# The batches that ``run_in_order`` cuts from one backlog are numbered within a block of this size.
+_NUMBERS_PER_BACKLOG = 2**32
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -41,6 +50,31 @@ def run_batches(
     return wait(start(batch_writer(stream, handle, output_mode), checkpoint, schedule), schedule)
 
 
+def run_in_order(
+    stream: DataFrame, order: str, handle: BatchHandler, checkpoint: str, schedule: Schedule = UNTIL_DRAINED
+) -> bool:
+    """Like ``run_batches``, for a job whose batches must follow the integer column ``order``.
+
+    ``stream`` hands over its whole backlog, which is cut into ranges of bounded size. Each range is a
+    batch of its own, already materialized. The cuts are saved with the checkpoint, so after a failure
+    the batches are the same, and those that a table has taken are not done again.
+    """
+
+    def handle_ranges(rows: DataFrame, backlog: Batch) -> None:
+        rows = materialize(rows)
+        cuts = _saved_cuts(rows, order, f"{checkpoint}/cuts/{backlog.number}")
+        if cuts:
+            # Sorted files let each range skip all others.
+            rows = materialize(rows.orderBy(order))
+        for number, (low, high) in enumerate(zip([None, *cuts], [*cuts, None], strict=True)):
+            part = rows if low is None else rows.where(F.col(order) > low)
+            part = part if high is None else part.where(F.col(order) <= high)
+            with scratch_scope(rows.sparkSession):
+                handle(part, Batch(backlog.writer, backlog.number * _NUMBERS_PER_BACKLOG + number))
+
+    return run_batches(stream, handle_ranges, checkpoint, schedule)
+
+
 def batch_writer(stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> DataStreamWriter:
     """A writer that calls ``handle`` with each batch; after a failure, again with an equal ``Batch``.
 
@@ -81,6 +115,19 @@ def wait(query: StreamingQuery, schedule: Schedule) -> bool:
             query.stop()
 
 
+def _saved_cuts(rows: DataFrame, order: str, path: str) -> list[int]:
+    files = FileSystem(rows.sparkSession, path)
+    if files.exists(path):
+        return json.loads(files.read_text(path))
+    count = math.ceil(estimated_bytes(rows) / batch_bytes(rows.sparkSession))
+    shares = [number / count for number in range(1, count)]
+    cuts = sorted(set(map(int, rows.approxQuantile(order, shares, 0.1 / count)))) if shares else []
+    unfinished = f"{path}.{uuid.uuid4().hex}"
+    files.create_text(unfinished, json.dumps(cuts))
+    files.move(unfinished, path)
+    return cuts
+
+
 def _finish_current_batch(query: StreamingQuery) -> None:
     """Cutting the batch off would be safe, but a batch longer than the run would never get done."""
 

@@ -1,7 +1,7 @@
 """Bursts of edits to one item name.
 
 Spark's session windows either drop late rows or emit every session anew with each batch. Here a
-batch is merged into the stored sessions of its own names, and only what changed is written.
+batch is merged into the stored sessions of its own names and times, and only what changed is written.
 """
 
 from datetime import timedelta
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from itemflow.frames import cached, stack
 from itemflow.functions.times import clock_seconds
+from itemflow.operators.keyed import lookup
 from itemflow.operators.writes import of_kind
 from itemflow.schemas import DOUBLE, LONG, STRING, TIME, record
 from itemflow.sources.inputs import stream_input
@@ -36,8 +37,12 @@ def keep_edit_sessions(
 
     def add(edits: DataFrame, batch: Batch) -> None:
         with cached(_fragments(edits, gap)) as new:
-            stored = sessions.get(new.select("item_name"))
-            sessions.upsert(_changes(stored, new, gap), batch)
+            reach = new.groupBy("item_name").agg(
+                (F.min("started_at") - F.lit(gap)).alias("earliest"), (F.max("ended_at") + F.lit(gap)).alias("latest")
+            )
+            stored = lookup(sessions.get(new.select("item_name")), reach, ["item_name"], ["started_at"], keys_like=new)
+            near = stored.where("ended_at >= earliest AND started_at <= latest").select(*SESSION.names)
+            sessions.write_valid(_changes(near, new, gap), batch)
 
     edits = of_kind(requests, "upsert", "update").dropna(subset="item_name")
     edits = edits.select("item_name", "received_at", "seq", "price")

@@ -48,7 +48,7 @@ def run_once_per_message(
             new = placed.join(earlier, _BLOCK, "left").where("coalesce(seen, 0) & bit = 0")
             handle(new.select(*deliveries.columns), batch)
             marks = stack(earlier, placed.select(*_BLOCK, F.col("bit").alias("seen")))
-            ledger.upsert(marks.groupBy(*_BLOCK).agg(F.bit_or("seen").alias("seen")), batch)
+            ledger.write_valid(marks.groupBy(*_BLOCK).agg(F.bit_or("seen").alias("seen")), batch)
 
     return run_batches(messages, handle_new, space.checkpoint(name), schedule)
 

@@ -67,6 +67,7 @@ def odd_tables(seed=0):
             (14, "", "unique", "item_id", None, None, None, None),
         ],
         "rule_results": _rule_results(draw),
+        "rule_tolerances": [(1, 0.5), (2, 0.75), (9, None), (10, -1.0), (12, 1.0), (99, 0.5)],
     }
 
 

@@ -12,6 +12,7 @@ class SequentialService:
     def __init__(self, catalog, new_ids_are_known=False):
         self.rows = {row[0]: (*row[:3], *(x and float32(x) for x in row[3:])) for row in catalog}
         self.highest_id = max(self.rows, default=0)
+        self.changed_ids = []
         self._addressable_up_to = math.inf if new_ids_are_known else self.highest_id
 
     def serve_all(self, requests):
@@ -38,6 +39,7 @@ class SequentialService:
         if not self._addressed(call):
             return "not_found", 0, NO_ROW
         del self.rows[call["path_id"]]
+        self.changed_ids.append(call["path_id"])
         return "deleted", 1, NO_ROW
 
     def _update(self, call):
@@ -49,6 +51,7 @@ class SequentialService:
             return "rejected" if ids else "not_found", 0, NO_ROW
         for item_id in ids:
             self.rows[item_id] = (item_id, call["item_name"], *values)
+        self.changed_ids += ids
         return "updated", len(ids), self.rows[ids[0]]
 
     def _upsert(self, call):
@@ -77,6 +80,7 @@ class SequentialService:
 
     def _add(self, name, values):
         self.highest_id += 1
+        self.changed_ids.append(self.highest_id)
         self.rows[self.highest_id] = (self.highest_id, name, *values)
         return self.rows[self.highest_id]
 

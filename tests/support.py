@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 import struct
 import threading
 import uuid
@@ -15,6 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from itemflow.schemas import ITEM_FIELDS
@@ -86,6 +88,24 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable(plan):
+    """No join of all rows with all rows, and no Python call for each row."""
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
+
+
+@contextmanager
+def written_plans():
+    """Collect the plan of every file write in the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *args, **options):
+        plans.append(physical_plan(writer._df))
+        return write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield plans
+
+
 @contextmanager
 def side_by_side(request, run):
     """Start ``run(name)`` for the selected tests of a module; small jobs leave most cores idle."""

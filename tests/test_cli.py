@@ -62,12 +62,16 @@ def test_an_export_can_be_loaded_as_dropped_files(spark, run, tmp_path, capsys):
     assert prices(spark, "serving.items") == served
 
 
-def test_a_relational_table_is_checked_imported_and_written(spark, run):
+def test_a_relational_table_is_checked_imported_and_written(spark, run, monkeypatch):
     database = RelationalDatabase.configured(spark)
     database.append("stock", local_rows(spark, [item(1), item(2, price=5.0)], ITEM))
     with default_settings(spark, {JDBC_URL_SETTING: database.url}):
         assert run("check", "stock", "--in-database") == CHECK_FAILED
         assert run("from-database", "stock") == run("to-database", "stock_copy") == 0
+    # The password is made up for the test; this database checks none.
+    monkeypatch.setenv("SHOP_PASSWORD", "made-up")
+    login = ["--url", database.url, "--user", "APP", "--password-variable", "SHOP_PASSWORD"]
+    assert run("to-database", "stock_copy", *login, "--driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver") == 0
     assert_same_rows(database.scan("stock_copy"), [item(1), item(2, price=5.0)])
 
 

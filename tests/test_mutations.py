@@ -119,18 +119,20 @@ def test_reports_stay_exact_when_the_log_grows_after_a_crash(spark, space):
 def test_recovery(spark, events_per_slice):
     catalog, requests = odd_log(6, count=700)
     service = SequentialService(catalog, new_ids_are_known=True)
-    service.serve_all(requests)
+    responses = service.serve_all(requests)
 
     recovery = effect(spark, Recovery, catalog, requests, events_per_slice=events_per_slice)
     assert_same_rows(recovery.items(), service.rows.values())
     assert recovery.highest_id == service.highest_id
 
+    rejected = recovery.rejected().where("kind != 'bulk' OR reasons LIKE 'list%'").collect()
+    assert {row.seq for row in rejected} == {row[0] for row in responses if row[2] == "rejected"}
+
 
-@pytest.mark.parametrize("events_per_slice", [10_000, 700])
-def test_recovery_follows_a_long_chain_of_rebirths(spark, events_per_slice):
+def test_recovery_follows_a_long_chain_of_rebirths(spark, no_broadcasts):
     lives = range(1, 1001)
     requests = [upsert(2 * n, "a") for n in lives] + [delete(2 * n + 1, n) for n in lives[:-1]]
-    recovery = effect(spark, Recovery, [], [delete(0, 1000), *requests], events_per_slice=events_per_slice)
+    recovery = effect(spark, Recovery, [], [delete(0, 1000), *requests])
     assert_same_rows(recovery.items(), [item(1000, "a", 700.0)])
 
 

@@ -84,7 +84,9 @@ def test_repeating_a_checkpoint_replaces_that_run_only(spark, space):
     assert repeated.success and repeated.run.name.startswith("20260329-220000")
     overview = store.overview.read().select("run_at", "rules", "passed", "is_latest")
     assert_same_rows(overview, [(START, 2, 1, False), (next_day, 2, 2, True)])
-    assert dict(store.metrics(repeated.run).read().collect())["2.price_between.element_count"] == 2
+    assert store.limits(repeated.run, ["2.price_between.element_count"]) == {"2.price_between.element_count": 2}
+    with pytest.raises(LookupError, match="row_count"):
+        store.limits(repeated.run, ["row_count"])
 
 
 def test_a_daily_run_does_nothing_twice_and_the_next_builds_on_it(spark, space):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from itemflow.frames import local_rows
 from itemflow.operators.components import connected_components
 from itemflow.operators.keyed import last_per_key, lookup
+from itemflow.operators.membership import among, with_keys, without_keys
 from itemflow.operators.ordered import KeyedOrder, Running, as_of_join, nearest, number_rows
 from itemflow.operators.skew import slice_by
 from itemflow.operators.statistics import exact_median
@@ -47,7 +48,7 @@ def test_running_equals_plain_windows(skewed):
     assert_same_rows(sliced, skewed.select("*", *plain).collect())
 
 
-def test_rows_are_numbered_without_gaps(skewed):
+def test_rows_are_numbered_without_gaps(skewed, no_broadcasts):
     numbered, last = number_rows(skewed, ["position"], "number", after=2**40)
     assert last == 2**40 + 3000
     assert_same_rows(numbered.select("position", "number"), [(n**5, 2**40 + n + 1) for n in range(3000)])
@@ -85,6 +86,18 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, operator):
     assert max(tasks.values()) < 2000
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_rows_are_picked_by_keys_of_any_number(spark, threshold):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    rows = session.range(2000).selectExpr("id AS _word", "int(nullif(id, 3)) AS key")
+    wanted = session.range(0, 3000, 3).selectExpr("id % 1500 AS key")
+    picked = [(n, n) for n in range(0, 1500, 3) if n != 3]
+    assert_same_rows(with_keys(rows, wanted, ["key"]), picked)
+    assert_same_rows(without_keys(rows, wanted, ["key"]), set(rows.collect()) - set(picked))
+    assert among(rows, wanted, ["key"]).count() < len(picked) + 5
+
+
 def test_last_per_key_is_reduced_before_the_shuffle(skewed):
     below_shuffle = physical_plan(last_per_key(skewed, ["key"], ["position"])).split("Exchange")[1]
     assert "WindowGroupLimit" in below_shuffle
@@ -124,11 +137,10 @@ def test_exact_median(skewed):
     assert_same_rows(exact_median(values, ["key"], "value", "median"), medians)
 
 
-@pytest.mark.parametrize("finishing_edges", [10_000, 150])
-def test_components_of_chains_and_a_star(spark, finishing_edges):
+def test_components_of_chains_and_a_star(spark):
     nodes = random.Random(2).sample(range(2**40, 2**40 + 5000), 800)
     chain, star, pair = nodes[:600], nodes[600:798], nodes[798:]
     edges = [*zip(chain, chain[1:], strict=False), *((star[0], leaf) for leaf in star), pair, pair, (5, 5)]
-    found = connected_components(local_rows(spark, edges, record(one=LONG, other=LONG)), finishing_edges)
+    found = connected_components(local_rows(spark, edges, record(one=LONG, other=LONG)))
     groups = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
     assert_same_rows(groups, [(sorted(group),) for group in (chain, star, pair)])

@@ -6,6 +6,8 @@ import time
 from collections import Counter
 from datetime import datetime
 
+import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from itemflow.frames import local_rows
@@ -19,7 +21,7 @@ from itemflow.sources.generator import generate_requests
 from itemflow.sources.inputs import read_input
 from itemflow.sources.lines import read_dropped_files
 from itemflow.sources.tables import Batch
-from itemflow.sources.topic import TopicLog, from_kafka, to_kafka
+from itemflow.sources.topic import EARLIEST, TopicLog, from_kafka, kafka_assignment, to_kafka
 from itemflow.streaming.producer import emit_requests
 from itemflow.streaming.runner import Schedule
 from tests.support import assert_same_rows, float32, item, physical_plan
@@ -38,7 +40,7 @@ def test_a_topic_log_keeps_the_order_within_and_across_batches(spark, space):
     topic.publish(versions(spark, {1: 5.0}))
     messages = decode_messages(topic.read()).orderBy("msg_offset").collect()
     assert [message.price for message in messages] == [1.0, 2.0, 3.0, 4.0, 5.0]
-    assert len({message.msg_offset for message in messages}) == 5
+    assert [message.msg_offset for message in messages] == list(range(5))
     assert len({(message.msg_key, message.msg_partition) for message in messages}) == 1
 
 
@@ -63,6 +65,13 @@ def test_kafka_columns(spark):
     assert received.collect() == [(*position, 1.0), (*position, 2.0)]
 
 
+def test_kafka_is_told_where_to_start_in_each_partition():
+    assert kafka_assignment("items", {0: 7, 3: EARLIEST}) == {
+        "assign": '{"items": [0, 3]}',
+        "startingOffsets": '{"items": {"0": 7, "3": -2}}',
+    }
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
     files = {"large.json": [f"line {n}" if n % 7 else "" for n in range(3000)], "a b+é%.json": ["only"]}
     for name, lines in files.items():
@@ -76,7 +85,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
 
 
 def test_a_relational_table_is_scanned_in_parallel_with_filters_pushed_down(spark):
-    rows = [item(n * 2**33, price=float(n)) for n in range(-20, 20)] + [(None, *item(0)[1:])]
+    rows = [item(n * 2**33, price=float(n)) for n in range(-20, 20)]
     database = RelationalDatabase.configured(spark)
     database.append("stock", local_rows(spark, rows, ITEM))
     scanned = database.scan("stock")
@@ -85,6 +94,17 @@ def test_a_relational_table_is_scanned_in_parallel_with_filters_pushed_down(spar
     assert "GreaterThan(price" in physical_plan(scanned.where("price > 5"))
 
 
+def test_a_relational_table_has_a_key_and_a_repeated_append_adds_nothing(spark):
+    database = RelationalDatabase.configured(spark)
+    database.append("stock", local_rows(spark, [item(1), item(1)], ITEM))
+    database.append("stock", local_rows(spark, [item(1, "other"), item(2)], ITEM))
+    with pytest.raises(ValueError, match="without item_id"):
+        database.append("stock", local_rows(spark, [item(None)], ITEM))
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        local_rows(spark, [item(2)], ITEM).write.jdbc(database.url, "stock", "append")
+    assert_same_rows(database.scan("stock"), [item(1), item(2)])
+
+
 def test_generated_requests_are_valid_and_uniform(spark, sample_data):
     rows = generate_item_requests(spark, sample_data).collect()
     count = read_input(spark, sample_data, "catalog_items").count()

@@ -1,12 +1,12 @@
 """Every ready-made query that has a SQL specification gives the rows that DuckDB computes for it."""
 
-import re
+from contextlib import nullcontext
 
 import pytest
 
 from itemflow.queries import ready_made_queries
 from itemflow.sql_specs import has_sql_spec, sql_spec
-from tests.support import assert_same_rows, physical_plan, run_sql, side_by_side
+from tests.support import assert_same_rows, assert_scalable, physical_plan, run_sql, side_by_side, written_plans
 
 QUERIES = ready_made_queries()
 
@@ -29,8 +29,12 @@ def runs(request, spark):
         result = QUERIES[name](session, data_dir)
         return result, result.collect()
 
-    with side_by_side(request, run) as results:
+    # Most queries return rows that they have written, so their real work is in the plans of the writes.
+    watching = written_plans() if request.param == "odd_data" else nullcontext([])
+    with watching as plans, side_by_side(request, run) as results:
         yield data_dir, results
+    for plan in plans:
+        assert_scalable(plan)
 
 
 @pytest.mark.parametrize("name", list(filter(has_sql_spec, QUERIES)))
@@ -40,7 +44,7 @@ def test_query_matches_its_sql(runs, name):
     expected_columns, expected_rows = run_sql(data_dir, sql_spec(name))
     assert result.columns == expected_columns
     assert_same_rows(rows, expected_rows)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_scalable(physical_plan(result))
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, sample_data):

@@ -1,8 +1,11 @@
 """What single streaming jobs promise beyond their final table."""
 
 import time
+from collections import Counter
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,20 +13,24 @@ from pyspark.sql import Row
 
 from itemflow.frames import local_rows
 from itemflow.operators.records import decode_messages
+from itemflow.operators.rules import DAILY_SUITE
 from itemflow.plans.topic_upkeep import publish_items
 from itemflow.schemas import ITEM, MESSAGE, SAVED_OFFSET, UPSERT_REQUEST
+from itemflow.session import BATCH_BYTES_SETTING, default_settings
+from itemflow.sources.inputs import read_input
 from itemflow.sources.lines import stream_dropped_files
 from itemflow.sources.row_writer import JsonLinesTarget
 from itemflow.sources.stores import Catalog, ServingTable
 from itemflow.sources.tables import Batch
-from itemflow.sources.topic import TopicLog
-from itemflow.streaming import consumer, dropped_files, text_lines
+from itemflow.sources.topic import TopicLog, in_offset_ranges
+from itemflow.streaming import consumer, dropped_files, runner, text_lines
 from itemflow.streaming.archive import Archive
 from itemflow.streaming.counts import count_messages
-from itemflow.streaming.hourly import FinalHours
-from itemflow.streaming.producer import store_and_publish
-from itemflow.streaming.quality import QualityGate
-from itemflow.streaming.runner import Schedule, run_batches, wait
+from itemflow.streaming.hourly import FinalHours, hourly_stats_with_late_cutoff
+from itemflow.streaming.live_tail import live_tail, live_tail_run
+from itemflow.streaming.producer import run_generator, store_and_publish
+from itemflow.streaming.quality import QualityGate, batch_quality_gate_stream
+from itemflow.streaming.runner import Schedule, run_batches, run_in_order
 from tests.support import (
     START,
     Crash,
@@ -34,6 +41,8 @@ from tests.support import (
     item_json,
     message,
     until_done,
+    write_tables,
+    written_plans,
 )
 
 DAY = 24 * 60
@@ -53,6 +62,23 @@ def prices(serving):
     return {row.item_id: row.price for row in serving.items().collect()}
 
 
+@pytest.fixture
+def started():
+    """The streaming queries that the test starts."""
+    queries, start = [], runner.start
+
+    def start_and_record(*args):
+        queries.append(start(*args))
+        return queries[-1]
+
+    with patch.object(runner, "start", start_and_record):
+        yield queries
+
+
+def seeking(stream):
+    return lambda offsets: stream.where(in_offset_ranges(offsets))
+
+
 def test_the_consumer_filters_first_and_quarantines_messages_without_id(space, topic):
     serving, checkpoint = ServingTable(space), space.checkpoint("consumer")
     keyless = message(4, None, 700.0)
@@ -108,22 +134,66 @@ def test_a_live_tail_skips_the_past_also_after_a_restart(spark, space):
     log, serving = TopicLog(spark, space.path("log")), ServingTable(space)
     checkpoint = space.checkpoint("tail")
     publish_items(local_rows(spark, [item(1)], ITEM), log)
-    tail = consumer.start_live_tail(log, serving, checkpoint)
-    publish_items(local_rows(spark, [item(2), item(3, price=5.0)], ITEM), log)
-    wait(tail, Schedule())
-    assert prices(serving) == {2: 600.0}
-
+    arriving = local_rows(spark, [item(2), item(3, price=5.0)], ITEM)
+    live_tail(log, serving, checkpoint, run_seconds=0.1, meanwhile=lambda: publish_items(arriving, log))
     publish_items(local_rows(spark, [item(4)], ITEM), log)
-    consumer.live_tail(log, serving, checkpoint, run_seconds=1.0)
+    live_tail(log, serving, checkpoint, run_seconds=1.0)
     assert prices(serving) == {2: 600.0, 4: 600.0}
 
 
+def test_a_live_tail_runs_its_time_and_serves_only_what_the_producer_stores(spark, tmp_path):
+    upserts = [(1, START, "upsert", None, "a", "a", "A lamp.", 900.0, 0.25, None)]
+    tables = {"topic_messages": [message(70, 1, 800.0)], "catalog_items": [item(1)], "item_requests": upserts}
+    began = time.monotonic()
+    assert_same_rows(live_tail_run(spark, write_tables(tmp_path, tables)), [item(2, "a", 900.0)])
+    assert time.monotonic() - began >= consumer.RUN_SECONDS
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, space, topic):
+    for first in (2, 0, 1):
+        send(topic, *(message(offset, offset, 900.0) for offset in range(first, 300, 3)))
+    plain, ordered, ranges = space.table("plain"), space.table("ordered"), {}
+
+    def copy_in_order(rows, batch):
+        offsets = sorted(row.msg_offset for row in rows.collect())
+        assert ranges.setdefault(batch.number, offsets) == offsets
+        ordered.append(rows, batch)
+
+    with default_settings(spark, {BATCH_BYTES_SETTING: "4000"}), Crashes():
+        until_done(lambda: run_batches(topic.stream(), plain.append, space.checkpoint("plain")))
+        stream = topic.stream(ordered=True)
+        until_done(lambda: run_in_order(stream, "msg_offset", copy_in_order, space.checkpoint("ordered")))
+    assert sum(ranges.values(), []) == list(range(300))
+    for copy in (plain, ordered):
+        assert copy.head().number >= 3
+        assert_same_rows(copy.read(), topic.read().collect())
+
+
+def test_each_run_of_a_catch_up_reads_only_its_own_range(space, topic, started):
+    for partition, first in [(partition, first) for partition in (0, 1) for first in range(0, 60, 10)]:
+        send(topic, *(message(1000 * partition + first + n, n, 900.0, partition=partition) for n in range(10)))
+    catching_up = consumer.OffsetConsumer("serving", ServingTable(space))
+    catching_up.offsets.load(local_rows(space.spark, [("serving", 0, 30), ("serving", 1, 1030)], SAVED_OFFSET))
+    catching_up.catch_up(topic.read(), seeking(topic.stream()))
+    assert [sum(progress["numInputRows"] for progress in query.recentProgress) for query in started] == [20] * 3
+
+
+def test_a_batch_of_one_item_takes_few_jobs_and_one_scan_of_the_catalog(spark, space, started):
+    catalog, topic = Catalog(space).load(local_rows(spark, [item(1)], ITEM)), TopicLog(spark, space.path("topic"))
+    for _ in range(2):
+        with written_plans() as plans, default_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            run_generator(catalog, topic, space.checkpoint("generator"), Schedule())
+    assert catalog.items().count() == 3 and topic.read().count() == 2
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(started[-1].runId)) <= 12
+    assert "".join(plans).count(catalog.folders()[0]) == 1
+
+
 def test_catching_up_saves_offsets_and_then_has_nothing_to_do(spark, space, topic):
     stream = send(topic, *(message(10 * n, n, 900.0, partition=n % 2) for n in range(12)))
     catching_up = consumer.OffsetConsumer("serving", ServingTable(space))
     catching_up.offsets.load(local_rows(spark, [("serving", 0, 55), ("other", 1, 99)], SAVED_OFFSET))
     for _ in range(2):
-        catching_up.catch_up(topic.read(), stream)
+        catching_up.catch_up(topic.read(), seeking(stream))
         assert catching_up.serving.head().number == 3
     assert set(prices(catching_up.serving)) == {6, 8, 10, 1, 3, 5, 7, 9, 11}
     assert catching_up.position() == {0: 101, 1: 111}
@@ -132,7 +202,7 @@ def test_catching_up_saves_offsets_and_then_has_nothing_to_do(spark, space, topi
 def test_catching_up_reaches_offsets_that_a_double_cannot_hold(space, topic):
     stream = send(topic, *(message(2**62 + n, n, 900.0) for n in range(3)))
     catching_up = consumer.OffsetConsumer("serving", ServingTable(space))
-    catching_up.catch_up(topic.read(), stream)
+    catching_up.catch_up(topic.read(), seeking(stream))
     assert set(prices(catching_up.serving)) == {0, 1, 2} and catching_up.position() == {0: 2**62 + 3}
 
 
@@ -168,34 +238,71 @@ def test_the_archive_has_a_folder_per_day_and_each_sending_once(space, topic):
     assert days == ["sent_day=2026-03-28", "sent_day=2026-03-29"]
 
 
-def test_hours_become_final_and_later_messages_are_set_aside(space, topic):
-    job = FinalHours(space)
-    batches = [
-        [message(1, 1, 600.0, minute=5), message(2, 1, 10.0, minute=69)],
-        [message(3, 1, 200.0, minute=59), message(4, 1, 10.0, minute=70)],
-        [message(3, 1, 200.0, minute=59), message(5, 1, 7.0, minute=30), message(6, 1, 40.0, minute=61)],
+@pytest.mark.parametrize("cuts", [[0, 9], [0, 3, 5, 9]])
+def test_hours_become_final_and_the_same_messages_are_late_under_any_batch_cuts(space, topic, cuts):
+    messages = [
+        message(1, 1, 600.0, minute=5),
+        message(2, 1, 10.0, minute=69),
+        message(3, 1, 200.0, minute=59),
+        message(4, 1, 10.0, minute=70),
+        message(3, 1, 200.0, minute=59),
+        late := message(5, 1, 7.0, minute=30),
+        message(1, 2, 100.0, minute=30, partition=1),
+        message(2, 2, 40.0, minute=75, partition=1),
+        also_late := message(3, 2, 7.0, minute=-100, partition=1),
     ]
-    for number, messages in enumerate(batches):
-        send(topic, *messages)
+    job = FinalHours(space, partitions=[0, 1])
+    for start, end in zip(cuts, cuts[1:], strict=False):
+        assert job.final_hours.read().isEmpty()
+        send(topic, *messages[start:end])
         with Crashes():
-            until_done(lambda: job.run(topic.stream()))
-        assert job.final_hours.read().count() == min(number, 1)
-    assert_same_rows(job.final_hours.read(), [(START, 2, 1, 200.0, 600.0, 400.0)])
-    assert_same_rows(job.open_hours.read().select("messages", "mean_price"), [(3, 20.0)])
-    assert_same_rows(job.late_messages.read(), [batches[2][1]])
+            until_done(lambda: job.run(topic.stream(ordered=True)))
+    assert_same_rows(job.late_messages.read(), [late, also_late])
+    assert_same_rows(
+        job.report(),
+        [
+            (START - timedelta(hours=2), 0, 0, None, None, None, True, 1),
+            (START, 3, 1, 100.0, 600.0, 300.0, True, 1),
+            (START + timedelta(hours=1), 3, 0, 10.0, 40.0, 20.0, False, 0),
+        ],
+    )
+
+
+def test_the_late_messages_of_the_topic_are_those_behind_their_partitions_clock(spark, sample_data):
+    sent = read_input(spark, sample_data, "topic_messages").select("msg_offset", "msg_partition", "sent_at")
+    clocks, counts = {}, Counter()
+    for _, partition, sent_at in sorted(set(sent.collect())):
+        hour = sent_at.replace(minute=0, second=0, microsecond=0)
+        clocks[partition] = max(clocks.get(partition, sent_at), sent_at)
+        counts[hour, hour + timedelta(minutes=70) <= clocks[partition]] += 1
+    expected = [
+        (hour, counts[hour, False], counts[hour, True], hour + timedelta(minutes=70) <= min(clocks.values()))
+        for hour in {hour for hour, _ in counts}
+    ]
+    hours = hourly_stats_with_late_cutoff(spark, sample_data)
+    assert_same_rows(hours.select("hour_start", "messages", "late_messages", "is_final"), expected)
+
+
+def test_the_gate_holds_back_whole_days_and_serves_nothing_of_them(spark, sample_data):
+    days = batch_quality_gate_stream(spark, sample_data).collect()
+    assert sum(day.messages for day in days) == read_input(spark, sample_data, "topic_messages").distinct().count()
+    held = [day for day in days if not day.batches_served]
+    assert 0 < len(held) < len(days) / 2
+    assert all(day.messages_held == day.messages and day.items_served == 0 for day in held)
+    assert all(day.messages_held == 0 for day in days if day.batches_served)
 
 
 def test_the_gate_holds_bad_days_back_until_they_are_released(space, topic):
     good = [message(n, n, 900.0) for n in range(4)] + [message(4, 4, 100.0)]
     bad = [message(5, 0, 800.0, minute=DAY), message(6, 6, 800.0, minute=DAY, description=None)]
-    gate = QualityGate(ServingTable(space), tolerated_percent=20.0)
+    gate = QualityGate(ServingTable(space), [replace(rule, allowed_share=0.2) for rule in DAILY_SUITE])
     send(topic, *good, *bad, *bad)
     with Crashes():
         until_done(lambda: gate.run(topic.stream()))
     assert prices(gate.serving) == dict.fromkeys(range(4), 900.0)
     assert_same_rows(gate.held.read().select(*MESSAGE.names), bad)
-    failed = gate.verdicts.read().where("NOT success").select("rule_name", "unexpected_percent")
-    assert_same_rows(failed, [("description_not_null", 50.0)])
+    failed = gate.verdicts.read().where("NOT success").select("rule_name", "unexpected_percent", "passed")
+    assert_same_rows(failed, [("description_not_null", 50.0, False), ("price_between", 20.0, True)])
 
     gate.run(send(topic, message(7, 0, 700.0, minute=DAY)))
     gate.release(0, (START + timedelta(days=1)).date())

@@ -1,5 +1,6 @@
 """Atomic, repeatable writes; keyed tables; and the stores as SQL sees them."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -7,11 +8,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from itemflow.frames import collect_small, local_rows, materialize, scratch_scope
-from itemflow.plans.serving import backfill, export_table, repair
+from itemflow.plans.serving import backfill, export_table, repair, write_batch
 from itemflow.plans.stores import Warehouse, run_sql
 from itemflow.schemas import ITEM, LONG, MESSAGE, STRING, record
-from itemflow.session import work_folder
+from itemflow.session import default_settings, work_folder
 from itemflow.sources.keyed_table import COMPACTION_INTERVAL
+from itemflow.sources.lines import read_dropped_files
 from itemflow.sources.namespace import Namespace
 from itemflow.sources.stores import Catalog, ServingTable
 from itemflow.sources.tables import Batch, split_write
@@ -20,6 +22,12 @@ from tests.support import Crashes, assert_same_rows, item, message, physical_pla
 VERSIONED = record(key=LONG, version=LONG, text=STRING)
 
 
+def rows_shuffled(plan):
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    own = written.get().value() if written.isDefined() else 0
+    return own + sum(rows_shuffled(children.apply(place)) for place in range(children.size()))
+
+
 def test_a_repeated_batch_is_ignored_but_another_writers_is_not(spark, space):
     table = space.table("numbers")
     for number, batch in enumerate([Batch("a", 0), Batch("a", 1), Batch("a", 0), Batch("b", 0)]):
@@ -54,7 +62,9 @@ def test_a_split_write_is_completed_after_a_crash(spark, space):
     assert_same_rows(large.read(), [(3, "n")])
 
 
-def test_keyed_writes(spark, space):
+@pytest.mark.parametrize("size", ["spark", "no_broadcasts"])
+def test_keyed_writes(spark, space, request, size):
+    request.getfixturevalue(size)
     table = space.keyed_table("versions", VERSIONED, ["key"], ["version"])
     table.load(local_rows(spark, [(1, None, "stored"), (2, None, "stored"), (3, 4, "gone")], VERSIONED))
     table.upsert(local_rows(spark, [(1, 5, None), (4, 5, "new")], VERSIONED))
@@ -70,6 +80,39 @@ def test_keyed_writes(spark, space):
     assert_same_rows(table.read(), current)
     assert "Exchange" not in physical_plan(table.read())
 
+    table.upsert(local_rows(spark, [(3, 2, "older than its removal")], VERSIONED))
+    assert_same_rows(table.read(), current)
+    table.upsert(spark.sql("SELECT 3L AS key, 'back' AS text"))
+    assert_same_rows(table.read(), [*current, (3, 4, "back")])
+
+
+@pytest.mark.parametrize("store", [Catalog, ServingTable])
+def test_a_read_after_a_small_write_neither_shuffles_the_base_nor_loses_its_filter(spark, space, store):
+    table = store(space).load(local_rows(spark, [item(n, price=float(n)) for n in range(10_000)], ITEM))
+    table.upsert(local_rows(spark, [item(9999, price=1.0)], ITEM))
+    for rows in (table.items(), spark.table(table.sql_name)):
+        with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            expensive = rows.where("price > 9000")
+            assert len(expensive.collect()) == 998
+        assert re.search(r"PushedFilters: \[[^]]*price", physical_plan(expensive))
+        assert rows_shuffled(expensive._jdf.queryExecution().executedPlan()) < 10
+
+
+def test_null_and_repeated_keys_are_never_stored(spark, space):
+    serving = ServingTable(space)
+    batch = local_rows(spark, [item(None), item(1, price=700.0), item(1, price=600.0)], ITEM)
+    assert_same_rows(write_batch(batch, serving), [(*item(1, price=700.0), "added")])
+    assert_same_rows(serving.refused.read().select("item_id", "reason"), [(None, "key_null")])
+
+
+def test_the_catalog_refuses_rows_that_break_its_constraints(spark, space):
+    rows = [item(1), item(1), item(7, None), item(8, "x" * 51), item(9, description="x" * 251)]
+    catalog = Catalog(space).replace(local_rows(spark, rows, ITEM))
+    assert_same_rows(catalog.items(), [item(1)])
+    reasons = [(7, "name_null"), (8, "name_long"), (9, "description_long")]
+    assert_same_rows(catalog.refused.read().select("item_id", "reason"), reasons)
+    assert catalog.highest_id() == 1
+
 
 def test_a_keyed_table_compacts_itself(spark, space):
     table = space.keyed_table("versions", VERSIONED, ["key"])
@@ -140,11 +183,14 @@ def test_sql_parameters_are_values(spark):
     assert not spark.catalog.tableExists("named_items")
 
 
-def test_an_export_supersedes_the_one_before(spark, space):
+def test_an_export_replaces_the_one_before(spark, space):
     for rows in ([item(1), item(2)], [item(3)]):
         ServingTable(space).replace(local_rows(spark, rows, ITEM))
         export = export_table(space, "items", space.path("export"))
-    assert_same_rows(spark.read.schema(ITEM).json(export.folders()), [item(3)])
+    assert_same_rows(export.read(), [item(3)])
+    assert read_dropped_files(spark, f"{space.path('export')}/*").count() == 1
+    with pytest.raises(FileExistsError, match="other than an export"):
+        export_table(space, "items", space.path("items"))
 
 
 def test_intermediate_results_go_to_the_shared_folder_and_leave_with_their_scope(spark):
