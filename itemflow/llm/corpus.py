@@ -1,13 +1,8 @@
-"""The corpus tables of a data folder, and ways to pick documents without shuffling all texts."""
-
-from collections.abc import Sequence
+"""The corpus tables of a data folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The size of the Bloom filter that keeps unwanted rows out of a join, in words of 64 bits.
-FILTER_WORDS = 2**20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``."""
@@ -27,39 +22,3 @@ def text_or_empty() -> Column:
 def is_held_out() -> Column:
     """True for the fixed third of the documents that no model learns from, and for a null id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(True))
-
-
-def free_name(rows: DataFrame, name: str) -> str:
-    """A column name like ``name`` that ``rows`` does not use."""
-    taken = {column.lower() for column in rows.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
-
-
-def among(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose ``key`` occurs in ``wanted``, and a few others, without a shuffle.
-
-    An exact join has to follow. The more keys are wanted, the more of the other rows pass.
-    """
-    marked, mark = _mark_possible(rows, wanted, key)
-    return marked.where(F.col(mark)).drop(mark)
-
-
-def without_keys(rows: DataFrame, dropped: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose ``key`` is not in ``dropped``. Only likely matches are shuffled."""
-    marked, mark = _mark_possible(rows, dropped, key)
-    spared = marked.where(F.col(mark)).join(dropped.select(*key), list(key), "left_anti")
-    return marked.where(~F.col(mark)).unionByName(spared).drop(mark)
-
-
-def _mark_possible(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> tuple[DataFrame, str]:
-    """Test ``rows`` against a broadcast Bloom filter of at most ``FILTER_WORDS`` rows."""
-    word, bits, mark = (free_name(rows, name) for name in ("_word", "_bits", "_possible"))
-    key_hash = F.xxhash64(*(F.col(name).cast(wanted.schema[name].dataType) for name in key))
-    own_word = F.pmod(F.shiftright(key_hash, 6), F.lit(FILTER_WORDS))
-    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key_hash, F.lit(64)).cast("int"))
-    words = wanted.groupBy(own_word.alias(word)).agg(F.bit_or(own_bit).alias(bits))
-    tested = rows.join(F.broadcast(words), own_word == F.col(word), "left")
-    possible = F.coalesce(F.col(bits), F.lit(0)).bitwiseAND(own_bit) != 0
-    return tested.withColumn(mark, possible).drop(word, bits), mark

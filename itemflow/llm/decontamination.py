@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemflow.frames import materialize, stack
-from itemflow.llm.corpus import free_name, read_table, text_or_empty
+from itemflow.frames import free_name, materialize, stack
+from itemflow.llm.corpus import read_table, text_or_empty
 from itemflow.llm.texts import Shared, text_function
 from itemflow.llm.winnowing import BenchmarkIndex
 from itemflow.operators.keyed import lookup

@@ -17,14 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemflow.frames import collect_small, materialize, stack
-from itemflow.llm.corpus import among, table_path, text_or_empty, without_keys
+from itemflow.llm.corpus import table_path, text_or_empty
 from itemflow.llm.texts import text_function
 from itemflow.operators.keyed import lookup
+from itemflow.operators.membership import among, without_keys
 from itemflow.schemas import BINARY, BOOLEAN, LONG, STRING, record
 from itemflow.session import default_settings, ship_with_tasks
-from itemflow.sources.inputs import file_stream_reader
 from itemflow.sources.namespace import Namespace
-from itemflow.sources.tables import Batch
+from itemflow.sources.tables import Batch, file_stream_reader
 from itemflow.streaming.runner import UNTIL_DRAINED, Schedule, run_batches
 
 ship_with_tasks(__name__)

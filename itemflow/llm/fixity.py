@@ -9,10 +9,10 @@ cost grows with the damage and not with the archive.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemflow.frames import local_rows, materialize, stack
-from itemflow.llm.corpus import among
+from itemflow.frames import local_rows, materialize
 from itemflow.llm.warc import STRETCH, scan_archive
 from itemflow.operators.keyed import lookup
+from itemflow.operators.membership import with_keys
 from itemflow.schemas import BINARY, LONG, STRING, record
 from itemflow.sources.tables import Table
 
@@ -94,7 +94,7 @@ def _parent(level: str) -> Column:
 def _children(tree: MerkleTree, level: str, parents: DataFrame) -> DataFrame:
     wanted = parents.select(F.struct("file", "position").alias("parent"))
     nodes = tree.level(level).select("*", _parent(level))
-    return among(nodes, wanted, ["parent"]).join(wanted, "parent", "left_semi").drop("parent")
+    return with_keys(nodes, wanted, ["parent"]).drop("parent")
 
 
 def _classify(expected: DataFrame, found: DataFrame) -> DataFrame:

@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemflow.frames import materialize, stack
-from itemflow.llm.corpus import among, read_table, without_keys
+from itemflow.llm.corpus import read_table
 from itemflow.llm.crowded_buckets import BLOCK_DOCUMENTS, remaining_links, unsettled
 from itemflow.llm.shingles import min_hashes, shingle_sets
 from itemflow.llm.stars import star_components
 from itemflow.llm.texts import as_lists, as_structs, from_lists, mix, text_function
 from itemflow.operators.keyed import lookup
+from itemflow.operators.membership import among, with_keys, without_keys
 from itemflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -122,7 +123,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
 def _describe(texts: DataFrame, wanted: DataFrame, method: MinHash) -> DataFrame:
     """The signature and shingles of the ``wanted`` ids, once for each ``variant`` of their text."""
     describe = text_function(method.describe, "signature ARRAY<INT>, shingles ARRAY<BIGINT>")
-    chosen = among(texts, wanted, ["doc_id"]).join(wanted.distinct(), "doc_id", "left_semi").distinct()
+    chosen = with_keys(texts, wanted, ["doc_id"]).distinct()
     described = chosen.select("doc_id", F.xxhash64("text").alias("variant"), describe(F.col("text")).alias("found"))
     return materialize(described.select("doc_id", "variant", "found.*"))
 

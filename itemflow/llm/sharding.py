@@ -12,8 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemflow.frames import materialize
-from itemflow.llm.corpus import free_name, read_table, text_or_empty
+from itemflow.frames import free_name, materialize
+from itemflow.llm.corpus import read_table, text_or_empty
 from itemflow.operators.ordered import KeyedOrder, Running
 
 SHARDS = 16

@@ -208,7 +208,8 @@ def _without_copies(examples: DataFrame) -> DataFrame:
 
     marks = text_function(least_shingles, "array<bigint>")(F.col("text"))
     marked = examples.select("doc_id", "toxic", marks.alias("marks"))
-    firsts = marked.select("*", F.posexplode("marks")).groupBy("toxic", "pos", "col").agg(F.min("doc_id").alias("doc_id"))
+    by_mark = marked.select("*", F.posexplode("marks").alias("place", "mark")).groupBy("toxic", "place", "mark")
+    firsts = by_mark.agg(F.min("doc_id").alias("doc_id"))
     originals = firsts.groupBy("doc_id").count().where(F.col("count") == COPY_MARKS).select("doc_id")
     return examples.join(F.broadcast(examples.sparkSession.createDataFrame(originals.toArrow())), "doc_id")
 
