@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from itemflow.filesystem import FileSystem
 from itemflow.frames import collect_small, materialize, stack
 from itemflow.llm.corpus import table_path, text_or_empty
 from itemflow.llm.texts import text_function
@@ -161,6 +162,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     # The other columns are stored by their places, so that no name can clash.
     names = [name if name in ("doc_id", "text") else f"other_{place}" for place, name in enumerate(docs.columns)]
     docs.toDF(*names).write.parquet(source)
+    FileSystem(space.spark, space.location).remove_on_exit(space.location)
     deduplicator = StreamingDeduplicator(space, source)
     deduplicator.run()
     dropped = materialize(deduplicator.groups().where("NOT kept").select("locator"))

@@ -5,17 +5,16 @@ the one token that ends at ``n`` and may follow the last token of what lies befo
 
     count[n] = count[n - length(token)] + 1
 
-An Aho-Corasick automaton lists the tokens that end at a position, longest first. All strings of a
-batch advance together, one byte at a time.
+An Aho-Corasick automaton lists the tokens that end at a position, longest first, which makes the
+time linear in the string.
 """
 
-import numpy as np
-import pandas as pd
-
 from itemflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+REMEMBERED_PAIRS = 2**18
+
 _BYTE_TOKENS = 256
 
 
@@ -25,99 +24,72 @@ class MergeTable:
     def __init__(self, merges: list):
         symbols = {symbol: byte for byte, symbol in enumerate(_byte_symbols())}
         spellings = [bytes([byte]) for byte in range(_BYTE_TOKENS)]
-        parts = [(byte, byte) for byte in range(_BYTE_TOKENS)]
-        for merge in merges:
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
-            if left + right in symbols or left not in symbols or right not in symbols:
+        self._parts = [(byte, byte) for byte in range(_BYTE_TOKENS)]
+        self._merged: dict[tuple[int, int], int] = {}
+        occurring = set(range(_BYTE_TOKENS))
+        for token, merge in enumerate(merges, start=_BYTE_TOKENS):
+            first, second = merge.split(" ") if isinstance(merge, str) else merge
+            if first + second in symbols or first not in symbols or second not in symbols:
                 raise ValueError("each token must come from one merge of two earlier tokens")
-            symbols[left + right] = len(spellings)
-            parts.append((symbols[left], symbols[right]))
-            spellings.append(spellings[symbols[left]] + spellings[symbols[right]])
-        self._left, self._right = np.array(parts).T
-        self._length = np.array([len(spelling) for spelling in spellings])
-        self._pairs = pd.Index((self._left * len(parts) + self._right)[_BYTE_TOKENS:])
-
-        # A token is never produced if an earlier merge takes bytes from both of its parts.
-        occurs = self._may_follow(self._left, self._right, np.arange(len(parts)))
-        for token in range(_BYTE_TOKENS, len(parts)):
-            occurs[token] &= occurs[parts[token][0]] and occurs[parts[token][1]]
-        self._build_automaton({spellings[token]: token for token in np.flatnonzero(occurs)})
-
-    def prefix_counts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each byte of the strings in ``data``, the tokens of its string up to and with it."""
-        counts = np.zeros(len(data), np.int32)
-        last = np.zeros(len(data), np.int64)
-        lengths = np.diff(offsets)
-        by_length = np.argsort(lengths)
-        starts, lengths = offsets[by_length], lengths[by_length]
-        states = np.zeros(len(starts), np.int64)
-        for done in range(lengths.max(initial=0)):
-            ended = np.searchsorted(lengths, done, "right")
-            starts, lengths = starts[ended:], lengths[ended:]
-            here = starts + done
-            states = self._advance(states[ended:], data[here])
-            tokens = self._longest[states]
-            undecided = np.flatnonzero(self._length[tokens] <= done)
-            while len(undecided):
-                tried = tokens[undecided]
-                before = last[here[undecided] - self._length[tried]]
-                undecided = undecided[~self._may_follow_finally(before, tried)]
-                tokens[undecided] = self._shorter[tokens[undecided]]
-                undecided = undecided[tokens[undecided] >= _BYTE_TOKENS]
-            last[here] = tokens
-            sizes = self._length[tokens]
-            counts[here] = np.where(sizes <= done, counts[here - sizes], 0) + 1
+            left, right = parts = symbols[first], symbols[second]
+            # A token never occurs if an earlier merge takes bytes from both of its parts.
+            if occurring.issuperset(parts) and self._may_follow(left, right):
+                occurring.add(token)
+            symbols[first + second] = self._merged[parts] = token
+            self._parts.append(parts)
+            spellings.append(spellings[left] + spellings[right])
+        self._lengths = [len(spelling) for spelling in spellings]
+        self._follows: dict[int, bool] = {}
+        self._build_automaton({spellings[token]: token for token in occurring})
+
+    def prefix_counts(self, data: bytes) -> list[int]:
+        """The number of tokens in the encoding of the first 0, 1, 2, ... bytes."""
+        edges, longest, lengths, follows = self._edges, self._longest, self._lengths, self._follows
+        counts, last, state = [0], [-1], 0
+        for byte in data:
+            while (reached := edges.get(state << 8 | byte)) is None:
+                state = self._fallback[state]
+            state, token = reached, longest[reached]
+            while token >= _BYTE_TOKENS and (before := last[-lengths[token]]) >= 0:
+                if (allowed := follows.get(pair := before << 32 | token)) is None:
+                    allowed = self._may_follow(before, token)
+                    if len(follows) < REMEMBERED_PAIRS:
+                        follows[pair] = allowed
+                if allowed:
+                    break
+                token = self._shorter[token]
+            counts.append(counts[-lengths[token]] + 1)
+            last.append(token)
         return counts
 
-    def _may_follow_finally(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        size = len(self._length)
-        codes, pairs = pd.factorize(left * size + right)
-        return self._may_follow(pairs // size, pairs % size, np.full(len(pairs), size))[codes]
-
-    def _may_follow(self, left: np.ndarray, right: np.ndarray, age: np.ndarray) -> np.ndarray:
-        """Whether no merge before ``age`` crosses the border between two tokens.
+    def _may_follow(self, left: int, right: int) -> bool:
+        """Whether no merge crosses the border between two tokens.
 
         Their merges are undone from the youngest, and the pair at the border is tested each time.
         """
-        allowed = np.ones(len(left), bool)
-        places = np.arange(len(left))
-        while len(places):
-            merge = self._pairs.get_indexer(left * len(self._length) + right)
-            crossed = (merge >= 0) & (merge + _BYTE_TOKENS < age)
-            allowed[places[crossed]] = False
-            going = ~crossed & (np.maximum(left, right) >= _BYTE_TOKENS)
-            places, left, right = places[going], left[going], right[going]
-            undo_left = left > right
-            # Of two equal merges the one further left comes first, hence the 1.
-            age = np.where(undo_left, left, right + 1)
-            left, right = (
-                np.where(undo_left, self._right[left], left),
-                np.where(undo_left, right, self._left[right]),
-            )
-        return allowed
+        age = len(self._parts)
+        while self._merged.get((left, right), age) >= age:
+            if left < _BYTE_TOKENS and right < _BYTE_TOKENS:
+                return True
+            if left > right:
+                age, left = left, self._parts[left][1]
+            else:
+                # Of two equal merges the one further left comes first, hence the 1.
+                age, right = right + 1, self._parts[right][0]
+        return False
 
     def _build_automaton(self, tokens: dict[bytes, int]) -> None:
         prefixes = {spelling[:end] for spelling in tokens for end in range(len(spelling) + 1)}
         states = {prefix: state for state, prefix in enumerate(sorted(prefixes, key=len))}
-        fallback, longest, edges = [0], [0], [-1]
-        self._shorter = np.zeros(len(self._length), np.int64)
-        for prefix in list(states)[1:]:
-            suffix = next(prefix[cut:] for cut in range(1, len(prefix) + 1) if prefix[cut:] in states)
-            fallback.append(states[suffix])
-            longest.append(tokens.get(prefix, longest[states[suffix]]))
-            edges.append(states[prefix[:-1]] * _BYTE_TOKENS + prefix[-1])
+        self._edges: dict[int, int] = {}
+        self._fallback, self._longest, self._shorter = [0], [0], [0] * len(self._parts)
+        for prefix, state in list(states.items())[1:]:
+            suffix = next(states[prefix[cut:]] for cut in range(1, len(prefix) + 1) if prefix[cut:] in states)
+            self._edges[states[prefix[:-1]] << 8 | prefix[-1]] = state
+            self._fallback.append(suffix)
+            self._longest.append(tokens.get(prefix, self._longest[suffix]))
             if prefix in tokens:
-                self._shorter[tokens[prefix]] = longest[states[suffix]]
-        self._fallback, self._longest, self._edges = np.array(fallback), np.array(longest), pd.Index(edges)
-
-    def _advance(self, states: np.ndarray, data: np.ndarray) -> np.ndarray:
-        reached = self._edges.get_indexer(states * _BYTE_TOKENS + data)
-        stuck = np.flatnonzero(reached < 0)
-        while len(stuck):
-            states[stuck] = self._fallback[states[stuck]]
-            reached[stuck] = self._edges.get_indexer(states[stuck] * _BYTE_TOKENS + data[stuck])
-            stuck = stuck[reached[stuck] < 0]
-        return reached
+                self._shorter[tokens[prefix]] = self._longest[suffix]
 
 
 def _byte_symbols() -> list[str]:

@@ -6,6 +6,7 @@ counts once, and the column functions here answer questions from them without en
 """
 
 import re
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from itemflow.llm.corpus import read_table, text_or_empty
 from itemflow.llm.prefix_bpe import MergeTable
-from itemflow.llm.texts import Shared, as_lists, from_lists, offsets_of, text_function, utf8
+from itemflow.llm.texts import Shared, as_lists, from_lists, text_function
 from itemflow.llm.tokens import ENCODING_BATCH_BYTES, ChunkMemo, Encoder, split_chunks, tokenizer_path
 from itemflow.session import ship_with_tasks
 
@@ -25,6 +26,8 @@ CONTEXT_TOKENS = 1024
 
 # Chunks that are a single pre-token wherever they are cut off.
 _PLAIN_CHUNK = r"^( ?\p{L}+| ?[0-9]+|[.,;:!?]+|\n)$"
+# Python takes four separator controls for white space, which the pre-tokenizer does not.
+_TWO_SPACES = re.compile(r"[^\S\x1c-\x1f]{2}")
 _OTHER_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 
@@ -55,70 +58,48 @@ class PrefixCounter:
         plain = pc.match_substring_regex(chunks, _PLAIN_CHUNK).to_numpy(zero_copy_only=False)
         for special in self._encoder.special_strings:
             plain = plain & ~pc.match_substring(chunks, special).to_numpy(zero_copy_only=False)
-        parts = [self._count_pieces(chunks.filter(plain)), self._count_mixed(chunks.filter(~plain).to_pylist())]
-        places = np.argsort(np.argsort(~plain, kind="stable"))
-        counts, offsets = from_lists(pa.concat_arrays(parts).take(places))
+        counted = [
+            self._count_piece(chunk) if is_plain else self._count_mixed(chunk)
+            for chunk, is_plain in zip(chunks.to_numpy(zero_copy_only=False), plain.tolist(), strict=True)
+        ]
+        counts, offsets = from_lists(pa.array(counted, pa.list_(pa.int32())))
         steps = np.diff(counts, prepend=np.int32(0))
         steps[offsets[:-1]] = counts[offsets[:-1]]
         return as_lists(offsets, steps)
 
-    def _count_pieces(self, pieces: pa.Array) -> pa.Array:
-        """The count after each character of each pre-token."""
-        data, offsets = utf8(pieces)
-        ends_character = np.roll((data & 0xC0) != 0x80, -1)
-        counts = self._merges.prefix_counts(data, offsets)
-        return as_lists(offsets_of(pc.utf8_length(pieces).to_numpy()), counts[ends_character])
-
-    def _count_mixed(self, chunks: list[str]) -> pa.Array:
-        """The count after each character of chunks that hold several pre-tokens or special strings."""
-        layouts = [self._stretches(chunk) for chunk in chunks]
-        needed = {text for stretches in layouts for pieces, _ in stretches for text in _with_stubs(pieces)}
-        counted = self._count_pieces(pa.array(list(needed), pa.large_string())).to_pylist()
-        counts_of = dict(zip(needed, counted, strict=True))
-        found = []
-        for stretches in layouts:
-            counts = [0]
-            for pieces, special in stretches:
-                _extend_counts(counts, pieces, counts_of)
-                if special:
-                    counts[-1] = counts[-1 - len(special)] + 1
-            found.append(counts[1:])
-        return pa.array(found, pa.list_(pa.int32()))
-
-    def _stretches(self, chunk: str) -> list[tuple[list[str], str]]:
-        """The pre-tokens up to the end of each special string, which is plain text until complete."""
-        parts = [*self._special.split(chunk), ""]
-        stretches = []
+    def _count_piece(self, piece: str) -> list[int]:
+        """The count after each character of one pre-token."""
+        counts = self._merges.prefix_counts(piece.encode())
+        if piece.isascii():
+            return counts[1:]
+        return [counts[end] for end in accumulate(map(len, map(str.encode, piece)))]
+
+    def _count_mixed(self, chunk: str) -> list[int]:
+        """The count after each character of a chunk that may hold special strings."""
+        parts, counts = [*self._special.split(chunk), ""], [0]
         for plain, special in zip(parts[::2], parts[1::2], strict=True):
-            text = plain + special
-            spans = self._encoder.tokenizer.pre_tokenizer.pre_tokenize_str(text)
-            stretches.append(([text[start:end] for _, (start, end) in spans], special))
-        return stretches
-
-
-def _stub(previous: str, piece: str) -> str:
-    """A run of white space gives its last character to the next word; cut off there, it stays whole."""
-    run = previous[-1:] + piece[0]
-    # Python counts four separator controls as white space, which Unicode does not.
-    is_run = previous and run.isspace() and not re.search("[\x1c-\x1f]", run)
-    return previous + piece[0] if is_run else ""
-
-
-def _with_stubs(pieces: list[str]) -> list[str]:
-    return [*pieces, *filter(None, map(_stub, pieces, pieces[1:]))]
-
-
-def _extend_counts(counts: list[int], pieces: list[str], counts_of: dict[str, list[int]]) -> None:
-    base = counts[-1]
-    for previous, piece in zip(["", *pieces], pieces, strict=False):
-        own = [base + count for count in counts_of[piece]]
-        if stub := _stub(previous, piece):
-            own[0] = base - counts_of[previous][-1] + counts_of[stub][-1]
-        if piece in ("'re", "'ve", "'ll"):
-            # Half of a contraction is an apostrophe and a letter.
-            own[1] = base + 2
-        counts += own
-        base += counts_of[piece][-1]
+            # A special string is plain text until it is complete.
+            counts += self._count_pieces(plain + special, counts[-1])
+            if special:
+                counts[-1] = counts[-1 - len(special)] + 1
+        return counts[1:]
+
+    def _count_pieces(self, text: str, base: int) -> list[int]:
+        """The count after each character of several pre-tokens, whose borders can move at a cut."""
+        counts, previous, previous_base = [], "", base
+        for _, (start, end) in self._encoder.tokenizer.pre_tokenizer.pre_tokenize_str(text):
+            piece = text[start:end]
+            own = [base + count for count in self._count_piece(piece)]
+            next_base = own[-1]
+            if _TWO_SPACES.fullmatch(previous[-1:] + piece[0]):
+                # A run of white space gives its last character to the next word, unless it ends the text.
+                own[0] = previous_base + self._count_piece(previous + piece[0])[-1]
+            if piece in ("'re", "'ve", "'ll"):
+                # Half of a contraction is an apostrophe and a letter.
+                own[1] = base + 2
+            counts += own
+            previous, previous_base, base = piece, base, next_base
+        return counts
 
 
 def prefix_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -11,12 +11,12 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+from itertools import chain, islice
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,7 +27,7 @@ from itemflow.session import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
-RECORDS_PER_FILE = 50_000
+FILE_BYTES = 10**9
 READ_BYTES = 2**14
 HEADER_BYTES = 2**16
 ROWS_PER_BATCH = 10_000
@@ -37,8 +37,8 @@ STRETCH = record(file=STRING, offset=LONG, length=LONG, digest=BINARY, record_id
 _GZIP_START = b"\x1f\x8b\x08"
 
 
-def page_records(pages: DataFrame, captured_at: str, records_per_file: int = RECORDS_PER_FILE) -> DataFrame:
-    """Each page as a compressed ``record`` of type resource, with its ``page_id`` and its ``file``.
+def page_records(pages: DataFrame, captured_at: str) -> DataFrame:
+    """Each page as a compressed ``record`` of type resource, with its ``page_id``.
 
     A null ``html`` or ``url`` is empty, and long pages are stored whole. Repeated rows and null ids
     each get a record, and other columns are ignored. Equal input gives equal bytes.
@@ -49,16 +49,14 @@ def page_records(pages: DataFrame, captured_at: str, records_per_file: int = REC
             rows = zip(*(column.to_pylist() for column in batch), strict=True)
             yield pa.array([_page_record(*row, captured_at) for row in rows], pa.binary())
 
-    files = pages.count() // records_per_file + 1
-    name = F.format_string("pages-%06d.warc.gz", F.pmod(F.xxhash64("page_id", "url"), F.lit(files)))
     member = F.arrow_udf(compress, "binary").asNondeterministic()("page_id", "url", F.col("html").cast("binary"))
-    return pages.select("page_id", name.alias("file"), member.alias("record"))
+    return pages.select("page_id", member.alias("record"))
 
 
-def write_archive(records: DataFrame, folder: str) -> None:
-    """Write each ``record`` to its ``file`` in a new folder, in the order of ``page_id``.
+def write_archive(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
+    """Write each ``record`` to a new folder, without a shuffle, in files of about ``file_bytes`` at most.
 
-    A file appears under its name only when it is complete, so a repeated task does no harm.
+    A file is named after its task and appears only when it is complete, so a repeated task does no harm.
     """
     files = FileSystem(records.sparkSession, folder)
     if files.exists(folder):
@@ -68,17 +66,19 @@ def write_archive(records: DataFrame, folder: str) -> None:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for name, members in groupby(rows, itemgetter("file")):
+        members = (member.as_py() for batch in batches for member in batch["record"])
+        for number, first in enumerate(members):
             unfinished = f"{root}/_{uuid.uuid4().hex}.part"
             with store.open_output_stream(unfinished, compression=None, buffer_size=2**20) as file:
-                for member in members:
-                    file.write(member["record"])
+                for member in chain([first], members):
+                    file.write(member)
+                    if file.tell() >= file_bytes:
+                        break
+            name = f"records-{TaskContext.get().partitionId():06d}-{number:04d}.warc.gz"
             store.move(unfinished, f"{root}/{name}")
             yield pa.record_batch({"file": [name]})
 
-    ordered = records.repartition("file").sortWithinPartitions("file", "page_id", "record")
-    ordered.select("file", "record").mapInArrow(write, "file STRING").write.save(format="noop", mode="append")
+    records.select("record").mapInArrow(write, "file STRING").write.save(format="noop", mode="append")
 
 
 def scan_archive(spark: SparkSession, folder: str) -> DataFrame:

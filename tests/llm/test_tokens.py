@@ -22,7 +22,6 @@ from itemflow.llm.prefix_counts import (
     prefix_token_counts,
     tokens_in_prefix,
 )
-from itemflow.llm.texts import utf8
 from itemflow.llm.token_store import TokenStore, stored_token_manifest
 from itemflow.llm.tokens import Encoder, tokenizer_path
 from tests.llm.corpora import (
@@ -92,9 +91,15 @@ def test_prefix_counts_hold_for_any_merges(seed):
             merges.append(pair)
             known.append("".join(pair))
     library = Tokenizer(models.BPE({token: number for number, token in enumerate(known)}, merges))
-    texts = ["".join(chance.choices("ab", k=30)) for _ in range(20)]
-    expected = [len(library.encode(text[: end + 1])) for text in texts for end in range(30)]
-    assert MergeTable(merges).prefix_counts(*utf8(strings(texts))).tolist() == expected
+    table = MergeTable(merges)
+    for text in ("".join(chance.choices("ab", k=30)) for _ in range(20)):
+        assert table.prefix_counts(text.encode()) == [len(library.encode(text[:end])) for end in range(31)]
+
+
+def test_a_very_long_word_is_counted_whole():
+    text = "a" * 100_000 + "日本語" * 10_000
+    (counts,) = PrefixCounter(tokenizer_path(BYTE_LEVEL)).count(strings([text])).to_pylist()
+    assert len(counts) == len(text) and counts[-1] == len(library_ids(BYTE_LEVEL, text))
 
 
 def test_budget_questions_are_answered_from_the_stored_counts(spark):
