@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemflow.frames import fits_broadcast, is_tiny
-from itemflow.operators.skew import hot_keys, part_count
+from itemflow.operators.skew import key_parts
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str | Column], order: Sequence[str]) -> DataFrame:
@@ -52,10 +52,9 @@ def lookup(
     if fits_broadcast(probes):
         needed = table.join(F.broadcast(probes.select(*key).distinct()), list(key), "left_semi")
         return probes.join(needed, list(key), how)
-    salts = part_count(probes.sparkSession)
-    hot = hot_keys(probes if keys_like is None else keys_like, key)
-    own_salt = F.when(hot, F.pmod(F.hash(*row_id), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
+    parts = key_parts(probes if keys_like is None else keys_like, key)
+    own_salt = F.pmod(F.hash(*row_id), parts)
+    every_salt = F.explode(F.sequence(F.lit(0), parts - 1))
     same_types = {name: F.col(name).cast(probes.schema[name].dataType) for name in key}
     copies = table.withColumns(same_types).withColumn("_salt", every_salt)
     return probes.withColumn("_salt", own_salt).join(copies, [*key, "_salt"], how).drop("_salt")

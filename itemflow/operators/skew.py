@@ -4,6 +4,7 @@ Each function makes one pass over a few columns, collects a bounded summary and
 expression. That expression only places rows in tasks; no result depends on how well it does so.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,13 +26,27 @@ def part_count(spark: SparkSession) -> int:
     return min(PARTS_PER_TASK * shuffle_partitions(spark), MAX_PARTS)
 
 
+def key_parts(rows: DataFrame, key: Sequence[str]) -> Column:
+    """Into how many parts a row's key has to be divided: 1 unless it is hot, else by its share of ``rows``.
+
+    A key's share is the share of the quantiles of the keys' hashes that are its own. All hot keys
+    together thus get a bounded number of parts, however many there are.
+    """
+    points = 2 * min(part_count(rows.sparkSession), MAX_HOT_KEYS)
+    # Quantiles are doubles, which hold only so many bits.
+    key_hash = f"shiftright(xxhash64({', '.join(f'`{name}`' for name in key)}), 12)"
+    shares = [(number + 0.5) / points for number in range(points)]
+    quantiles = rows.selectExpr(f"{key_hash} AS key").approxQuantile("key", shares, 0.25 / points)
+    hot = {f"{int(value)}L": count for value, count in Counter(quantiles).items() if count > 1}
+    if not hot:
+        return F.lit(1)
+    parts = ", ".join(f"{value}, {count}" for value, count in hot.items())
+    return F.expr(f"IF({key_hash} IN ({', '.join(hot)}), map({parts})[{key_hash}], 1)")
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> Column:
-    """True for every key with more than one part's share of ``rows``, and for few others."""
-    count = min(part_count(rows.sparkSession), MAX_HOT_KEYS)
-    key_hash = f"xxhash64({', '.join(f'`{name}`' for name in key)})"
-    hashes = rows.selectExpr(f"{key_hash} AS key").coalesce(count)
-    (frequent,) = hashes.freqItems(["key"], 1 / count).first()
-    return F.expr(f"{key_hash} IN ({', '.join(map(str, frequent))})" if frequent else "false")
+    """True for the keys with more than about one part's share of ``rows``."""
+    return key_parts(rows, key) > 1
 
 
 def slice_by(rows: DataFrame, column: str, slices: int | None = None) -> Column:
