@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from itemflow.frames import materialize
 from itemflow.llm.texts import from_lists, owners_of
 from itemflow.operators.keyed import lookup
+from itemflow.operators.membership import among
 from itemflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -38,16 +39,17 @@ def remaining_links(members: DataFrame, sets: DataFrame, percent: int, block_doc
 
     ``members`` has ``bucket``, ``doc_id`` and ``component``; ``sets`` has their ``shingles``.
     """
-    linkable = materialize(_linkable(sets.join(members.select("doc_id"), "doc_id", "left_semi"), percent))
+    linkable = materialize(_linkable(sets, percent))
     left = materialize(members.join(linkable.select("doc_id"), "doc_id", "left_semi"))
     # The many buckets of one family overlap; as one crowd, their members are compared only once.
     crowds = unsettled(left).select("crowd", "doc_id", "component").distinct()
-    tiles = _tiles(materialize(crowds.join(linkable, "doc_id")), block_documents)
+    crowds = materialize(crowds.join(linkable, "doc_id"))
+    tiles = _tiles(crowds, block_documents).join(among(sets, crowds, ["doc_id"]), "doc_id")
 
     def compare(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, percent)
 
-    return tiles.join(sets, "doc_id").groupBy("crowd", "tile").applyInArrow(compare, "one BIGINT, other BIGINT")
+    return tiles.groupBy("crowd", "tile").applyInArrow(compare, "one BIGINT, other BIGINT")
 
 
 def _linkable(sets: DataFrame, percent: int) -> DataFrame:

@@ -6,15 +6,15 @@
 3. The links are closed into components by ``stars``.
 4. Buckets that still span several components are searched exactly by ``crowded_buckets``.
 
-No step lists the pairs of a bucket, and only texts that share a bucket are ever shuffled.
+No step lists the pairs of a bucket, and only texts that have to be compared are ever shuffled.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,13 +23,15 @@ from itemflow.llm.corpus import read_table
 from itemflow.llm.crowded_buckets import BLOCK_DOCUMENTS, remaining_links, unsettled
 from itemflow.llm.shingles import min_hashes, shingle_sets
 from itemflow.llm.stars import star_components
-from itemflow.llm.texts import as_lists, as_structs, from_lists, mix, text_function
+from itemflow.llm.texts import BATCH_BYTES, as_lists, as_structs, cut_by_weight, mix, text_function
 from itemflow.operators.keyed import lookup
 from itemflow.operators.membership import among, with_keys, without_keys
 from itemflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_SKETCH = "n_shingles BIGINT, buckets ARRAY<BIGINT>, signature ARRAY<TINYINT>"
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -56,21 +58,37 @@ class MinHash:
         return math.floor(self.hashes * share - 5 * math.sqrt(self.hashes * share * (1 - share)))
 
     def sketch(self, texts: pa.Array) -> pa.Array:
-        """Each text's number of shingles, and its bucket in each band."""
+        """Each text's number of shingles, its bucket in each band, and one byte of each minimum."""
         shingles, offsets = shingle_sets(texts, self.shingle_words)
         minima = min_hashes(shingles, offsets, self.hashes).reshape(len(texts), self.bands, -1)
         buckets = mix(np.arange(1, self.bands + 1, dtype=np.uint64))
         for row in range(self.rows_per_band):
             buckets = mix(buckets + minima[:, :, row])
-        listed = as_lists(np.arange(len(texts) + 1) * self.bands, buckets.ravel().view(np.int64))
-        return as_structs(n_shingles=np.diff(offsets), buckets=listed)
-
-    def describe(self, texts: pa.Array) -> pa.Array:
-        """Each text's signature and its full set of shingles."""
+        places = np.arange(len(texts) + 1)
+        return as_structs(
+            n_shingles=np.diff(offsets),
+            buckets=as_lists(places * self.bands, buckets.ravel().view(np.int64)),
+            signature=as_lists(places * self.hashes, minima.ravel().astype(np.int8)),
+        )
+
+    def shingles(self, texts: pa.Array) -> pa.Array:
+        """Each text's full set of shingles."""
         shingles, offsets = shingle_sets(texts, self.shingle_words)
-        minima = min_hashes(shingles, offsets, self.hashes).ravel().view(np.int32)
-        signatures = as_lists(np.arange(len(texts) + 1) * self.hashes, minima)
-        return as_structs(signature=signatures, shingles=as_lists(offsets, shingles.view(np.int64)))
+        return as_lists(offsets, shingles.view(np.int64))
+
+    def are_linked(self, ones: pa.Array, others: pa.Array) -> pa.Array:
+        """Whether the full sets of each two texts are similar enough."""
+        linked = pc.equal(ones, others).to_numpy(zero_copy_only=False).copy()
+        unequal = np.flatnonzero(~linked)
+        sizes = pc.binary_length(ones).to_numpy()[unequal]
+        for start, end in cut_by_weight(sizes, BATCH_BYTES):
+            pairs = unequal[start:end]
+            sides = (side.take(pairs).cast(pa.large_string()) for side in (ones, others))
+            sets = (shingle_sets(side, self.shingle_words) for side in sides)
+            for pair, one, other in zip(pairs, *(np.split(values, at[1:-1]) for values, at in sets), strict=True):
+                common = len(np.intersect1d(one, other, assume_unique=True))
+                linked[pair] = 100 * common >= self.percent * (len(one) + len(other) - common)
+        return pa.array(linked)
 
 
 def near_duplicate_components(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
@@ -93,17 +111,18 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
 
 def _find_components(docs: DataFrame, method: MinHash) -> tuple[DataFrame, DataFrame]:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sketch = text_function(method.sketch, "n_shingles BIGINT, buckets ARRAY<BIGINT>")(F.col("text"))
+    sketch = text_function(method.sketch, _SKETCH)(F.col("text"))
     sketches = materialize(texts.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
     members = _shared_buckets(sketches)
-    sets = _describe(texts, members.select("doc_id"), method)
-    components = star_components(_confirmed_links(members, sets, method))
+    candidates = materialize(among(texts, members, ["doc_id"]))
+    components = star_components(_confirmed(_likely_pairs(members, sketches, method), candidates, method))
 
     # In a bucket of two, the only pair has been tried.
     labelled = materialize(_with_components(members.where("size > 2").select("bucket", "doc_id"), components))
     crowded = materialize(unsettled(labelled).drop("crowd"))
     if not crowded.isEmpty():
-        links = materialize(remaining_links(crowded, sets.drop("signature"), method.percent, method.block_documents))
+        sets = _shingle_sets(with_keys(candidates, crowded, ["doc_id"]), method)
+        links = materialize(remaining_links(crowded, sets, method.percent, method.block_documents))
         if not links.isEmpty():
             components = star_components(stack(links, components.toDF("one", "other")))
     return sketches, components
@@ -120,36 +139,35 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     return materialize(lookup(among(entries, shared, ["bucket"]), shared, ["bucket"], ["doc_id"], "inner"))
 
 
-def _describe(texts: DataFrame, wanted: DataFrame, method: MinHash) -> DataFrame:
-    """The signature and shingles of the ``wanted`` ids, once for each ``variant`` of their text."""
-    describe = text_function(method.describe, "signature ARRAY<INT>, shingles ARRAY<BIGINT>")
-    chosen = with_keys(texts, wanted, ["doc_id"]).distinct()
-    described = chosen.select("doc_id", F.xxhash64("text").alias("variant"), describe(F.col("text")).alias("found"))
-    return materialize(described.select("doc_id", "variant", "found.*"))
+def _likely_pairs(members: DataFrame, sketches: DataFrame, method: MinHash) -> DataFrame:
+    """The pairs of a member and its bucket's first whose signatures agree enough."""
+    pairs = materialize(members.where("doc_id != first").selectExpr("doc_id AS one", "first AS other").distinct())
+    agreement = F.expr("size(array_remove(zip_with(of_one, of_other, (a, b) -> a = b), false))")
+    likely = _with_both(pairs, sketches, "signature").where(agreement >= method.least_agreement)
+    return materialize(likely.select("one", "other").distinct())
 
 
-def _confirmed_links(members: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
-    """The pairs of a member and its bucket's first that pass on their signatures and on their sets."""
+def _confirmed(pairs: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
+    def are_linked(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return method.are_linked(ones, others)
 
-    def with_both(pairs: DataFrame, column: str) -> DataFrame:
-        ones = pairs.join(sets.selectExpr("doc_id AS one", f"{column} AS of_one"), "one")
-        others = sets.selectExpr("doc_id AS other", f"{column} AS of_other")
-        return lookup(ones, others, ["other"], ["one"], "inner", keys_like=pairs)
+    linked = F.arrow_udf(are_linked, "boolean").asNondeterministic()("of_one", "of_other")
+    return _with_both(pairs, texts, "text").where(linked).select("one", "other")
 
-    pairs = materialize(members.where("doc_id != first").selectExpr("doc_id AS one", "first AS other").distinct())
-    agreement = F.expr("size(array_remove(zip_with(of_one, of_other, (a, b) -> a = b), false))")
-    likely = with_both(pairs, "signature").where(agreement >= method.least_agreement)
-    common = F.arrow_udf(_common_shingles, "long").asNondeterministic()("of_one", "of_other")
-    counted = with_both(materialize(likely.select("one", "other")), "shingles").withColumn("common", common)
-    union = F.size("of_one").cast("long") + F.size("of_other") - F.col("common")
-    return counted.where(100 * F.col("common") >= method.percent * union).select("one", "other")
-
-
-def _common_shingles(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for batch in batches:
-        ones, others = (np.split(values, offsets[1:])[:-1] for values, offsets in map(from_lists, batch))
-        pairs = zip(ones, others, strict=True)
-        yield pa.array([len(np.intersect1d(one, other, assume_unique=True)) for one, other in pairs], pa.int64())
+
+def _with_both(pairs: DataFrame, docs: DataFrame, column: str) -> DataFrame:
+    """Add a ``column`` of both documents. The first of a large bucket is a hot key."""
+
+    def side(name: str) -> DataFrame:
+        return among(docs.selectExpr(f"doc_id AS {name}", f"{column} AS of_{name}"), pairs, [name])
+
+    return lookup(pairs.join(side("one"), "one"), side("other").distinct(), ["other"], ["one"], "inner", pairs)
+
+
+def _shingle_sets(texts: DataFrame, method: MinHash) -> DataFrame:
+    """The ``shingles`` of each id, once for each ``variant`` of its text."""
+    shingles = text_function(method.shingles, "array<bigint>")(F.col("text")).alias("shingles")
+    return materialize(texts.distinct().select("doc_id", F.xxhash64("text").alias("variant"), shingles))
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
