@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and
 works on all that the stage before it kept. All but the last return the documents that stay, with
 every column that they came with. A null text counts as empty, and an empty table stays empty.
+
+Run it as ``python corpus_pipeline.py DATA_DIR OUTPUT_DIR``, or with ``spark-submit``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from itemflow.frames import materialize
@@ -14,6 +18,7 @@ from itemflow.llm.exact_duplicates import drop_exact_duplicates
 from itemflow.llm.near_duplicates import drop_near_duplicates
 from itemflow.llm.packing import packing_layout
 from itemflow.llm.toxicity import drop_toxic, fit_on_training_labels
+from itemflow.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a corpus.")
+    parser.add_argument("data_dir", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output_dir)
+
+
+if __name__ == "__main__":
+    main()
