@@ -1,10 +1,11 @@
 """Scoring toxicity by the votes of the nearest labelled examples.
 
-A text is a TF-IDF vector of its words and their stems. Only terms that the labels tie to toxicity
-make up the vocabulary: over all words, the nearest examples would be those on the same topic, as
-abuse is a small part of a text. A block-max index gives the exact nearest examples by cosine. They
-vote, the closer the stronger, and a logistic curve that is fitted to the examples' own
-leave-one-out votes turns the vote into a probability. The neighbours are the evidence.
+A text is a TF-IDF vector. Only words that the labels tie to toxicity are terms of their own: over all
+words, the nearest examples would be those on the same topic, as abuse is a small part of a text. Two
+pooled terms count these words together and all words together, which tells a stray word from a
+tirade. A block-max index gives the exact nearest examples by cosine. They vote, the closer the
+stronger, and a logistic curve that is fitted to the examples' own leave-one-out votes turns the vote
+into a probability. The neighbours are the evidence.
 """
 
 from collections.abc import Iterator
@@ -30,7 +31,6 @@ from itemflow.llm.texts import (
     cut_by_weight,
     from_lists,
     hash_strings,
-    mix,
     offsets_of,
     owners_of,
     split_words,
@@ -44,11 +44,12 @@ ship_with_tasks(__name__)
 TOXIC_FROM = 0.7
 MAX_EXAMPLES = 20_000
 NEIGHBOURS = 7
-STEM_CHARACTERS = 4
 COPY_MARKS = 3
 
-# The likelihood-ratio statistic from which a term counts as tied to toxicity; p is about 0.0001.
+# A word is tied to toxicity if its likelihood-ratio statistic is this high (p about 0.0001), and it is so
+# many times as common in toxic examples. In a large sample, the first alone would admit common words.
 MIN_ASSOCIATION = 15.0
+MIN_RATE_RATIO = 5
 
 # Added to a neighbour's distance, so that an identical one does not silence the others.
 DISTANCE_FLOOR = 0.25
@@ -56,35 +57,37 @@ DISTANCE_FLOOR = 0.25
 _ASSESSMENT = "score DOUBLE, evidence ARRAY<STRUCT<doc_id: BIGINT, cosine: DOUBLE, toxic: BOOLEAN>>"
 
 
-def count_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text number, term hash and count of each distinct word and stem of each text."""
+def count_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text number, hash and count of each distinct word of each text, in lower case."""
     words = split_words(pc.utf8_lower(texts), LETTER_OR_DIGIT)
     encoded = words.values.dictionary_encode()
-    stems = pc.utf8_slice_codeunits(encoded.dictionary, 0, STEM_CHARACTERS).dictionary_encode()
-    hashes = np.append(hash_strings(encoded.dictionary), mix(hash_strings(stems.dictionary)))
-    word_codes = encoded.indices.to_numpy()
-    stem_codes = len(encoded.dictionary) + stems.indices.to_numpy()[word_codes]
-    base = owners_of(words.offsets) * len(hashes)
-    cells, counts = np.unique(np.append(base + word_codes, base + stem_codes), return_counts=True)
+    hashes = hash_strings(encoded.dictionary)
+    cells, counts = np.unique(owners_of(words.offsets) * len(hashes) + encoded.indices.to_numpy(), return_counts=True)
     owners, codes = np.divmod(cells, max(len(hashes), 1))
     return owners, hashes[codes], counts
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the terms that count, and their inverse document frequencies."""
+    """The hashes of the words that are terms, and the weights of these and of the two pooled terms."""
 
     hashes: pd.Index
     idf: np.ndarray
 
     def vectors(self, texts: pa.Array) -> SparseVectors:
-        """TF-IDF vectors of length 1, with logarithmic term frequencies."""
-        owners, hashes, counts = count_terms(texts)
+        """TF-IDF vectors of length 1, with logarithmic frequencies; empty for a text without such a word."""
+        owners, hashes, counts = count_words(texts)
         terms = self.hashes.get_indexer(hashes)
-        owners, terms, counts = owners[terms >= 0], terms[terms >= 0], counts[terms >= 0]
+        known = terms >= 0
+        marked = np.unique(owners[known])
+        entries = [(owners[known], terms[known], counts[known])]
+        for term, pooled in enumerate((counts * known, counts), start=len(self.hashes)):
+            entries.append((marked, np.full(len(marked), term), np.bincount(owners, pooled)[marked]))
+        owners, terms, counts = map(np.concatenate, zip(*entries, strict=True))
         weights = (1 + np.log(counts)) * self.idf[terms]
-        lengths = np.sqrt(np.bincount(owners, weights**2))
-        return SparseVectors(terms, weights / lengths[owners], np.searchsorted(owners, np.arange(len(texts) + 1)))
+        weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
+        order = np.argsort(owners, kind="stable")
+        return SparseVectors(terms[order], weights[order], offsets_of(np.bincount(owners, minlength=len(texts))))
 
 
 @dataclass(frozen=True)
@@ -172,7 +175,7 @@ def assess(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row, ``doc_id``, ``score`` and ``evidence``, in one scan without a shuffle.
 
-    A text without any term of the vocabulary, such as a null or empty one, has no evidence and the
+    A text without any word of the vocabulary, such as a null or empty one, has no evidence and the
     score of a clean vote. Long texts count whole, and of equally near examples the lower id wins.
     Repeated rows and null ids each keep their row, and other columns are ignored.
     """
@@ -215,12 +218,12 @@ def _without_copies(examples: DataFrame) -> DataFrame:
 
 
 def _select_terms(examples: DataFrame, min_association: float) -> Vocabulary:
-    """The terms that are significantly more common in toxic examples, by a G-test."""
+    """The words that are significantly and much more common in toxic examples, by a G-test."""
     total, positives = examples.select(F.count("*"), F.count_if("toxic")).first()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in _slices(batches):
-            owners, hashes, _ = count_terms(texts)
+            owners, hashes, _ = count_words(texts)
             codes, terms = pd.factorize(hashes)
             toxic = part["toxic"].to_numpy(zero_copy_only=False)[owners]
             in_toxic = np.bincount(codes[toxic], minlength=len(terms))
@@ -237,11 +240,13 @@ def _select_terms(examples: DataFrame, min_association: float) -> Vocabulary:
         examples.mapInArrow(count, "term BIGINT, docs BIGINT, toxic BIGINT")
         .groupBy("term")
         .agg(F.sum(docs).alias("docs"), F.sum(toxic).alias("toxic"))
-        .where((toxic * total > docs * positives) & (association >= min_association))
+        .where(toxic * (total - positives) > MIN_RATE_RATIO * (docs - toxic) * positives)
+        .where(association >= min_association)
         .toArrow()
         .sort_by("term")
     )
-    idf = np.log((1 + total) / selected["docs"].to_numpy())
+    # The pool of these words weighs as much as the rarest word, that of all words as one in each toxic example.
+    idf = np.log((1 + total) / np.append(selected["docs"].to_numpy(), [1, max(positives, 1)]))
     return Vocabulary(pd.Index(selected["term"].to_numpy().view(np.uint64)), idf)
 
 

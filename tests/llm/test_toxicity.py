@@ -45,7 +45,7 @@ def test_the_index_finds_the_neighbours_of_brute_force(block_size):
 
 
 def test_insults_score_high_and_name_their_nearest_examples(spark, model):
-    rows = [(1, insulting(2001)), (2, "ZOGWIT!"), (3, f"{prose(8, 30_000)} plonkards")]
+    rows = [(1, "ZOGWIT!"), (2, insulting(2002)), (3, prose(8, 30_000) + " plonkard" * 9)]
     scored = score_toxicity(documents(spark, rows), model)
     assert "Exchange" not in physical_plan(scored)
     found = scored.collect()
