@@ -34,14 +34,18 @@ ship_with_tasks(__name__)
 UNDETERMINED = "und"
 GRAM_BYTES = 4
 PROBES = 3
-SLOT_BITS = 20
-MAX_LANGUAGES = 1024
+SLOT_BITS = 21
+MAX_LANGUAGES = 1000
 COUNTS_AT_ONCE = 2**21
 
 # A language contains an n-gram if it uses it at least this often, relative to the language that
 # uses it most. Otherwise quotations and wrong labels would put every n-gram into every filter.
 MIN_RELATIVE_USE = 0.25
 
+# It must also be this share of the language's n-grams. However large the corpus, a filter then holds at
+# most 250,000 of them, and gives under 3 percent false positives.
+MIN_USE = 4e-6
+
 _BLANK = ord(" ")
 _FOLDED = np.where(LETTER, np.frombuffer(bytes(range(256)).lower(), np.uint8), _BLANK).astype(np.uint8)
 
@@ -110,6 +114,7 @@ def learn_languages(docs: DataFrame, slot_bits: int = SLOT_BITS) -> LanguageFilt
     use = F.col("uses") / F.col("total")
     contained = (
         counts.join(F.broadcast(languages), "lang")
+        .where(use >= MIN_USE)
         .withColumn("relative_use", use / F.max(use).over(Window.partitionBy("gram")))
         .where(F.col("relative_use") >= MIN_RELATIVE_USE)
     )
