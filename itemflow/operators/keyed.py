@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from itemflow.frames import fits_broadcast, is_tiny
+from itemflow.frames import fits_broadcast, free_name, is_tiny
 from itemflow.operators.skew import key_parts
 
 
@@ -56,8 +56,9 @@ def lookup(
     own_salt = F.pmod(F.hash(*row_id), parts)
     every_salt = F.explode(F.sequence(F.lit(0), parts - 1))
     same_types = {name: F.col(name).cast(probes.schema[name].dataType) for name in key}
-    copies = table.withColumns(same_types).withColumn("_salt", every_salt)
-    return probes.withColumn("_salt", own_salt).join(copies, [*key, "_salt"], how).drop("_salt")
+    salt = free_name(probes, "_salt")
+    copies = table.withColumns(same_types).withColumn(salt, every_salt)
+    return probes.withColumn(salt, own_salt).join(copies, [*key, salt], how).drop(salt)
 
 
 def join_unique(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:

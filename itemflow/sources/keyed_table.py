@@ -141,11 +141,12 @@ class KeyedTable(Table):
         if valid:
             return super()._write(rows, batch, properties, replace)
         self._check(rows)
-        judged, is_refused = conform(rows, self.schema).withColumn("reason", self._fault()), "reason IS NOT NULL"
+        checked = conform(rows, self.schema).withColumn("reason", self._fault())
+        is_refused = F.col("reason").isNotNull()
         others = [name for name in self.schema.names if name not in self.key + self.order]
-        unique = last_per_key(judged.where("reason IS NULL"), self.key, self.order + others)
-        routed = stack(unique, judged.where(is_refused))
-        split_write(routed, F.expr(is_refused), self.refused, self, batch, replace, **properties)
+        unique = last_per_key(checked.where(~is_refused), self.key, self.order + others)
+        routed = stack(unique, checked.where(is_refused))
+        split_write(routed, is_refused, self.refused, self, batch, replace, **properties)
         return self
 
     def _base_rows(self) -> DataFrame:

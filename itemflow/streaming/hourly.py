@@ -89,7 +89,7 @@ class FinalHours:
             return
         stored = self.open_hours.properties().get("progress", self._start)
         progress = {number: (offset, datetime.fromisoformat(clock)) for number, offset, clock in stored}
-        messages = self._judge(deliveries, progress)
+        messages = self._mark_late(deliveries, progress)
         self.late_messages.append(messages.where("is_late"), batch)
 
         ends = messages.groupBy("msg_partition").agg(F.max("msg_offset"), F.max(F.greatest("clock", "sent_at")))
@@ -104,7 +104,7 @@ class FinalHours:
         stored = [(number, offset, clock.isoformat()) for number, (offset, clock) in progress.items()]
         self.open_hours.replace(hours.where(~is_over), batch, progress=stored, closed_at=closed_at.isoformat())
 
-    def _judge(self, deliveries: DataFrame, progress: dict[int, tuple[int, datetime]]) -> DataFrame:
+    def _mark_late(self, deliveries: DataFrame, progress: dict[int, tuple[int, datetime]]) -> DataFrame:
         """Each new message once, with whether it ``is_late``."""
         known = local_rows(self._space.spark, [(number, *state) for number, state in progress.items()], _PROGRESS)
         placed = lookup(deliveries.distinct(), known, ["msg_partition"], ["msg_offset"], keys_like=deliveries)

@@ -62,6 +62,19 @@ def test_an_export_can_be_loaded_as_dropped_files(spark, run, tmp_path, capsys):
     assert prices(spark, "serving.items") == served
 
 
+def test_from_loaded_files_through_the_change_feed(spark, run, tmp_path):
+    (tmp_path / "items.json").write_text("\n".join([item_json(1, "a"), item_json(2, "b"), item_json(2, "c")]))
+    changes = [(1, "a", 900.0), (2, "b", 800.0), (3, "a", 5.0)]
+    updates = [(seq, START, "update", None, None, name, "", price, 0.0, None) for seq, name, price in changes]
+    write_tables(tmp_path, {"item_requests": updates, "rule_tolerances": [(2, 0.5)]})
+
+    assert run("load-items", tmp_path / "*.json", "monday") == 0
+    assert run("follow-log", tmp_path / "item_requests.parquet") == run("serve-changes") == run("redrive") == 0
+    assert run("export", tmp_path / "export") == run("reload", tmp_path / "export") == 0
+    assert prices(spark, "catalog.items") == {1: 5.0, 2: 800.0} and prices(spark, "serving.items") == {2: 800.0}
+    assert run("check", "catalog.items", "--tolerances", tmp_path / "rule_tolerances.parquet") == 0
+
+
 def test_a_relational_table_is_checked_imported_and_written(spark, run, monkeypatch):
     database = RelationalDatabase.configured(spark)
     database.append("stock", local_rows(spark, [item(1), item(2, price=5.0)], ITEM))
