@@ -35,7 +35,7 @@ LEVELS = [*_PARENTS, "root"]
 
 
 class MerkleTree:
-    """The stored tree of one replica, with a table for each level under ``path``."""
+    """The tree of one replica at one time, with a table for each level under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark

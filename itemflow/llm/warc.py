@@ -1,4 +1,4 @@
-"""Writing and scanning WARC files in which each record is a gzip member of its own.
+"""Writing WARC files in which each record is a gzip member, and scanning these or plain ones.
 
 Tasks stream the files through ``pyarrow.fs``, so a folder may be on any store that it supports and
 that all executors reach. No file is held in memory.
@@ -34,7 +34,8 @@ ROWS_PER_BATCH = 10_000
 
 STRETCH = record(file=STRING, offset=LONG, length=LONG, digest=BINARY, record_id=STRING, target_uri=STRING)
 
-_GZIP_START = b"\x1f\x8b\x08"
+_GZIP_START, _PLAIN_START = b"\x1f\x8b\x08", b"WARC/"
+_BLANK_LINE = b"\r\n\r\n"
 
 
 def page_records(pages: DataFrame, captured_at: str) -> DataFrame:
@@ -95,11 +96,11 @@ def scan_archive(spark: SparkSession, folder: str) -> DataFrame:
         store, root = fs.FileSystem.from_uri(uri)
         for name in (name for batch in batches for name in batch["name"].to_pylist()):
             with store.open_input_file(f"{root}/{name}") as file:
-                stretches = _stretches(io.BufferedReader(file, 2**20), file.size())
+                stretches = _stretches(io.BufferedReader(file, 2**20), file.size(), name.endswith(".gz"))
                 while some := [{"file": name, **found} for found in islice(stretches, ROWS_PER_BATCH)]:
                     yield pa.RecordBatch.from_pylist(some, schema)
 
-    listed = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    listed = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     names = listed.select(F.substr("path", F.lit(len(f"{qualified}/") + 1)).alias("name"))
     return names.repartition(shuffle_partitions(spark)).mapInArrow(scan, STRETCH)
 
@@ -116,16 +117,17 @@ def _page_record(page_id: int | None, url: str | None, html: bytes | None, captu
         "Content-Length": len(body),
     }
     header = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
-    return gzip.compress(f"WARC/1.1\r\n{header}\r\n".encode() + body + b"\r\n\r\n", compresslevel=3, mtime=0)
+    return gzip.compress(f"WARC/1.1\r\n{header}\r\n".encode() + body + _BLANK_LINE, compresslevel=3, mtime=0)
 
 
-def _stretches(file: io.BufferedReader, size: int) -> Iterator[dict]:
+def _stretches(file: io.BufferedReader, size: int, compressed: bool) -> Iterator[dict]:
     """The records of a file, and the damaged stretches between them."""
+    read, marker = (_read_member, _GZIP_START) if compressed else (_read_plain, _PLAIN_START)
     covered = start = 0
     while start < size:
-        end, header = _read_member(file, start)
+        end, header = read(file, start)
         if end is None:
-            start = _next_member(file, start + 1, size)
+            start = _find(file, marker, start + 1, size)
             continue
         if covered < start:
             yield _describe(file, covered, start, b"")
@@ -144,16 +146,28 @@ def _read_member(file: io.BufferedReader, start: int) -> tuple[int | None, bytes
             head += inflater.decompress(data)[: HEADER_BYTES - len(head)]
     except zlib.error:
         return None, b""
-    if not inflater.eof or not head.startswith(b"WARC/"):
+    if not inflater.eof or not head.startswith(_PLAIN_START):
         return None, b""
-    return file.tell() - len(inflater.unused_data), head.partition(b"\r\n\r\n")[0]
+    return file.tell() - len(inflater.unused_data), head.partition(_BLANK_LINE)[0]
 
 
-def _next_member(file: io.BufferedReader, start: int, size: int) -> int:
-    """The next place at which a gzip member may start, or the end of the file."""
+def _read_plain(file: io.BufferedReader, start: int) -> tuple[int | None, bytes]:
+    """The counterpart of ``_read_member`` for a file without compression."""
+    file.seek(start)
+    header = file.read(HEADER_BYTES).partition(_BLANK_LINE)[0]
+    length = re.search(rb"\r\nContent-Length: *(\d{1,12})(\r\n|\Z)", header, re.IGNORECASE)
+    if not length or not header.startswith(_PLAIN_START):
+        return None, b""
+    block_end = start + len(header) + len(_BLANK_LINE) + int(length[1])
+    file.seek(min(block_end, file.raw.size()))
+    return (file.tell(), header) if file.read(len(_BLANK_LINE)) == _BLANK_LINE else (None, b"")
+
+
+def _find(file: io.BufferedReader, marker: bytes, start: int, size: int) -> int:
+    """The next place of ``marker``, or the end of the file."""
     for place in range(start, size, READ_BYTES):
         file.seek(place)
-        if (found := file.read(READ_BYTES + len(_GZIP_START) - 1).find(_GZIP_START)) >= 0:
+        if (found := file.read(READ_BYTES + len(marker) - 1).find(marker)) >= 0:
             return place + found
     return size
 

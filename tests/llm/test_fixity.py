@@ -58,6 +58,15 @@ def test_the_files_hold_every_page_and_the_scan_covers_every_byte(original):
     assert bodies == [html or "" for _, _, html in PAGES] and len(files) >= 3
 
 
+def test_a_plain_file_is_scanned_past_its_damage(spark, original, tmp_path):
+    _, files, (rows, *_) = original
+    records = [gzip.decompress(files[row.file][row.offset : row.offset + row.length]) for row in rows[:4]]
+    stored = [records[0], records[1].replace(b"Content-Length: ", b"Content-Length: 99"), records[2], records[3][:-9]]
+    (tmp_path / "plain.warc").write_bytes(b"".join(stored))
+    found = [(row.length, row.record_id) for row in sorted(scan_archive(spark, str(tmp_path)).collect())]
+    assert found == list(zip(map(len, stored), ["urn:page:100", None, "urn:page:102", None], strict=True))
+
+
 def test_an_equal_replica_is_proved_by_its_root_alone(spark, original, tmp_path):
     tree, files, _ = original
     copy = replica(spark, files, tmp_path / "copy")
