@@ -5,8 +5,9 @@ Z are put in lower case. A document's word is hit if it lies inside an occurrenc
 consecutive words of an item, or of a whole shorter item. ``winnowing`` finds all such occurrences.
 
 The items' fingerprints are broadcast and joined to those of the documents during the scan, so no
-text or fingerprint of the corpus is shuffled. A benchmark of any size is taken in blocks, with one
-scan for each.
+text or fingerprint of the corpus is shuffled. A benchmark of any size is taken in blocks. Only one
+of them sees every document; the others search the texts that pass a ``sieve``, so the number of scans
+of the corpus does not grow with the benchmark.
 """
 
 from collections.abc import Iterator
@@ -17,9 +18,11 @@ from pyspark.sql import functions as F
 
 from itemflow.frames import free_name, materialize, stack
 from itemflow.llm.corpus import read_table, text_or_empty
+from itemflow.llm.sieve import build_sieve
 from itemflow.llm.texts import Shared, text_function
 from itemflow.llm.winnowing import BenchmarkIndex
 from itemflow.operators.keyed import lookup
+from itemflow.operators.membership import split_by_keys
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 7
@@ -42,21 +45,24 @@ def with_overlap(
     Null and empty texts have no words, on either side, and long ones are searched whole. Repeated
     rows and null ids each keep their row. With an empty benchmark there are no spans.
     """
-    *earlier, last = _block_searches(benchmark, window, block_bytes)
+    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
+    items = materialize(benchmark.select(item_id.alias("item_id"), text_or_empty().alias("text")).distinct())
+    *earlier, last = _block_searches(items, window, block_bytes)
     searched = docs.withColumn(name, last)
     if not earlier:
         return searched
 
     digest, more = free_name(searched, "_digest"), free_name(searched, "_spans")
     text_digest = F.sha2(text_or_empty(), 256).alias(digest)
-    hits = (docs.select(text_digest, found.spans.alias(more)).where(F.size(more) > 0) for found in earlier)
+    suspects = _suspects(docs, items, window)
+    hits = (suspects.select(text_digest, found.spans.alias(more)).where(F.size(more) > 0) for found in earlier)
     distinct = stack(*(materialize(found.distinct()) for found in hits))
     by_text = materialize(distinct.groupBy(digest).agg(F.flatten(F.collect_list(more)).alias(more)))
-    joined = lookup(
-        searched.select("*", text_digest), by_text, [digest], ["doc_id"], keys_like=docs.select(text_digest)
-    )
+    quoting, others = split_by_keys(docs.select("*", text_digest), by_text, [digest])
+    joined = lookup(quoting, by_text, [digest], ["doc_id"], keys_like=suspects.select(text_digest))
+    searched = stack(joined, others).withColumn(name, last)
     spans = F.concat(F.col(name).spans, F.coalesce(more, F.array()))
-    return joined.withColumn(name, F.col(name).withField("spans", spans)).drop(digest, more)
+    return searched.withColumn(name, F.col(name).withField("spans", spans)).drop(digest, more)
 
 
 def words_hit(overlap: Column) -> Column:
@@ -95,17 +101,22 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return with_overlap(docs, benchmark, name).where(~is_contaminated(F.col(name))).drop(name)
 
 
-def _block_searches(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Column]:
+def _suspects(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """The ``text`` of each document that shares a window with an item, and of a few more."""
+    sieve = Shared(docs.sparkSession, build_sieve(items, GRAM_WORDS, window))
+    passes = text_function(lambda texts: sieve.get().passes(texts), "boolean")
+    return materialize(docs.select("text").where(passes(F.col("text"))))
+
+
+def _block_searches(items: DataFrame, window: int, block_bytes: int) -> Iterator[Column]:
     """For each block of about ``block_bytes`` of items, a column that searches ``text`` for them."""
-    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
-    items = benchmark.select(item_id.alias("item_id"), text_or_empty().alias("text")).distinct()
     (total,) = items.select(F.sum(F.octet_length("item_id") + F.octet_length("text"))).first()
     blocks = (total or 0) // block_bytes + 1
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
         ids, texts = block["item_id"].cast(pa.string()), block["text"].cast(pa.large_string())
         index = BenchmarkIndex(ids.combine_chunks(), texts.combine_chunks(), GRAM_WORDS, window)
-        yield _search(Shared(benchmark.sparkSession, index))
+        yield _search(Shared(items.sparkSession, index))
 
 
 def _search(index: Shared) -> Column:

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from itemflow.frames import local_rows
@@ -12,6 +13,8 @@ from itemflow.llm.decontamination import (
     drop_contaminated,
     with_overlap,
 )
+from itemflow.llm.sieve import CELLS, build_sieve
+from itemflow.session import default_settings
 from tests.llm.corpora import (
     ODD_TEXTS,
     SCHEMAS,
@@ -22,7 +25,7 @@ from tests.llm.corpora import (
     table_rows,
     words,
 )
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, written_plans
 
 ITEM = words(99, 30)
 
@@ -66,6 +69,30 @@ def test_repetitive_and_odd_texts_match_trying_every_window(spark, no_broadcasts
     assert_same_rows(report, contamination_by_all_windows(rows, items))
 
 
+def test_a_benchmark_of_many_blocks_costs_one_extra_search_of_the_corpus(spark, tmp_path):
+    items = [(number, prose(number, 20)) for number in range(12)]
+    rows = [(number, f"{prose(100 + number, 40)} {text}") for number, text in items] + odd_rows()
+    documents(spark, rows).write.parquet(corpus := str(tmp_path / "corpus"))
+    docs = spark.read.parquet(corpus)
+    with written_plans() as plans, default_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        searched = with_overlap(docs, benchmark(spark, items), "shared", block_bytes=500)
+    assert sum(corpus in plan for plan in plans) == 1
+    assert searched.columns == [*docs.columns, "shared"]
+    found = searched.selectExpr("doc_id", "size(shared.spans)")
+    assert_same_rows(found, [(row[0], row[3]) for row in contamination_by_all_windows(rows, items)])
+
+
+@pytest.mark.parametrize("cells", [1, CELLS])
+def test_every_quoting_text_passes_the_sieve_however_full_it_is(spark, cells):
+    items = [(1, " ".join(ITEM)), (2, ""), *((length, prose(length, length)) for length in range(3, 13))]
+    quotes = [quoting(start, start + 13, start) for start in range(18)] + [f"x {text}" for _, text in items[2:]]
+    clean = ["", *(prose(seed, 200) for seed in range(200, 260))]
+    sieve = build_sieve(benchmark(spark, items), 7, 13, cells)
+    passed = sieve.passes(pa.array(clean + quotes, pa.large_string())).to_pylist()
+    assert all(passed[len(clean) :])
+    assert any(passed[: len(clean)]) == (cells == 1)
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "word")]), ([(1, "word")], []), ([(1, "")], [(1, None)])])
 def test_empty_tables(spark, rows, items):
     report = contamination_report(documents(spark, rows), benchmark(spark, items))
