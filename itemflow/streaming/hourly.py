@@ -59,12 +59,22 @@ class FinalHours:
     message is late if that clock had already passed its hour's end by ``grace``. An hour is final
     when the clocks of all ``partitions`` have. Neither depends on where batches are cut, as they would
     under Spark's watermark, which also drops late rows without a trace.
+
+    A silent partition thus keeps all later hours open. With ``max_lag``, no partition is waited for once
+    the leading clock is that far ahead at the end of a batch; what it sends for closed hours is late.
     """
 
-    def __init__(self, space: Namespace, partitions: Iterable[int], grace: timedelta = timedelta(minutes=10)):
+    def __init__(
+        self,
+        space: Namespace,
+        partitions: Iterable[int],
+        grace: timedelta = timedelta(minutes=10),
+        max_lag: timedelta = timedelta.max,
+    ):
         self._space = space
         self._start = [(number, EARLIEST, datetime.min.isoformat()) for number in partitions]
         self._grace = grace
+        self._max_lag = max_lag
         self.final_hours = space.table("final_hours", HOUR_FIGURES)
         self.open_hours = space.table("open_hours", HOUR_TOTALS)
         self.late_messages = space.table("late_messages", MESSAGE)
@@ -94,7 +104,8 @@ class FinalHours:
 
         ends = messages.groupBy("msg_partition").agg(F.max("msg_offset"), F.max(F.greatest("clock", "sent_at")))
         progress |= {number: end for number, *end in collect_small(ends, MAX_TOPIC_PARTITIONS, "partitions")}
-        closed_at = max(self._closed_at(), min((clock for _, clock in progress.values()), default=datetime.min))
+        clocks = [clock for _, clock in progress.values()] or [datetime.min]
+        closed_at = max(self._closed_at(), max(clocks) - min(max(clocks) - min(clocks), self._max_lag))
 
         parts = stack(self.open_hours.read(), _contributions(decode_messages(messages.where("NOT is_late"), "price")))
         merged = (merge(name).alias(name) for name, merge in _MERGES.items())

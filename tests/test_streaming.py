@@ -268,6 +268,18 @@ def test_hours_become_final_and_the_same_messages_are_late_under_any_batch_cuts(
     )
 
 
+def test_a_silent_partition_holds_hours_open_no_longer_than_the_allowed_lag(space, topic):
+    job = FinalHours(space, partitions=[0, 1], max_lag=timedelta(hours=1))
+    send(topic, message(1, 1, 600.0, minute=5), message(2, 1, 10.0, minute=129))
+    job.run(topic.stream(ordered=True))
+    assert job.final_hours.read().isEmpty()
+    for sent in (message(3, 1, 10.0, minute=130), late := message(1, 2, 7.0, minute=30, partition=1)):
+        send(topic, sent)
+        job.run(topic.stream(ordered=True))
+        assert_same_rows(job.final_hours.read(), [(START, 1, 1, 600.0, 600.0, 600.0)])
+    assert_same_rows(job.late_messages.read(), [late])
+
+
 def test_the_late_messages_of_the_topic_are_those_behind_their_partitions_clock(spark, sample_data):
     sent = read_input(spark, sample_data, "topic_messages").select("msg_offset", "msg_partition", "sent_at")
     clocks, counts = {}, Counter()
