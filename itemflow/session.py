@@ -18,6 +18,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # A batch of a stream is many small queries. These lower the fixed cost of each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.ui.explainMode": "simple",
 }
