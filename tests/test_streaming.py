@@ -186,6 +186,8 @@ def test_a_batch_of_one_item_takes_few_jobs_and_one_scan_of_the_catalog(spark, s
     assert catalog.items().count() == 3 and topic.read().count() == 2
     assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(started[-1].runId)) <= 12
     assert "".join(plans).count(catalog.folders()[0]) == 1
+    (scan,) = (line for plan in plans for line in plan.splitlines() if catalog.folders()[0] in line)
+    assert "item_name" in scan and "description" not in scan and "price" not in scan
 
 
 def test_catching_up_saves_offsets_and_then_has_nothing_to_do(spark, space, topic):
