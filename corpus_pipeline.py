@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and
 works on all that the stage before it kept. All but the last return the documents that stay, with
-every column that they came with. A null text counts as empty, and an empty table stays empty.
+every column that they came with, whatever its name. A null text counts as empty, a long one is
+taken whole, and an empty table stays empty. Only the removal of exact duplicates reduces repeated
+rows to one; every other stage treats them alike.
 
 Run it as ``python corpus_pipeline.py DATA_DIR OUTPUT_DIR``, or with ``spark-submit``.
 """
@@ -27,7 +29,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ at most in the case of A to Z, keep one row: that with the largest id."""
+    """Of texts that differ at most in the case of A to Z, keep one row: that with the largest id.
+
+    A null id is the smallest, and of rows that tie just one stays.
+    """
     return drop_exact_duplicates(docs)
 
 

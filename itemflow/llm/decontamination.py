@@ -43,7 +43,8 @@ def with_overlap(
 
     A span has a ``start``, an exclusive ``end`` and the ``item_id`` as text, empty for a null id.
     Null and empty texts have no words, on either side, and long ones are searched whole. Repeated
-    rows and null ids each keep their row. With an empty benchmark there are no spans.
+    rows and null ids each keep their row, and all other columns stay, whatever their names. With an
+    empty benchmark there are no spans, and an empty table gives no rows.
     """
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
     items = materialize(benchmark.select(item_id.alias("item_id"), text_or_empty().alias("text")).distinct())

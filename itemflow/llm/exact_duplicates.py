@@ -92,6 +92,7 @@ class StreamingDeduplicator:
         The row with the largest ``doc_id`` stays. A null id is the smallest, and of rows with equal
         ids and texts just one is kept. Null and empty texts are one group; long ones are compared
         whole. ``digest`` and ``locator`` are returned too; other columns of the files are ignored.
+        Empty files give no rows.
         """
         sightings = self._sightings.read()
         copies = sightings.where("locator != original")

@@ -138,7 +138,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language was
     learned. Long texts count whole, and of tied languages the first by name wins. Repeated rows and
-    null ids each keep their row, and other columns are ignored. Nothing is shuffled.
+    null ids each keep their row, other columns are ignored, and an empty table gives no rows. Nothing
+    is shuffled.
     """
     shared = Shared(docs.sparkSession, filters)
     identify = text_function(lambda texts: shared.get().identify(texts), "lang_pred STRING, score DOUBLE")

@@ -104,7 +104,10 @@ def near_duplicate_components(docs: DataFrame, method: MinHash = MinHash()) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id, with all its columns."""
+    """Of each group of near duplicates, the document with the smallest id, with all its columns.
+
+    Rows with one id are one document, and stay or go together.
+    """
     _, components = _find_components(docs, method)
     return without_keys(docs, components.selectExpr("node AS doc_id"), ["doc_id"])
 

@@ -177,7 +177,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A text without any word of the vocabulary, such as a null or empty one, has no evidence and the
     score of a clean vote. Long texts count whole, and of equally near examples the lower id wins.
-    Repeated rows and null ids each keep their row, and other columns are ignored.
+    Repeated rows and null ids each keep their row, other columns are ignored, and an empty table
+    gives no rows.
     """
     found = assess(docs.sparkSession, model, F.col("text"))
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")

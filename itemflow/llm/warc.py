@@ -42,7 +42,8 @@ def page_records(pages: DataFrame, captured_at: str) -> DataFrame:
     """Each page as a compressed ``record`` of type resource, with its ``page_id``.
 
     A null ``html`` or ``url`` is empty, and long pages are stored whole. Repeated rows and null ids
-    each get a record, and other columns are ignored. Equal input gives equal bytes.
+    each get a record, other columns are ignored, and an empty table gives none. Equal input gives
+    equal bytes.
     """
 
     def compress(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:

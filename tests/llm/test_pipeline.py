@@ -34,5 +34,11 @@ def test_every_stage_drops_its_own_cases_and_keeps_all_columns(spark, tmp_path):
     assert Counter(first_pieces.select("doc_id").collect()) == Counter(docs.select("doc_id").collect())
 
 
+def test_repeated_rows_stay_or_go_together_among_near_duplicates(spark, tmp_path):
+    staying = [CLEAN[1], (None, CLEAN[1][1]), (7, None)] * 2
+    kept = corpus_pipeline.remove_near_duplicates(spark, documents(spark, staying + [PLANTED[1]] * 2), str(tmp_path))
+    assert Counter(kept.select("doc_id", "text").collect()) == Counter(staying)
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, dict.fromkeys(TABLES, []), SCHEMAS)).collect() == []
